@@ -37,4 +37,9 @@ def ordered_arrays(rows: DataFrame, group_col: str, order_cols: Sequence[str],
               .agg(F.sort_array(F.collect_list(F.struct("_first", "_items"))).alias("_parts"))
               .select(group_col, F.flatten(F.transform("_parts", lambda p: p["_items"])).alias("_all")))
     return groups.select(group_col, *[
-        F.transform("_all", lambda it, i=i: it[f"v{i}"]).alias(c) for i, c in enumerate(value_cols)])
+        F.transform("_all", _field_getter(f"v{i}")).alias(c) for i, c in enumerate(value_cols)])
+
+
+def _field_getter(name: str):
+    """A one-argument lambda for ``transform`` that picks a struct field."""
+    return lambda item: item[name]
