@@ -67,7 +67,7 @@ def sync_courses(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sync_courses_zone(spark: SparkSession, source_dir: str) -> DataFrame:
     """Courses with dates stored as São Paulo wall-clock time."""
-    return synced_warehouse(spark, source_dir, SyncOptions(tz=LOCAL_ZONE, current_tables=False)).table("courses")
+    return synced_warehouse(spark, source_dir, SyncOptions(tz=LOCAL_ZONE)).table("courses")
 
 
 def sync_enrolments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def sync_enrolments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sync_enrolments_course_level(spark: SparkSession, source_dir: str) -> DataFrame:
     """Enrolment history counting assignments through course-level contexts only."""
-    opts = SyncOptions(context_level=50, current_tables=False)
+    opts = SyncOptions(context_level=50)
     return synced_warehouse(spark, source_dir, opts).table("user_course_history")
 
 
@@ -86,13 +86,13 @@ def sync_grades(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sync_grades_once(spark: SparkSession, source_dir: str) -> DataFrame:
     """Grade history storing each accepted grade once per run."""
-    opts = SyncOptions(copies=1, current_tables=False)
+    opts = SyncOptions(copies=1)
     return synced_warehouse(spark, source_dir, opts).table("course_grade_history")
 
 
 def sync_grades_abort(spark: SparkSession, source_dir: str) -> DataFrame:
     """Grade history when each run's grade stage stops at its first bad row in key order."""
-    opts = SyncOptions(on_error="abort", current_tables=False)
+    opts = SyncOptions(on_error="abort")
     return synced_warehouse(spark, source_dir, opts).table("course_grade_history")
 
 
@@ -107,11 +107,15 @@ def reject_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def merge_enrolments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return synced_warehouse(spark, source_dir).table("current_enrolments")
+    """One current row per enrolment; a NULL access time on either side of a merge gives NULL."""
+    return (synced_warehouse(spark, source_dir).table("current_enrolments")
+            .select("user_id", "course_id", "role_id", "last_access", "updated_at"))
 
 
 def merge_enrolments_keep_known(spark: SparkSession, source_dir: str) -> DataFrame:
-    return synced_warehouse(spark, source_dir).table("current_enrolments_known")
+    """One current row per enrolment; merging keeps the greatest known access time."""
+    return (synced_warehouse(spark, source_dir).table("current_enrolments")
+            .select("user_id", "course_id", "role_id", F.col("last_access_known").alias("last_access"), "updated_at"))
 
 
 def merge_grades(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -168,12 +172,12 @@ def grade_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def delete_course_enrolments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delete the mandatory course's enrolment history; returns the grade rows that cascade."""
-    wh = synced_warehouse(spark, source_dir, SyncOptions(current_tables=False), fresh=True)
+    wh = synced_warehouse(spark, source_dir, fresh=True)
     return maintenance.delete_course_enrolments(wh, DELETED_COURSE_ID)
 
 
 def purge_deleted_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = synced_warehouse(spark, source_dir, SyncOptions(current_tables=False), fresh=True)
+    wh = synced_warehouse(spark, source_dir, fresh=True)
     return maintenance.purge_deleted_users(spark, wh, source_dir)
 
 

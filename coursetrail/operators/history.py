@@ -6,7 +6,6 @@ once and never gathers a table in one task.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,10 +13,6 @@ from pyspark.sql import functions as F
 
 from coursetrail.functions import strict_greatest
 
-# Rows numbered by one task when surrogate ids are handed out.
-ROWS_PER_ID_BUCKET = 2_000_000
-
-
 def dedupe_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key. Rows sharing a key are copies; the largest is kept, so the pick is deterministic."""
     others = [c for c in df.columns if c not in keys]
@@ -65,27 +60,36 @@ def repeat_rows(df: DataFrame, copies: int) -> DataFrame:
     return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
 
 
-def id_buckets(spark, rows: int) -> int:
-    """How many numbering buckets to use for ``rows`` rows: enough for parallelism, each bounded in size."""
-    parallel = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(parallel, rows), math.ceil(rows / ROWS_PER_ID_BUCKET))
+def id_buckets(spark) -> int:
+    """How many numbering buckets to use: the session's shuffle parallelism.
+
+    It grows with the cluster, which keeps each bucket's row numbering (one
+    task per bucket) to a share of the run's rows that one task can sort.
+    """
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
+def id_bucket(order_cols: Sequence[str], buckets: int) -> Column:
+    """The numbering bucket of a row: a hash of its ordering columns."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in order_cols]), F.lit(buckets)).cast("int")
 
 
-def assign_ids(df: DataFrame, order_cols: Sequence[str], first_id: int, buckets: int) -> tuple[DataFrame, int]:
+def assign_ids(df: DataFrame, order_cols: Sequence[str], first_id: int, buckets: int,
+               bucket_counts: dict[int, int] | None = None) -> tuple[DataFrame, int]:
     """Dense surrogate ids ``first_id .. first_id + n - 1``, computed without a global sort.
 
-    Rows are hashed into ``buckets`` buckets on ``order_cols``; one small
-    aggregate counts each bucket (at most ``buckets`` rows reach the driver),
-    the prefix sums become each bucket's offset, and a row number within the
-    bucket completes the id. Returns the rows with ``id`` and the row count.
+    Rows are hashed into ``buckets`` buckets on ``order_cols``; the rows per
+    bucket (at most ``buckets`` numbers, counted here unless the caller already
+    has them) give each bucket's offset by a prefix sum, and a row number within
+    the bucket completes the id. Returns the rows with ``id`` and the row count.
     """
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in order_cols]), F.lit(buckets)).cast("int")
-    tagged = df.withColumn("_bucket", bucket)
-    counts = dict(tagged.groupBy("_bucket").count().collect())
+    tagged = df.withColumn("_bucket", id_bucket(order_cols, buckets))
+    if bucket_counts is None:
+        bucket_counts = dict(tagged.groupBy("_bucket").count().collect())
     offsets, running = [], 0
     for b in range(buckets):
         offsets.append(running)
-        running += counts.get(b, 0)
+        running += bucket_counts.get(b, 0)
     offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_bucket") + 1)
     rn = F.row_number().over(Window.partitionBy("_bucket").orderBy(*[F.col(c) for c in order_cols]))
     out = (tagged.withColumn("_rn", rn)
@@ -94,26 +98,29 @@ def assign_ids(df: DataFrame, order_cols: Sequence[str], first_id: int, buckets:
     return out, running
 
 
-def merge_current_enrolments(current: DataFrame, batch: DataFrame, run_ts: Column,
-                             keep_known: bool = False) -> DataFrame:
+def merge_current_enrolments(current: DataFrame, batch: DataFrame, run_ts: Column) -> DataFrame:
     """One row per (user_id, course_id, role_id): insert new keys, merge stored ones.
 
-    A stored key in the batch gets the greater ``last_access`` (NULL if either is
-    NULL, or the greater known value with ``keep_known``) and ``updated_at = run_ts``.
-    Keys absent from the batch keep their row.
+    A stored key in the batch gets ``updated_at = run_ts`` and the greater
+    access time, kept two ways: ``last_access`` is NULL if either side is NULL,
+    ``last_access_known`` keeps the greater known value. Keys absent from the
+    batch keep their row.
     """
     keys = ["user_id", "course_id", "role_id"]
-    cur = current.select(*keys, F.col("last_access").alias("_old_la"), F.col("updated_at").alias("_old_ts"),
-                         F.lit(True).alias("_in_old"))
+    cur = current.select(*keys, F.col("last_access").alias("_old_la"), F.col("last_access_known").alias("_old_k"),
+                         F.col("updated_at").alias("_old_ts"), F.lit(True).alias("_in_old"))
     new = batch.select(*keys, F.col("last_access").alias("_new_la"), F.lit(True).alias("_in_new"))
     j = cur.join(new, keys, "full_outer")
-    combine = F.greatest(F.col("_old_la"), F.col("_new_la")) if keep_known else \
-        strict_greatest(F.col("_old_la"), F.col("_new_la"))
-    la = (F.when(F.col("_in_old").isNull(), F.col("_new_la"))
-          .when(F.col("_in_new").isNull(), F.col("_old_la"))
-          .otherwise(combine))
+
+    def merged(old: str, combine: Column) -> Column:
+        return (F.when(F.col("_in_old").isNull(), F.col("_new_la"))
+                .when(F.col("_in_new").isNull(), F.col(old))
+                .otherwise(combine))
+
+    strict = merged("_old_la", strict_greatest(F.col("_old_la"), F.col("_new_la")))
+    known = merged("_old_k", F.greatest(F.col("_old_k"), F.col("_new_la")))
     ts = F.when(F.col("_in_new").isNotNull(), run_ts).otherwise(F.col("_old_ts"))
-    return j.select(*keys, la.alias("last_access"), ts.alias("updated_at"))
+    return j.select(*keys, strict.alias("last_access"), known.alias("last_access_known"), ts.alias("updated_at"))
 
 
 def merge_current_grades(current: DataFrame, batch: DataFrame, run_ts: Column) -> DataFrame:

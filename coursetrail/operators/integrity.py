@@ -100,15 +100,17 @@ def check_enrolments(extract: DataFrame, users: DataFrame, courses: DataFrame) -
     )).drop("_user_known", "_course_known")
 
 
-def check_grades(extract: DataFrame, enrolled_ids: DataFrame) -> DataFrame:
+def check_grades(extract: DataFrame, enrolments: DataFrame) -> DataFrame:
     """Adds ``reason`` to grade candidates.
 
     ``null`` for a NULL grade or course; ``domain`` for ids beyond INT or a grade
     that rounds outside -999.99 .. 999.99; ``foreign_key`` if the user, or the
     course, occurs nowhere in the enrolment history (checked separately).
+    ``enrolments`` is any table with the history's user and course ids, such as
+    the current-enrolments table.
     """
-    users = enrolled_ids.where(F.col("kind") == "user")
-    courses = enrolled_ids.where(F.col("kind") == "course")
+    users = enrolments.select(F.col("user_id").alias("id"))
+    courses = enrolments.select(F.col("course_id").alias("id"))
     df = _flag_known(extract, users, "user_id", "_user_known")
     df = _flag_known(df, courses, "course_id", "_course_known")
     return df.withColumn("reason", first_failure(

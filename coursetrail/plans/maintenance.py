@@ -43,11 +43,9 @@ def delete_course_enrolments(wh: Warehouse, course_id: int) -> DataFrame:
     attempt.write_partitioned("user_course_history", kept_history.withColumn("run_id", _run_id_col("updated_at")), runs)
     attempt.write_partitioned("course_grade_history", kept_grades.withColumn("run_id", _run_id_col("updated_at")), runs)
     if runs:
-        # The grade stage checks its keys against this set, so it follows the history.
-        ids = (kept_history.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"))
-               .unionByName(kept_history.select(F.lit("course").alias("kind"), F.col("course_id").alias("id")))
-               .distinct())
-        attempt.write("enrolled_ids", ids, runs[-1][1])
+        # The grade stage checks its keys against the current enrolments, so they follow the history.
+        current = wh.table("current_enrolments").where(F.col("course_id") != course_id)
+        attempt.write("current_enrolments", current, runs[-1][1])
     attempt.commit()
     return deleted
 
@@ -68,8 +66,8 @@ def purge_deleted_users(spark: SparkSession, wh: Warehouse, source_dir: str) ->
                    .where((F.col("snapshot_at") == newest) & (F.col("deleted") == 1))
                    .select(F.col("id").alias("_id")).distinct())
     candidates = users.select("id").join(deleted_now, users.id.cast("long") == deleted_now._id, "left_semi")
-    referenced = (wh.table("enrolled_ids").where(F.col("kind") == "user")
-                  .select(F.col("id").alias("_ref")).withColumn("_referenced", F.lit(True)))
+    referenced = (wh.table("current_enrolments").select(F.col("user_id").alias("_ref")).distinct()
+                  .withColumn("_referenced", F.lit(True)))
     decided = (candidates.join(referenced, candidates.id == referenced._ref, "left")
                .select(F.col("id").alias("user_id"), F.col("_referenced").isNull().alias("purged")))
     purged = decided.where("purged").select(F.col("user_id").alias("id"))

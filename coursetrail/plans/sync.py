@@ -24,7 +24,7 @@ import datetime as _dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursetrail import schemas
@@ -46,14 +46,12 @@ class SyncOptions:
     context_level: if set, assignments count only through contexts of that
         level (50 = course); by default any context whose instance is a course.
     tz: zone whose wall-clock time course dates are stored in.
-    current_tables: also keep one current row per enrolment and per grade.
     """
 
     copies: int = 2
     on_error: str = "skip"
     context_level: int | None = None
     tz: str = "UTC"
-    current_tables: bool = True
 
 
 @dataclass
@@ -73,6 +71,21 @@ def _counts(checked: DataFrame) -> tuple[int, int]:
     return int(row.n), int(row.ok)
 
 
+def _counts_by_bucket(checked: DataFrame, accepted: dict[str, Column], order_cols: list[str],
+                      buckets: int) -> tuple[int, int, dict[int, int]]:
+    """(extracted, accepted, accepted rows per id bucket) in one aggregate over the checked batch.
+
+    ``accepted`` holds the accepted rows' id-ordering columns, computed on every
+    row but only evaluated where the row passed (so casts cannot overflow).
+    """
+    bucket = F.when(F.col("reason").isNull(),
+                    F.pmod(F.xxhash64(*[accepted[c] for c in order_cols]), F.lit(buckets)).cast("int"))
+    rows = checked.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("n")).collect()
+    by_bucket = {r.b: int(r.n) for r in rows if r.b is not None}
+    extracted = sum(int(r.n) for r in rows)
+    return extracted, sum(by_bucket.values()), by_bucket
+
+
 def _rejects(checked: DataFrame, run_ts: _dt.datetime, stage: str, user_col: str | None,
              course_col: str | None) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select(
@@ -88,8 +101,9 @@ class RunContext:
     """What one run reads and writes."""
 
     def __init__(self, spark: SparkSession, wh: Warehouse, source: ExportSource, run_ts: _dt.datetime,
-                 options: SyncOptions):
+                 options: SyncOptions, next_ids: dict[str, int]):
         self.spark = spark
+        self.next_ids = next_ids
         self.wh = wh
         self.source = source
         self.run_ts = run_ts
@@ -174,74 +188,84 @@ def enrolment_extract(source: ExportSource, options: SyncOptions) -> DataFrame:
         context_level=options.context_level, tz="UTC")
 
 
-def enrolments_stage(ctx: RunContext, users: DataFrame, courses: DataFrame, enrolled_prev: DataFrame,
-                     current_prev: DataFrame, current_known_prev: DataFrame) -> tuple[DataFrame, int]:
-    """Append this run's accepted enrolments; returns the enrolled-id set after it and the extract size."""
+ENROLMENT_KEY = ["user_id", "course_id", "role_id"]
+GRADE_ORDER = ["user_id", "course_id", "grade"]
+
+
+def enrolments_stage(ctx: RunContext, users: DataFrame, courses: DataFrame,
+                     current_prev: DataFrame) -> tuple[DataFrame, int]:
+    """Append this run's accepted enrolments; returns the current-enrolments table and the extract size."""
     checked = ctx.keep(C.check_enrolments(enrolment_extract(ctx.source, ctx.options), users, courses))
-    extracted, accepted = _counts(checked)
+    ok_cols = {"user_id": F.col("user_id").cast("int"), "course_id": F.col("course_id").cast("int"),
+               "role_id": F.col("role_id").cast("int")}
+    buckets = H.id_buckets(ctx.spark)
+    extracted, accepted, by_bucket = _counts_by_bucket(checked, ok_cols, ENROLMENT_KEY, buckets)
     ctx.rejects.append(_rejects(checked, ctx.run_ts, "enrolments", "user_id", "course_id"))
     ok = checked.where(F.col("reason").isNull()).select(
-        F.col("user_id").cast("int").alias("user_id"), F.col("course_id").cast("int").alias("course_id"),
-        F.col("role_id").cast("int").alias("role_id"), "last_access")
-    first_id = ctx.wh.next_id("enrolments")
-    rows, n = H.assign_ids(ok, ["user_id", "course_id", "role_id"], first_id, H.id_buckets(ctx.spark, accepted))
+        *[c.alias(n) for n, c in ok_cols.items()], "last_access")
+    first_id = ctx.next_ids["enrolments"]
+    rows, n = H.assign_ids(ok, ENROLMENT_KEY, first_id, buckets, by_bucket)
     ctx.write("user_course_history", rows.withColumn("updated_at", ctx.stamp))
-    enrolled = ctx.write("enrolled_ids", enrolled_prev.unionByName(
-        ok.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"))).unionByName(
-        ok.select(F.lit("course").alias("kind"), F.col("course_id").alias("id"))).distinct())
-    if ctx.options.current_tables:
-        ctx.write("current_enrolments", H.merge_current_enrolments(current_prev, ok, ctx.stamp))
-        ctx.write("current_enrolments_known", H.merge_current_enrolments(current_known_prev, ok, ctx.stamp,
-                                                                         keep_known=True))
+    current = ctx.write("current_enrolments", H.merge_current_enrolments(current_prev, ok, ctx.stamp))
+    ctx.next_ids["enrolments"] = first_id + n
     ctx.outcomes.append(StageOutcome("enrolments", "done", extracted, accepted, extracted - accepted,
                                      last_id=first_id + n - 1))
-    return enrolled, extracted
+    return current, extracted
 
 
 def grade_extract(source: ExportSource) -> DataFrame:
     return X.extract_grades(source.table("lms_grade_grades"), source.table("lms_grade_items"))
 
 
-def grades_stage(ctx: RunContext, enrolled: DataFrame, current_prev: DataFrame, halted: bool) -> None:
-    """Append this run's accepted grades, ``copies`` times each, rounded."""
-    last_id = ctx.wh.next_id("grades") - 1
+def grades_stage(ctx: RunContext, enrolments: DataFrame, current_prev: DataFrame, halted: bool) -> None:
+    """Append this run's accepted grades, ``copies`` times each, rounded.
+
+    The key checks look up users and courses in the current-enrolments table,
+    whose ids are those of the whole enrolment history, this run included.
+    """
+    first_id = ctx.next_ids["grades"]
     if halted:
-        ctx.outcomes.append(StageOutcome("grades", "halted", 0, 0, 0, last_id=last_id))
+        ctx.outcomes.append(StageOutcome("grades", "halted", 0, 0, 0, last_id=first_id - 1))
         ctx.write("course_grade_history", ctx.spark.createDataFrame([], schemas.COURSE_GRADE_HISTORY))
-        if ctx.options.current_tables:
-            ctx.write("current_grades", current_prev)
+        ctx.write("current_grades", current_prev)
         return
-    checked = C.apply_error_policy(C.check_grades(grade_extract(ctx.source), enrolled),
+    checked = C.apply_error_policy(C.check_grades(grade_extract(ctx.source), enrolments),
                                    ctx.options.on_error, ["user_id", "course_id"])
     checked = ctx.keep(checked)
-    extracted, accepted = _counts(checked)
+    ok_cols = {"user_id": F.col("user_id").cast("int"), "course_id": F.col("course_id").cast("int"),
+               "grade": to_grade("grade")}
+    buckets = H.id_buckets(ctx.spark)
+    extracted, accepted, by_bucket = _counts_by_bucket(checked, ok_cols, GRADE_ORDER, buckets)
     ctx.rejects.append(_rejects(checked, ctx.run_ts, "grades", "user_id", "course_id"))
-    ok = checked.where(F.col("reason").isNull()).select(
-        F.col("user_id").cast("int").alias("user_id"), F.col("course_id").cast("int").alias("course_id"),
-        to_grade("grade").alias("grade"))
-    copies = H.repeat_rows(ok, ctx.options.copies)
-    rows, n = H.assign_ids(copies, ["user_id", "course_id", "grade", "_copy"], last_id + 1,
-                           H.id_buckets(ctx.spark, accepted * ctx.options.copies))
+    ok = checked.where(F.col("reason").isNull()).select(*[c.alias(n) for n, c in ok_cols.items()])
+    copies = ctx.options.copies
+    # Both copies of a grade share its bucket, so the bucket counts scale by the copies.
+    rows, n = H.assign_ids(H.repeat_rows(ok, copies), GRADE_ORDER + ["_copy"], first_id, buckets,
+                           {b: k * copies for b, k in by_bucket.items()})
     ctx.write("course_grade_history", rows.drop("_copy").withColumn("updated_at", ctx.stamp))
-    if ctx.options.current_tables:
-        ctx.write("current_grades", H.merge_current_grades(current_prev, ok, ctx.stamp))
+    ctx.write("current_grades", H.merge_current_grades(current_prev, ok, ctx.stamp))
+    ctx.next_ids["grades"] = first_id + n
     ctx.outcomes.append(StageOutcome("grades", "done", extracted, accepted, extracted - accepted,
-                                     last_id=last_id + n))
+                                     last_id=first_id + n - 1))
 
 
 # --------------------------------------------------------------------- runs
 
 def run_export(spark: SparkSession, wh: Warehouse, source: ExportSource, run_ts: _dt.datetime,
-               options: SyncOptions = SyncOptions()) -> None:
-    """Apply one export as one run and commit it."""
-    ctx = RunContext(spark, wh, source.at(run_ts), run_ts, options)
+               options: SyncOptions = SyncOptions(), next_ids: dict[str, int] | None = None) -> None:
+    """Apply one export as one run and commit it.
+
+    ``next_ids`` holds the first free history id per stage; it is read from the
+    run reports when not given and updated in place.
+    """
+    if next_ids is None:
+        next_ids = {"enrolments": wh.next_id("enrolments"), "grades": wh.next_id("grades")}
+    ctx = RunContext(spark, wh, source.at(run_ts), run_ts, options, dict(next_ids))
     try:
         users = users_stage(ctx, wh.snapshot("users"))
         courses = courses_stage(ctx, wh.snapshot("courses"))
-        enrolled, n_enrol = enrolments_stage(ctx, users, courses, wh.snapshot("enrolled_ids"),
-                                             wh.snapshot("current_enrolments"),
-                                             wh.snapshot("current_enrolments_known"))
-        grades_stage(ctx, enrolled, wh.snapshot("current_grades"), halted=(n_enrol == 0))
+        enrolments, n_enrol = enrolments_stage(ctx, users, courses, wh.snapshot("current_enrolments"))
+        grades_stage(ctx, enrolments, wh.snapshot("current_grades"), halted=(n_enrol == 0))
         rejects = None
         for r in ctx.rejects:
             rejects = r if rejects is None else rejects.unionByName(r)
@@ -251,6 +275,7 @@ def run_export(spark: SparkSession, wh: Warehouse, source: ExportSource, run_ts:
             schemas.RUN_REPORT)
         ctx.write("runs", report, single_file=True)
         ctx.attempt.commit()
+        next_ids.update(ctx.next_ids)
     finally:
         ctx.release()
 
@@ -266,9 +291,10 @@ def run_daily_sync(spark: SparkSession, source_dir: str, warehouse_dir: str,
     wh = Warehouse(spark, warehouse_dir).init()
     source = ExportSource(spark, source_dir)
     pending = [snapshot_at] if snapshot_at is not None else export_times(spark, source_dir)
+    next_ids = {"enrolments": wh.next_id("enrolments"), "grades": wh.next_id("grades")}
     for ts in pending:
         last = wh.last_run_ts()
         if last is not None and ts <= last:
             continue
-        run_export(spark, wh, source, ts, options)
+        run_export(spark, wh, source, ts, options, next_ids)
     return wh

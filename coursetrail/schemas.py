@@ -128,11 +128,16 @@ COURSE_GRADE_HISTORY = T.StructType([
     T.StructField("updated_at", T.TimestampNTZType(), False),
 ])
 
+# One row per enrolment key ever accepted. last_access merges NULL-strictly
+# (NULL if any accepted value was NULL); last_access_known keeps the greatest
+# known value. Its distinct user and course ids are exactly those of
+# user_course_history, which the grade stage's key checks rely on.
 CURRENT_ENROLMENTS = T.StructType([
     T.StructField("user_id", T.IntegerType(), False),
     T.StructField("course_id", T.IntegerType(), False),
     T.StructField("role_id", T.IntegerType(), False),
     T.StructField("last_access", T.TimestampNTZType()),
+    T.StructField("last_access_known", T.TimestampNTZType()),
     T.StructField("updated_at", T.TimestampNTZType(), False),
 ])
 
@@ -162,13 +167,6 @@ RUN_REPORT = T.StructType([
     T.StructField("last_id", T.LongType(), False),
 ])
 
-# Distinct users and courses that occur anywhere in user_course_history; the
-# grade stage checks its foreign keys against it instead of rescanning history.
-ENROLLED_IDS = T.StructType([
-    T.StructField("kind", T.StringType(), False),
-    T.StructField("id", T.IntegerType(), False),
-])
-
 WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
     "users": USERS,
     "courses": COURSES,

@@ -33,11 +33,9 @@ from coursetrail.sources.fs import path_exists
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "users": schemas.USERS,
     "courses": schemas.COURSES,
-    "enrolled_ids": schemas.ENROLLED_IDS,
     "user_course_history": schemas.USER_COURSE_HISTORY,
     "course_grade_history": schemas.COURSE_GRADE_HISTORY,
     "current_enrolments": schemas.CURRENT_ENROLMENTS,
-    "current_enrolments_known": schemas.CURRENT_ENROLMENTS,
     "current_grades": schemas.CURRENT_GRADES,
     "rejects": schemas.REJECTS,
     "user_changes": T.StructType([
@@ -54,8 +52,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
 }
 
 # Whole-table versions: reading one means reading the version of the newest run.
-SNAPSHOT_TABLES = frozenset({"users", "courses", "enrolled_ids", "current_enrolments",
-                             "current_enrolments_known", "current_grades"})
+SNAPSHOT_TABLES = frozenset({"users", "courses", "current_enrolments", "current_grades"})
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType(), False),
