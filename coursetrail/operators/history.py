@@ -75,15 +75,18 @@ def id_bucket(order_cols: Sequence[str], buckets: int) -> Column:
 
 
 def assign_ids(df: DataFrame, order_cols: Sequence[str], first_id: int, buckets: int,
-               bucket_counts: dict[int, int] | None = None) -> tuple[DataFrame, int]:
+               bucket_counts: dict[int, int] | None = None,
+               bucket_cols: Sequence[str] | None = None) -> tuple[DataFrame, int]:
     """Dense surrogate ids ``first_id .. first_id + n - 1``, computed without a global sort.
 
-    Rows are hashed into ``buckets`` buckets on ``order_cols``; the rows per
-    bucket (at most ``buckets`` numbers, counted here unless the caller already
-    has them) give each bucket's offset by a prefix sum, and a row number within
-    the bucket completes the id. Returns the rows with ``id`` and the row count.
+    Rows are hashed into ``buckets`` buckets on ``bucket_cols`` (by default
+    ``order_cols``); the rows per bucket (at most ``buckets`` numbers, counted
+    here unless the caller already has them for the same bucket columns) give
+    each bucket's offset by a prefix sum, and a row number within the bucket,
+    ordered by ``order_cols``, completes the id. Returns the rows with ``id``
+    and the row count.
     """
-    tagged = df.withColumn("_bucket", id_bucket(order_cols, buckets))
+    tagged = df.withColumn("_bucket", id_bucket(bucket_cols or order_cols, buckets))
     if bucket_counts is None:
         bucket_counts = dict(tagged.groupBy("_bucket").count().collect())
     offsets, running = [], 0

@@ -386,3 +386,30 @@ ORPHAN_AUDIT = CTES + "\n" + "\nUNION ALL\n".join(
   (SELECT count(*) FROM {t} r WHERE r.snapshot_at = x.run_ts AND r.{c} IS NOT NULL AND {cond}
      AND NOT EXISTS (SELECT 1 FROM {p} q WHERE q.snapshot_at = r.snapshot_at AND q.{pc} = r.{c})) AS orphans
 FROM runs x""" for t, c, p, pc, cond in _ORPHAN_REFS)
+
+
+# History tables without their surrogate ids, which are unique but otherwise open.
+_ENROLMENT_ROWS = "SELECT user_id, course_id, role_id, last_access, updated_at FROM user_course_history"
+_GRADE_ROWS = "SELECT user_id, course_id, grade, updated_at FROM course_grade_history"
+
+SYNC_ENROLMENTS_ROWS = CTES + _ENROLMENT_ROWS
+SYNC_ENROLMENTS_COURSE_LEVEL_ROWS = warehouse_ctes(context_level=50) + _ENROLMENT_ROWS
+SYNC_GRADES_ROWS = CTES + _GRADE_ROWS
+SYNC_GRADES_ONCE_ROWS = warehouse_ctes(copies=1) + _GRADE_ROWS
+
+# The grade stage stopping at its first bad row: per run, the smallest key
+# (user_id, course_id), NULLs first, among rejected rows; only accepted rows
+# with a smaller key are stored.
+SYNC_GRADES_ABORT_ROWS = CTES + """, first_bad AS (
+  SELECT run_ts, user_id, course_id FROM (
+    SELECT run_ts, user_id, course_id,
+           row_number() OVER (PARTITION BY run_ts ORDER BY user_id NULLS FIRST, course_id NULLS FIRST) AS rn
+    FROM grade_checked WHERE reason IS NOT NULL) x WHERE rn = 1),
+kept AS (
+  SELECT g.run_ts, CAST(g.user_id AS INTEGER) AS user_id, CAST(g.course_id AS INTEGER) AS course_id,
+         CAST(g.grade AS DECIMAL(5,2)) AS grade
+  FROM grade_checked g LEFT JOIN first_bad b ON b.run_ts = g.run_ts
+  WHERE g.reason IS NULL
+    AND (b.run_ts IS NULL OR g.user_id < b.user_id
+         OR (g.user_id = b.user_id AND b.course_id IS NOT NULL AND g.course_id < b.course_id)))
+SELECT k.user_id, k.course_id, k.grade, k.run_ts AS updated_at FROM kept k, range(2) AS c(copy)"""

@@ -241,7 +241,7 @@ def grades_stage(ctx: RunContext, enrolments: DataFrame, current_prev: DataFrame
     copies = ctx.options.copies
     # Both copies of a grade share its bucket, so the bucket counts scale by the copies.
     rows, n = H.assign_ids(H.repeat_rows(ok, copies), GRADE_ORDER + ["_copy"], first_id, buckets,
-                           {b: k * copies for b, k in by_bucket.items()})
+                           {b: k * copies for b, k in by_bucket.items()}, bucket_cols=GRADE_ORDER)
     ctx.write("course_grade_history", rows.drop("_copy").withColumn("updated_at", ctx.stamp))
     ctx.write("current_grades", H.merge_current_grades(current_prev, ok, ctx.stamp))
     ctx.next_ids["grades"] = first_id + n
