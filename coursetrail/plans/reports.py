@@ -94,11 +94,13 @@ def users_by_course(wh: Warehouse, course_name: str, as_of_run_id: int | None =
     """
     pairs = _current_students(wh, course_name, as_of_run_id)
     users = wh.table("users", as_of_run_id).select(F.col("id").alias("user_id"), "firstname", "lastname")
-    roles = F.broadcast(wh.roles().select(F.col("id").alias("role_id"), "shortname"))
-    return (pairs.join(users, "user_id")
-            .withColumn("role_id", F.lit(schemas.STUDENT_ROLE))
-            .join(roles, "role_id")
-            .select("firstname", "lastname", "shortname"))
+    # Every listed row has the student role; its short name is one row of the
+    # three-row roles lookup, applied as a literal.
+    role = wh.roles().where(F.col("id") == schemas.STUDENT_ROLE).select("shortname").first()
+    out = pairs.join(users, "user_id")
+    if role is None:
+        out = out.where(F.lit(False))
+    return out.select("firstname", "lastname", F.lit(role.shortname if role else None).cast("string").alias("shortname"))
 
 
 def all_students_by_course(wh: Warehouse, course_name: str, as_of_run_id: int | None = None) -> DataFrame:
