@@ -40,30 +40,44 @@ def course_total_items(lms_grade_items: DataFrame) -> DataFrame:
     return lms_grade_items.where(F.col("itemtype") == "course")
 
 
+def _with_flag(ids: DataFrame, known: DataFrame | None, key: str, flag: str) -> DataFrame:
+    """``ids`` with a boolean ``flag``: is ``key`` among ``known``'s ids (always true without ``known``)."""
+    if known is None:
+        return ids.withColumn(flag, F.lit(True))
+    k = known.select(F.col("id").cast("long").alias(key)).distinct().withColumn(flag, F.lit(True))
+    return (ids.join(k, key, "left")
+            .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
+
+
 def resolve_assignments(lms_role_assignments: DataFrame, lms_context: DataFrame, lms_course: DataFrame,
                         lms_user: DataFrame, context_level: int | None = None,
-                        roles: Sequence[int] = schemas.ENROLLED_ROLES) -> DataFrame:
-    """(snapshot_at, user_id, course_id, role_id) of each role assignment that reaches a course.
+                        roles: Sequence[int] = schemas.ENROLLED_ROLES,
+                        known_users: DataFrame | None = None,
+                        known_courses: DataFrame | None = None) -> DataFrame:
+    """(snapshot_at, user_id, course_id, role_id, user_known, course_known) of each assignment that reaches a course.
 
     An assignment reaches a course through the context whose id is its
     contextid and whose instanceid is the course id, at any context level
     unless ``context_level`` is given. The user must have a row in the same
-    export, deleted or not. Rows are not yet distinct.
+    export, deleted or not. ``user_known`` / ``course_known`` tell whether the
+    id is in ``known_users`` / ``known_courses`` (warehouse tables); the flags
+    are attached to the user and context sides, which are dimension-sized,
+    before they meet the large assignment table. Rows are not yet distinct.
     """
     ctx = lms_context
     if context_level is not None:
         ctx = ctx.where(F.col("contextlevel") == context_level)
-    # context -> course is dimension-sized; resolve it before touching the
-    # large assignment table.
+    courses = _with_flag(lms_course.select("snapshot_at", F.col("id").alias("course_id")).distinct(),
+                         known_courses, "course_id", "course_known")
     ctx_course = (ctx.select("snapshot_at", F.col("id").alias("contextid"), F.col("instanceid").alias("course_id"))
-                  .join(lms_course.select("snapshot_at", F.col("id").alias("course_id")),
-                        ["snapshot_at", "course_id"], "left_semi"))
-    ra = (filter_roles(lms_role_assignments)
+                  .join(courses, ["snapshot_at", "course_id"]))
+    users = _with_flag(lms_user.select("snapshot_at", F.col("id").alias("user_id")).distinct(),
+                       known_users, "user_id", "user_known")
+    ra = (filter_roles(lms_role_assignments, roles)
           .select("snapshot_at", F.col("userid").alias("user_id"), "contextid", F.col("roleid").alias("role_id")))
-    if tuple(roles) != tuple(schemas.ENROLLED_ROLES):
-        ra = ra.where(F.col("role_id").isin(*roles))
-    ra = ra.join(lms_user.select("snapshot_at", F.col("id").alias("user_id")), ["snapshot_at", "user_id"], "left_semi")
-    return ra.join(ctx_course, ["snapshot_at", "contextid"]).select("snapshot_at", "user_id", "course_id", "role_id")
+    return (ra.join(users, ["snapshot_at", "user_id"])
+            .join(ctx_course, ["snapshot_at", "contextid"])
+            .select("snapshot_at", "user_id", "course_id", "role_id", "user_known", "course_known"))
 
 
 def last_course_access(lms_user_lastaccess: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -79,26 +93,48 @@ def last_course_access(lms_user_lastaccess: DataFrame, tz: str = "UTC") -> DataF
 
 def extract_enrolments(lms_role_assignments: DataFrame, lms_context: DataFrame, lms_course: DataFrame,
                        lms_user: DataFrame, lms_user_lastaccess: DataFrame,
-                       context_level: int | None = None, tz: str = "UTC") -> DataFrame:
+                       context_level: int | None = None, tz: str = "UTC",
+                       known_users: DataFrame | None = None,
+                       known_courses: DataFrame | None = None) -> DataFrame:
     """One row per distinct (snapshot_at, user_id, course_id, role_id) with its last course access.
 
-    The grouping pre-aggregates map-side, so repeated assignments and contexts
-    that hit the same course collapse before the shuffle.
+    With ``known_users`` / ``known_courses`` the rows also carry
+    ``user_known`` / ``course_known``. The distinct rows are hash-partitioned
+    on (snapshot_at, user_id, course_id), which the join to the last-access
+    table reuses, so the assignments are shuffled once for it.
     """
-    triples = resolve_assignments(lms_role_assignments, lms_context, lms_course, lms_user, context_level).distinct()
+    triples = (resolve_assignments(lms_role_assignments, lms_context, lms_course, lms_user, context_level,
+                                   known_users=known_users, known_courses=known_courses)
+               .repartition("snapshot_at", "user_id", "course_id")
+               .distinct())
+    cols = ["snapshot_at", "user_id", "course_id", "role_id", "last_access"]
+    if known_users is not None or known_courses is not None:
+        cols += ["user_known", "course_known"]
     return (triples.join(last_course_access(lms_user_lastaccess, tz), ["snapshot_at", "user_id", "course_id"], "left")
-            .select("snapshot_at", "user_id", "course_id", "role_id", "last_access"))
+            .select(*cols))
 
 
-def extract_grades(lms_grade_grades: DataFrame, lms_grade_items: DataFrame) -> DataFrame:
+def extract_grades(lms_grade_grades: DataFrame, lms_grade_items: DataFrame,
+                   known_users: DataFrame | None = None, known_courses: DataFrame | None = None) -> DataFrame:
     """(snapshot_at, user_id, course_id, grade) for every grade of a course-total item, unrounded.
 
     One row per pair of a grade row and a matching course item, so a course with
-    two total items gives its users two rows.
+    two total items gives its users two rows. With ``known_users`` /
+    ``known_courses`` (tables with ``user_id`` / ``course_id``, such as the
+    enrolment history) the rows also carry ``user_known`` / ``course_known``;
+    the course flag rides on the item side, which is dimension-sized.
     """
     items = course_total_items(lms_grade_items).select(
         "snapshot_at", F.col("id").alias("itemid"), F.col("courseid").alias("course_id"))
-    return (lms_grade_grades.select("snapshot_at", "itemid", F.col("userid").alias("user_id"),
-                                    F.col("finalgrade").alias("grade"))
-            .join(items, ["snapshot_at", "itemid"])
-            .select("snapshot_at", "user_id", "course_id", "grade"))
+    flagged = known_users is not None or known_courses is not None
+    if flagged:
+        kc = None if known_courses is None else known_courses.select(F.col("course_id").alias("id"))
+        items = _with_flag(items, kc, "course_id", "course_known")
+    grades = (lms_grade_grades.select("snapshot_at", "itemid", F.col("userid").alias("user_id"),
+                                      F.col("finalgrade").alias("grade"))
+              .join(items, ["snapshot_at", "itemid"]))
+    if not flagged:
+        return grades.select("snapshot_at", "user_id", "course_id", "grade")
+    ku = None if known_users is None else known_users.select(F.col("user_id").alias("id"))
+    return (_with_flag(grades, ku, "user_id", "user_known")
+            .select("snapshot_at", "user_id", "course_id", "grade", "user_known", "course_known"))

@@ -78,46 +78,35 @@ def check_courses(courses: DataFrame) -> DataFrame:
     ))
 
 
-def _flag_known(df: DataFrame, keys: DataFrame, col: str, flag: str) -> DataFrame:
-    """Left join a distinct id set; ``flag`` is true where ``df[col]`` is in it."""
-    ids = keys.select(F.col("id").cast("long").alias(col)).distinct().withColumn(flag, F.lit(True))
-    return df.join(ids, col, "left")
-
-
-def check_enrolments(extract: DataFrame, users: DataFrame, courses: DataFrame) -> DataFrame:
+def check_enrolments(extract: DataFrame) -> DataFrame:
     """Adds ``reason`` to enrolment candidates: ids beyond INT, unknown user, unknown course.
 
-    ``users`` and ``courses`` are the warehouse tables after this run's user and
-    course stages. Both are keyed by id, so the left joins never multiply rows.
+    ``extract`` carries ``user_known`` and ``course_known``, whether the ids are
+    in the warehouse's users and courses after this run's user and course
+    stages (see :func:`coursetrail.operators.extract.extract_enrolments`).
     """
-    df = _flag_known(extract, users, "user_id", "_user_known")
-    df = _flag_known(df, courses, "course_id", "_course_known")
-    return df.withColumn("reason", first_failure(
+    return extract.withColumn("reason", first_failure(
         (any_null(["user_id", "course_id", "role_id"]), "null"),
         (outside_int("user_id", "course_id", "role_id"), "domain"),
-        (F.col("_user_known").isNull(), "unknown_user"),
-        (F.col("_course_known").isNull(), "foreign_key"),
-    )).drop("_user_known", "_course_known")
+        (~F.col("user_known"), "unknown_user"),
+        (~F.col("course_known"), "foreign_key"),
+    )).drop("user_known", "course_known")
 
 
-def check_grades(extract: DataFrame, enrolments: DataFrame) -> DataFrame:
+def check_grades(extract: DataFrame) -> DataFrame:
     """Adds ``reason`` to grade candidates.
 
     ``null`` for a NULL grade or course; ``domain`` for ids beyond INT or a grade
     that rounds outside -999.99 .. 999.99; ``foreign_key`` if the user, or the
     course, occurs nowhere in the enrolment history (checked separately).
-    ``enrolments`` is any table with the history's user and course ids, such as
-    the current-enrolments table.
+    ``extract`` carries ``user_known`` and ``course_known`` for the last check
+    (see :func:`coursetrail.operators.extract.extract_grades`).
     """
-    users = enrolments.select(F.col("user_id").alias("id"))
-    courses = enrolments.select(F.col("course_id").alias("id"))
-    df = _flag_known(extract, users, "user_id", "_user_known")
-    df = _flag_known(df, courses, "course_id", "_course_known")
-    return df.withColumn("reason", first_failure(
+    return extract.withColumn("reason", first_failure(
         (any_null(["user_id", "course_id", "grade"]), "null"),
         (outside_int("user_id", "course_id") | to_grade("grade").isNull(), "domain"),
-        (F.col("_user_known").isNull() | F.col("_course_known").isNull(), "foreign_key"),
-    )).drop("_user_known", "_course_known")
+        (~F.col("user_known") | ~F.col("course_known"), "foreign_key"),
+    )).drop("user_known", "course_known")
 
 
 def key_before(cols: Sequence[str], bound: Column) -> Column:

@@ -181,11 +181,13 @@ def courses_stage(ctx: RunContext, courses_prev: DataFrame) -> DataFrame:
     return ctx.write("courses", merged.drop("action"))
 
 
-def enrolment_extract(source: ExportSource, options: SyncOptions) -> DataFrame:
+def enrolment_extract(source: ExportSource, options: SyncOptions, users: DataFrame | None = None,
+                      courses: DataFrame | None = None) -> DataFrame:
+    """The enrolment candidates; flagged against the warehouse's ``users`` and ``courses`` when given."""
     return X.extract_enrolments(
         source.table("lms_role_assignments"), source.table("lms_context"), source.table("lms_course"),
         source.table("lms_user"), source.table("lms_user_lastaccess"),
-        context_level=options.context_level, tz="UTC")
+        context_level=options.context_level, tz="UTC", known_users=users, known_courses=courses)
 
 
 ENROLMENT_KEY = ["user_id", "course_id", "role_id"]
@@ -195,7 +197,7 @@ GRADE_ORDER = ["user_id", "course_id", "grade"]
 def enrolments_stage(ctx: RunContext, users: DataFrame, courses: DataFrame,
                      current_prev: DataFrame) -> tuple[DataFrame, int]:
     """Append this run's accepted enrolments; returns the current-enrolments table and the extract size."""
-    checked = ctx.keep(C.check_enrolments(enrolment_extract(ctx.source, ctx.options), users, courses))
+    checked = ctx.keep(C.check_enrolments(enrolment_extract(ctx.source, ctx.options, users, courses)))
     ok_cols = {"user_id": F.col("user_id").cast("int"), "course_id": F.col("course_id").cast("int"),
                "role_id": F.col("role_id").cast("int")}
     buckets = H.id_buckets(ctx.spark)
@@ -213,8 +215,10 @@ def enrolments_stage(ctx: RunContext, users: DataFrame, courses: DataFrame,
     return current, extracted
 
 
-def grade_extract(source: ExportSource) -> DataFrame:
-    return X.extract_grades(source.table("lms_grade_grades"), source.table("lms_grade_items"))
+def grade_extract(source: ExportSource, enrolments: DataFrame | None = None) -> DataFrame:
+    """The grade candidates; flagged against the enrolment history's users and courses when given."""
+    return X.extract_grades(source.table("lms_grade_grades"), source.table("lms_grade_items"),
+                            known_users=enrolments, known_courses=enrolments)
 
 
 def grades_stage(ctx: RunContext, enrolments: DataFrame, current_prev: DataFrame, halted: bool) -> None:
@@ -229,7 +233,7 @@ def grades_stage(ctx: RunContext, enrolments: DataFrame, current_prev: DataFrame
         ctx.write("course_grade_history", ctx.spark.createDataFrame([], schemas.COURSE_GRADE_HISTORY))
         ctx.write("current_grades", current_prev)
         return
-    checked = C.apply_error_policy(C.check_grades(grade_extract(ctx.source), enrolments),
+    checked = C.apply_error_policy(C.check_grades(grade_extract(ctx.source, enrolments)),
                                    ctx.options.on_error, ["user_id", "course_id"])
     checked = ctx.keep(checked)
     ok_cols = {"user_id": F.col("user_id").cast("int"), "course_id": F.col("course_id").cast("int"),
