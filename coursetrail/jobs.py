@@ -229,6 +229,11 @@ def grade_series_by_course(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.grade_series_by_course(synced_warehouse(spark, source_dir), ROSTER_COURSE_SEARCH)
 
 
+def grade_distribution_by_course(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per course matching 'calculo' and per run: how many grades were stored, and their spread."""
+    return reports.grade_distribution_by_course(synced_warehouse(spark, source_dir), ROSTER_COURSE_SEARCH)
+
+
 def export_report_json(spark: SparkSession, source_dir: str) -> DataFrame:
     """grades_by_user('joao') written as JSON Lines; returns the written lines."""
     rows = reports.grades_by_user(synced_warehouse(spark, source_dir), GRADE_USER_SEARCH)

@@ -148,6 +148,27 @@ def apply_error_policy(checked: DataFrame, on_error: str, key_cols: Sequence[str
     )
 
 
+# Column defaults of the warehouse DDL for columns a batch may omit.
+COURSE_DEFAULTS: dict[str, object] = {"visible": 1}
+ROLE_DEFAULTS: dict[str, object] = {"name": "", "shortname": "", "sortorder": 0, "archetype": ""}
+
+
+def apply_defaults(df: DataFrame, schema, defaults: dict[str, object]) -> DataFrame:
+    """Add the columns of ``schema`` that ``df`` lacks: their default, else NULL.
+
+    Only absent columns are filled; an explicit NULL in a present column stays
+    NULL, as in an INSERT that names the column.
+    """
+    present = set(df.columns)
+    out = []
+    for f in schema.fields:
+        if f.name in present:
+            out.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        else:
+            out.append(F.lit(defaults.get(f.name)).cast(f.dataType).alias(f.name))
+    return df.select(*out)
+
+
 def check_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Key values held by more than one row, with ``copies``: the audit of a primary key."""
     return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))

@@ -357,6 +357,14 @@ WHERE {matches_sql('c.fullname', text)}
 GROUP BY g.course_id"""
 
 
+def grade_distribution_by_course_sql(text: str) -> str:
+    return CTES + f"""SELECT g.course_id, c.fullname AS course_name, g.updated_at AS run_ts, count(*) AS grades,
+  min(g.grade) AS min_grade, max(g.grade) AS max_grade, CAST(avg(g.grade) AS DECIMAL(5,2)) AS avg_grade
+FROM course_grade_history g JOIN courses c ON g.course_id = c.id
+WHERE {matches_sql('c.fullname', text)}
+GROUP BY g.course_id, c.fullname, g.updated_at"""
+
+
 KEY_AUDIT = """SELECT 'lms_user' AS table_name, snapshot_at, id AS key1, CAST(NULL AS BIGINT) AS key2,
   count(*) AS copies FROM lms_user GROUP BY snapshot_at, id HAVING count(*) > 1
 UNION ALL SELECT 'lms_course', snapshot_at, id, NULL, count(*) FROM lms_course

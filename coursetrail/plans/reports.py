@@ -149,6 +149,26 @@ def grade_series_by_course(wh: Warehouse, course_name: str, as_of_run_id: int |
     return out.select("course_id", F.col("label").alias("labels"), F.col("value").alias("values"))
 
 
+def grade_distribution_by_course(wh: Warehouse, course_name: str, as_of_run_id: int | None = None) -> DataFrame:
+    """Per matching course and run, the spread of the grades stored that run.
+
+    (course_id, course_name, run_ts, grades, min_grade, max_grade, avg_grade):
+    ``grades`` counts stored rows, repeats included; the average is over the
+    same rows, to two decimals. A chart can show each run's spread without
+    shipping every grade row, and the aggregate combines map-side, so a course
+    holding many grades costs no more than a small one.
+    """
+    courses = _matching_courses(wh, course_name, as_of_run_id).select(
+        F.col("id").alias("course_id"), F.col("fullname").alias("course_name"))
+    return (wh.table("course_grade_history", as_of_run_id)
+            .join(courses.select("course_id"), "course_id", "left_semi")
+            .groupBy("course_id", F.col("updated_at").alias("run_ts"))
+            .agg(F.count(F.lit(1)).alias("grades"), F.min("grade").alias("min_grade"),
+                 F.max("grade").alias("max_grade"), F.avg("grade").cast("decimal(5,2)").alias("avg_grade"))
+            .join(courses, "course_id")
+            .select("course_id", "course_name", "run_ts", "grades", "min_grade", "max_grade", "avg_grade"))
+
+
 def export_json(df: DataFrame, out_dir: str) -> DataFrame:
     """Write a report's rows as JSON Lines to ``out_dir`` and return the written lines as ``json``.
 

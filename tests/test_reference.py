@@ -48,6 +48,7 @@ CASES = {
     "daily_sync": R.DAILY_SYNC,
     "sync_rejects": R.SYNC_REJECTS,
     "reject_summary": R.REJECT_SUMMARY,
+    "grade_distribution_by_course": R.grade_distribution_by_course_sql(jobs.ROSTER_COURSE_SEARCH),
 }
 
 HISTORY_CASES = {
