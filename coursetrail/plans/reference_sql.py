@@ -358,8 +358,13 @@ GROUP BY g.course_id"""
 
 
 def grade_distribution_by_course_sql(text: str) -> str:
+    """Count, min, max and mean per course and run; the mean is rounded in integer cents, so no double enters."""
     return CTES + f"""SELECT g.course_id, c.fullname AS course_name, g.updated_at AS run_ts, count(*) AS grades,
-  min(g.grade) AS min_grade, max(g.grade) AS max_grade, CAST(avg(g.grade) AS DECIMAL(5,2)) AS avg_grade
+  min(g.grade) AS min_grade, max(g.grade) AS max_grade,
+  CAST(CAST(CASE WHEN sum(g.grade) >= 0
+                 THEN (2 * CAST(sum(g.grade) * 100 AS HUGEINT) + count(*)) // (2 * count(*))
+                 ELSE -((-2 * CAST(sum(g.grade) * 100 AS HUGEINT) + count(*)) // (2 * count(*))) END
+            AS DECIMAL(18, 0)) * CAST(0.01 AS DECIMAL(3, 2)) AS DECIMAL(5, 2)) AS avg_grade
 FROM course_grade_history g JOIN courses c ON g.course_id = c.id
 WHERE {matches_sql('c.fullname', text)}
 GROUP BY g.course_id, c.fullname, g.updated_at"""

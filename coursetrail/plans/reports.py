@@ -154,7 +154,8 @@ def grade_distribution_by_course(wh: Warehouse, course_name: str, as_of_run_id:
 
     (course_id, course_name, run_ts, grades, min_grade, max_grade, avg_grade):
     ``grades`` counts stored rows, repeats included; the average is over the
-    same rows, to two decimals. A chart can show each run's spread without
+    same rows, rounded once, half away from zero, from the exact quotient of
+    the decimal sum by the count, to two decimals. A chart can show each run's spread without
     shipping every grade row, and the aggregate combines map-side, so a course
     holding many grades costs no more than a small one.
     """
@@ -164,7 +165,8 @@ def grade_distribution_by_course(wh: Warehouse, course_name: str, as_of_run_id:
             .join(courses.select("course_id"), "course_id", "left_semi")
             .groupBy("course_id", F.col("updated_at").alias("run_ts"))
             .agg(F.count(F.lit(1)).alias("grades"), F.min("grade").alias("min_grade"),
-                 F.max("grade").alias("max_grade"), F.avg("grade").cast("decimal(5,2)").alias("avg_grade"))
+                 F.max("grade").alias("max_grade"),
+                 F.round(F.sum("grade") / F.count(F.lit(1)), 2).cast("decimal(5,2)").alias("avg_grade"))
             .join(courses, "course_id")
             .select("course_id", "course_name", "run_ts", "grades", "min_grade", "max_grade", "avg_grade"))
 
