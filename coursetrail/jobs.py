@@ -32,6 +32,7 @@ ROSTER_COURSE_SEARCH = "calculo"
 DELETED_COURSE_ID = 2
 AS_OF_RUN_TS = _dt.datetime(2026, 3, 3, 3, 0, 0)
 LOCAL_ZONE = "America/Sao_Paulo"
+STALE_AFTER_DAYS = 30
 
 _built: dict[tuple, str] = {}
 
@@ -150,6 +151,11 @@ def lingering_deleted_users(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.lingering_deleted_users(spark, synced_warehouse(spark, source_dir), source_dir)
 
 
+def id_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """History ids that repeat, or runs whose ids do not all lie above the earlier runs' ids."""
+    return audits.id_audit(synced_warehouse(spark, source_dir))
+
+
 # ------------------------------------------------------------------ change feeds
 
 def user_changes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -234,6 +240,11 @@ def grade_distribution_by_course(spark: SparkSession, source_dir: str) -> DataFr
     return reports.grade_distribution_by_course(synced_warehouse(spark, source_dir), ROSTER_COURSE_SEARCH)
 
 
+def stale_enrolments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enrolments of the latest run whose last course access is NULL or over 30 days before the run."""
+    return reports.stale_enrolments(synced_warehouse(spark, source_dir), STALE_AFTER_DAYS)
+
+
 def export_report_json(spark: SparkSession, source_dir: str) -> DataFrame:
     """grades_by_user('joao') written as JSON Lines; returns the written lines."""
     rows = reports.grades_by_user(synced_warehouse(spark, source_dir), GRADE_USER_SEARCH)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursetrail import schemas
@@ -127,3 +127,38 @@ def lingering_deleted_users(spark: SparkSession, wh: Warehouse, source_dir: str)
     return (found.join(counted, "user_id", "left")
             .select(F.col("user_id").cast("int").alias("user_id"), "deleted_since",
                     F.coalesce(F.col("history_rows"), F.lit(0)).cast("long").alias("history_rows")))
+
+
+HISTORY_TABLES: tuple[str, ...] = ("user_course_history", "course_grade_history")
+
+
+def history_id_problems(history: DataFrame, table_name: str) -> DataFrame:
+    """Id faults of one history table: (table_name, problem, run_ts, id, rows).
+
+    ``repeated``: an id held by more than one row; run_ts is the first run
+    holding it and rows how many rows hold it. ``not_growing``: a run whose
+    smallest id is not above every id of the runs before it; id is that
+    smallest id and rows the run's row count. Both read only (id, updated_at).
+    The repeat check is one aggregate by id, combined map-side; the growth
+    check aggregates to one row per run first, so its ordered window sees as
+    many rows as there are runs.
+    """
+    ids = history.select("id", F.col("updated_at").alias("run_ts"))
+    repeated = (ids.groupBy("id").agg(F.count(F.lit(1)).alias("rows"), F.min("run_ts").alias("run_ts"))
+                .where(F.col("rows") > 1)
+                .select(F.lit(table_name).alias("table_name"), F.lit("repeated").alias("problem"),
+                        "run_ts", "id", "rows"))
+    per_run = ids.groupBy("run_ts").agg(F.min("id").alias("id"), F.max("id").alias("_top"),
+                                        F.count(F.lit(1)).alias("rows"))
+    before = Window.orderBy("run_ts").rowsBetween(Window.unboundedPreceding, -1)
+    not_growing = (per_run.withColumn("_before", F.max("_top").over(before))
+                   .where(F.col("id") <= F.col("_before"))
+                   .select(F.lit(table_name).alias("table_name"), F.lit("not_growing").alias("problem"),
+                           "run_ts", "id", "rows"))
+    return repeated.unionByName(not_growing)
+
+
+def id_audit(wh: Warehouse) -> DataFrame:
+    """Id faults of both history tables (see :func:`history_id_problems`); empty for a sound warehouse."""
+    found = [history_id_problems(wh.table(t), t) for t in HISTORY_TABLES]
+    return found[0].unionByName(found[1])

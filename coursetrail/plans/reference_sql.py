@@ -300,6 +300,15 @@ FROM users u
 WHERE EXISTS (SELECT 1 FROM s_lms_user s WHERE s.id = u.id AND s.snapshot_at = {_NEWEST} AND s.deleted = 1)"""
 
 
+def stale_enrolments_sql(days: int) -> str:
+    """Enrolments of the newest run whose last access is NULL or more than ``days`` days before it."""
+    return CTES + f"""SELECT h.course_id, h.user_id, h.role_id, h.last_access,
+  date_sub('day', h.last_access, h.updated_at) AS idle_days
+FROM user_course_history h
+WHERE h.updated_at = {_NEWEST}
+  AND (h.last_access IS NULL OR h.last_access < h.updated_at - INTERVAL {int(days)} DAY)"""
+
+
 def delete_course_enrolments_sql(course_id: int) -> str:
     return CTES + f"""SELECT g.user_id, g.course_id, g.grade, g.updated_at FROM course_grade_history g
 WHERE g.course_id = {course_id}

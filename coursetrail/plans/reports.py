@@ -9,11 +9,13 @@ listings return every stored row.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursetrail import schemas
-from coursetrail.functions import full_name, grade_value, json_record, name_matches
+from coursetrail.functions import full_name, grade_value, json_record, name_matches, ntz_literal
 from coursetrail.operators.history import latest_student_pairs
 from coursetrail.operators.series import ordered_arrays
 from coursetrail.sources.warehouse import Warehouse
@@ -171,6 +173,30 @@ def grade_distribution_by_course(wh: Warehouse, course_name: str, as_of_run_id:
             .select("course_id", "course_name", "run_ts", "grades", "min_grade", "max_grade", "avg_grade"))
 
 
+def stale_enrolments(wh: Warehouse, days: int, as_of_run_id: int | None = None) -> DataFrame:
+    """Enrolments of the latest run not accessed within ``days`` days before that run.
+
+    (course_id, user_id, role_id, last_access, idle_days), one row per teacher
+    or student enrolment the latest reported run (up to ``as_of_run_id``)
+    stored whose last course access is NULL (never accessed) or more than
+    ``days`` days before the run; idle_days counts the whole days from the last
+    access to the run and is NULL for never. Only that run's history files are
+    read, and the filter runs as they are scanned: no shuffle, whatever the
+    size of the history.
+    """
+    runs = [r for r in wh.reported_runs() if as_of_run_id is None or r[0] <= as_of_run_id]
+    if not runs:
+        return wh.spark.createDataFrame([], "course_id int, user_id int, role_id int, "
+                                            "last_access timestamp_ntz, idle_days bigint")
+    run_id, run_ts = runs[-1]
+    cutoff = ntz_literal(run_ts - _dt.timedelta(days=days))
+    return (wh.appended_in("user_course_history", run_id)
+            .where(F.col("last_access").isNull() | (F.col("last_access") < cutoff))
+            .select("course_id", "user_id", "role_id", "last_access",
+                    F.extract(F.lit("DAY"), ntz_literal(run_ts) - F.col("last_access"))
+                    .cast("long").alias("idle_days")))
+
+
 def export_json(df: DataFrame, out_dir: str) -> DataFrame:
     """Write a report's rows as JSON Lines to ``out_dir`` and return the written lines as ``json``.
 

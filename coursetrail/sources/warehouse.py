@@ -185,6 +185,10 @@ class Warehouse:
         """Every row appended to ``table`` by reported runs (up to ``as_of_run_id``)."""
         return self._read(table, [p for _, p in self.versions(table, as_of_run_id)])
 
+    def appended_in(self, table: str, run_id: int) -> DataFrame:
+        """Only the rows one reported run appended to ``table``; no other run's files are listed or read."""
+        return self._read(table, [p for rid, p in self.versions(table, run_id) if rid == run_id])
+
     def table(self, name: str, as_of_run_id: int | None = None) -> DataFrame:
         """A warehouse table as readers see it."""
         if name in SNAPSHOT_TABLES or name == "roles":

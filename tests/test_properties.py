@@ -111,3 +111,56 @@ def test_upsert_is_idempotent(spark):
     assert sorted(tuple(r) for r in once.collect()) == [(1, "a"), (2, "B"), (3, "c")]
     assert sorted(tuple(r) for r in twice.drop("action").collect()) == sorted(tuple(r) for r in once.collect())
     assert {r.action for r in twice.collect()} == {None}
+
+
+def _id_problems_brute(rows):
+    """The id faults of (id, run_ts) rows, by plain Python over every row."""
+    by_id, by_run = {}, {}
+    for i, ts in rows:
+        by_id.setdefault(i, []).append(ts)
+        by_run.setdefault(ts, []).append(i)
+    found = {("repeated", min(tss), i, len(tss)) for i, tss in by_id.items() if len(tss) > 1}
+    runs = sorted(by_run)
+    for k, ts in enumerate(runs):
+        earlier = [i for r in runs[:k] for i in by_run[r]]
+        if earlier and min(by_run[ts]) <= max(earlier):
+            found.add(("not_growing", ts, min(by_run[ts]), len(by_run[ts])))
+    return found
+
+
+@pytest.mark.parametrize("seed", [3, 11, 29])
+def test_history_id_problems_match_brute_force(spark, seed):
+    from coursetrail.plans.audits import history_id_problems
+
+    rng = random.Random(seed)
+    runs = [dt.datetime(2026, 3, d, 3) for d in range(1, 6)]
+    rows, next_id = [], 1
+    for ts in runs:
+        n = rng.randint(0, 40)
+        rows += [(next_id + k, ts) for k in range(n)]
+        next_id += n
+        # Odd rows: an id repeated within the run, and an id that went back to an earlier run's.
+        if n and rng.random() < 0.5:
+            rows.append((next_id - 1, ts))
+        if next_id > 5 and rng.random() < 0.4:
+            rows.append((rng.randint(1, next_id - 1), ts))
+    df = spark.createDataFrame(rows, "id bigint, updated_at timestamp_ntz")
+    got = {(r.problem, r.run_ts, r.id, r.rows) for r in history_id_problems(df, "t").collect()}
+    assert got == _id_problems_brute(rows)
+
+
+def test_stale_enrolments_cut_off_and_idle_days(spark, tmp_path):
+    from coursetrail.plans.reports import stale_enrolments
+
+    src = golden_exports(spark, str(tmp_path / "src"))
+    wh = run_daily_sync(spark, src, str(tmp_path / "wh"))
+    run_id, run_ts = wh.reported_runs()[-1]
+    latest = wh.table("user_course_history").where(F.col("updated_at") == F.lit(run_ts)).collect()
+    for days in (0, 1, 30, 100000):
+        got = sorted((r.course_id, r.user_id, r.role_id, r.last_access, r.idle_days)
+                     for r in stale_enrolments(wh, days).collect())
+        want = sorted((r.course_id, r.user_id, r.role_id, r.last_access,
+                       None if r.last_access is None else (run_ts - r.last_access).days)
+                      for r in latest
+                      if r.last_access is None or r.last_access < run_ts - dt.timedelta(days=days))
+        assert got == want, days

@@ -49,6 +49,7 @@ CASES = {
     "sync_rejects": R.SYNC_REJECTS,
     "reject_summary": R.REJECT_SUMMARY,
     "grade_distribution_by_course": R.grade_distribution_by_course_sql(jobs.ROSTER_COURSE_SEARCH),
+    "stale_enrolments": R.stale_enrolments_sql(jobs.STALE_AFTER_DAYS),
 }
 
 HISTORY_CASES = {
