@@ -70,7 +70,10 @@ def copy_tables_to_export(spark: SparkSession, read_table: Callable[[str], DataF
                           snapshot_at: _dt.datetime) -> DataFrame:
     """Append every source table, stamped ``snapshot_at``, to the export folder.
 
-    Returns (table_name, rows) as counted from what was written.
+    Each table is partitioned by ``snapshot_at``, one folder per export, so a
+    run of the sync lists and reads only its own export's files however many
+    days the folder holds. Returns (table_name, rows) as counted from what was
+    written.
     """
     counts = None
     for table, schema in schemas.SOURCE_SCHEMAS.items():
@@ -79,7 +82,7 @@ def copy_tables_to_export(spark: SparkSession, read_table: Callable[[str], DataF
             (ntz_literal(snapshot_at) if f.name == "snapshot_at" else F.col(f.name)).cast(f.dataType).alias(f.name)
             for f in schema.fields])
         path = table_path(out_dir, table)
-        out.write.mode("append").parquet(path)
+        out.write.mode("append").partitionBy("snapshot_at").parquet(path)
         written = (spark.read.schema(schema).parquet(path)
                    .where(F.col("snapshot_at") == ntz_literal(snapshot_at))
                    .agg(F.count(F.lit(1)).alias("rows"))

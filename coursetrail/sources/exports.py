@@ -3,7 +3,10 @@
 An export folder holds one Parquet dataset per source table, named
 ``<table>.parquet`` (a file or a folder of part files). Each table holds one or
 more full daily exports told apart by ``snapshot_at``. Every read uses the
-declared source schema, so a drifting file cannot change column types.
+declared source schema, so a drifting file cannot change column types. A table
+partitioned by ``snapshot_at`` (``snapshot_at=<stamp>`` folders, as
+:func:`coursetrail.sources.database.copy_tables_to_export` writes) reads the
+same, and reading one export then prunes to its folder.
 """
 
 from __future__ import annotations
@@ -26,8 +29,9 @@ def read_source(spark: SparkSession, source_dir: str, table: str,
                 snapshot_at: _dt.datetime | None = None) -> DataFrame:
     """One source table with its declared schema; only one export if ``snapshot_at`` is given.
 
-    The export filter is pushed into the Parquet scan, where row-group statistics
-    skip the other exports' rows.
+    The export filter prunes partition folders when the table is partitioned by
+    ``snapshot_at``, and is otherwise pushed into the Parquet scan, where
+    row-group statistics skip the other exports' rows.
     """
     df = spark.read.schema(schemas.SOURCE_SCHEMAS[table]).parquet(table_path(source_dir, table))
     if snapshot_at is not None:

@@ -56,3 +56,32 @@ def test_roster_ranking_is_one_aggregate_per_pair(spark, src_dir):
     wh = jobs.synced_warehouse(spark, src_dir)
     plan = plan_of(reports.current_rosters(wh))
     assert "HashAggregate" in plan and "Window" not in plan
+
+
+def test_copied_exports_are_partitioned_per_day_and_read_back_whole(spark, src_dir, tmp_path):
+    import datetime as dt
+    import os
+
+    from pyspark.sql import functions as F
+
+    from coursetrail import schemas
+    from coursetrail.sources.database import copy_tables_to_export
+
+    newest = export_times(spark, src_dir)[-1]
+    out = str(tmp_path / "export")
+    days = [newest + dt.timedelta(days=1), newest + dt.timedelta(days=2)]
+    for day in days:
+        counts = copy_tables_to_export(
+            spark, lambda t: read_source(spark, src_dir, t, newest).drop("snapshot_at"), out, day)
+        for r in counts.collect():
+            assert r.rows == read_source(spark, src_dir, r.table_name, newest).count(), r.table_name
+    assert export_times(spark, out) == days
+    for t in schemas.SOURCE_TABLES:
+        assert sorted(p for p in os.listdir(f"{out}/{t}.parquet") if p.startswith("snapshot_at=")) != []
+        for day in days:
+            got = read_source(spark, out, t, day).drop("snapshot_at")
+            want = read_source(spark, src_dir, t, newest).drop("snapshot_at")
+            assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, t
+    one_day = read_source(spark, out, "lms_user", days[0]).select("id")
+    assert "PartitionFilters: [isnotnull(snapshot_at" in plan_of(one_day)
+    assert read_source(spark, out, "lms_user").where(F.col("snapshot_at").isNull()).count() == 0
