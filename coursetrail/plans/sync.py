@@ -64,11 +64,14 @@ class StageOutcome:
     last_id: int = 0
 
 
-def _counts(checked: DataFrame) -> tuple[int, int]:
-    """(extracted, accepted) of a checked batch, in one aggregate."""
-    row = checked.agg(F.count(F.lit(1)).alias("n"),
-                      F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("ok")).collect()[0]
-    return int(row.n), int(row.ok)
+def _counts(batches: dict[str, DataFrame]) -> dict[str, tuple[int, int]]:
+    """(extracted, accepted) of each named checked batch, all in one job."""
+    parts = [b.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("ok"))
+             .select(F.lit(name).alias("name"), "n", "ok") for name, b in batches.items()]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    return {r.name: (int(r.n), int(r.ok)) for r in union.collect()}
 
 
 def _counts_by_bucket(checked: DataFrame, accepted: dict[str, Column], order_cols: list[str],
@@ -133,10 +136,23 @@ class RunContext:
 
 # --------------------------------------------------------------------- stages
 
-def users_stage(ctx: RunContext, users_prev: DataFrame) -> DataFrame:
-    """Upsert live source users; returns the users table after this run."""
-    checked = ctx.keep(C.check_users(X.extract_users(ctx.source.table("lms_user"))))
-    extracted, accepted = _counts(checked)
+def checked_users(ctx: RunContext) -> DataFrame:
+    """This export's user rows with their reject reason (NULL if accepted), kept for the run."""
+    return ctx.keep(C.check_users(X.extract_users(ctx.source.table("lms_user"))))
+
+
+def checked_courses(ctx: RunContext) -> DataFrame:
+    """This export's course rows with their reject reason (NULL if accepted), kept for the run."""
+    return ctx.keep(C.check_courses(X.extract_courses(ctx.source.table("lms_course"))))
+
+
+def users_stage(ctx: RunContext, users_prev: DataFrame, checked: DataFrame,
+                counts: tuple[int, int]) -> DataFrame:
+    """Upsert live source users; returns the users table after this run.
+
+    ``checked`` is :func:`checked_users` and ``counts`` its (extracted, accepted).
+    """
+    extracted, accepted = counts
     ctx.rejects.append(_rejects(checked, ctx.run_ts, "users", "id", None))
     payload = ["firstname", "lastname", "email", "city"]
     if extracted == 0:
@@ -155,10 +171,13 @@ def users_stage(ctx: RunContext, users_prev: DataFrame) -> DataFrame:
 COURSE_PAYLOAD = ["fullname", "shortname", "category", "visible", "startdate", "enddate", "summary"]
 
 
-def courses_stage(ctx: RunContext, courses_prev: DataFrame) -> DataFrame:
-    """Upsert every source course; returns the courses table after this run."""
-    checked = ctx.keep(C.check_courses(X.extract_courses(ctx.source.table("lms_course"))))
-    extracted, accepted = _counts(checked)
+def courses_stage(ctx: RunContext, courses_prev: DataFrame, checked: DataFrame,
+                  counts: tuple[int, int]) -> DataFrame:
+    """Upsert every source course; returns the courses table after this run.
+
+    ``checked`` is :func:`checked_courses` and ``counts`` its (extracted, accepted).
+    """
+    extracted, accepted = counts
     ctx.rejects.append(_rejects(checked, ctx.run_ts, "courses", None, "id"))
     if extracted == 0:
         ctx.outcomes.append(StageOutcome("courses", "skipped", 0, 0, 0))
@@ -266,8 +285,11 @@ def run_export(spark: SparkSession, wh: Warehouse, source: ExportSource, run_ts:
         next_ids = {"enrolments": wh.next_id("enrolments"), "grades": wh.next_id("grades")}
     ctx = RunContext(spark, wh, source.at(run_ts), run_ts, options, dict(next_ids))
     try:
-        users = users_stage(ctx, wh.snapshot("users"))
-        courses = courses_stage(ctx, wh.snapshot("courses"))
+        # The two dimension batches are independent, so one job counts both.
+        user_rows, course_rows = checked_users(ctx), checked_courses(ctx)
+        counts = _counts({"users": user_rows, "courses": course_rows})
+        users = users_stage(ctx, wh.snapshot("users"), user_rows, counts["users"])
+        courses = courses_stage(ctx, wh.snapshot("courses"), course_rows, counts["courses"])
         enrolments, n_enrol = enrolments_stage(ctx, users, courses, wh.snapshot("current_enrolments"))
         grades_stage(ctx, enrolments, wh.snapshot("current_grades"), halted=(n_enrol == 0))
         rejects = None
