@@ -14,28 +14,27 @@ from pyspark.sql import functions as F
 from coursetrail import schemas
 
 _EPOCH_NTZ = "1970-01-01 00:00:00"
+_FURTHEST_SECONDS = 9_000_000_000_000
 
 
 def ntz_literal(ts: _dt.datetime) -> Column:
-    """A TIMESTAMP_NTZ literal in whole seconds."""
-    return F.lit(ts.replace(microsecond=0).strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    """A TIMESTAMP_NTZ literal, to the microsecond."""
+    return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
 def epoch_to_timestamp(col: Column | str, tz: str = "UTC") -> Column:
-    """Wall-clock time in ``tz`` of epoch seconds; NULL stays NULL and 0 is 1970-01-01 in UTC."""
+    """Wall-clock time in ``tz`` of epoch seconds; NULL stays NULL and 0 is 1970-01-01 in UTC.
+
+    Seconds that no timestamp can hold, some 290,000 years away, give NULL.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    utc = F.timestamp_add("SECOND", c, F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
+    held = F.when(c.between(-_FURTHEST_SECONDS, _FURTHEST_SECONDS), c)
+    utc = F.timestamp_add("SECOND", held, F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
     if tz == "UTC":
         return utc
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
 
 
-def epoch_in_datetime_range(col: Column | str) -> Column:
-    """True where epoch seconds fall inside the DATETIME range (years 1000 to 9999), NULL for NULL."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c.between(schemas.DATETIME_MIN_EPOCH, schemas.DATETIME_MAX_EPOCH)
-
-
 def access_time(col: Column | str, tz: str = "UTC") -> Column:
     """FROM_UNIXTIME semantics: NULL for NULL, negative or above 2^31 - 1, else the timestamp."""
     c = F.col(col) if isinstance(col, str) else col

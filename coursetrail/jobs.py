@@ -3,9 +3,8 @@
 ``source_dir`` is a folder of source exports (see :mod:`coursetrail.sources.exports`).
 Jobs that need the warehouse run the daily sync over every export in the
 folder into a warehouse under the session's checkpoint folder. Within one
-process that warehouse is built once per (folder, options) and then reused:
-the sync is idempotent, so a second run over the same exports would change
-nothing anyway. Jobs that change the warehouse get a warehouse of their own.
+process that warehouse is kept per (folder, options): a later job applies only the
+exports that have arrived since. Jobs that change the warehouse get a warehouse of their own.
 
 The search texts and the course id below are the defaults of these jobs; the
 functions in :mod:`coursetrail.plans` take them as parameters.
@@ -42,13 +41,11 @@ def synced_warehouse(spark: SparkSession, source_dir: str, options: SyncOptions
     """The warehouse the daily sync leaves after every export of ``source_dir``."""
     key = (spark.sparkContext.applicationId, os.path.abspath(source_dir) if "://" not in source_dir else source_dir,
            options)
-    if fresh or key not in _built:
-        path = scratch_folder(spark, "warehouse")
-        run_daily_sync(spark, source_dir, path, options)
-        if fresh:
-            return Warehouse(spark, path)
+    path = scratch_folder(spark, "warehouse") if fresh or key not in _built else _built[key]
+    wh = run_daily_sync(spark, source_dir, path, options)
+    if not fresh:
         _built[key] = path
-    return Warehouse(spark, _built[key])
+    return wh
 
 
 # ------------------------------------------------------------------ the sync and its tables

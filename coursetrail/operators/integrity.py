@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursetrail import schemas
-from coursetrail.functions import epoch_in_datetime_range, to_grade
+from coursetrail.functions import to_grade
 
 
 def first_failure(*checks: tuple[Column, str]) -> Column:
@@ -64,17 +64,13 @@ def check_users(users: DataFrame) -> DataFrame:
 
 def check_courses(courses: DataFrame) -> DataFrame:
     """Adds ``reason`` to course candidates, per the courses table's column limits."""
-    dates_out = F.lit(False)
-    for c in ("startdate", "enddate"):
-        dates_out = dates_out | (F.col(c).isNotNull() & ~epoch_in_datetime_range(c))
     return courses.withColumn("reason", first_failure(
         (any_null(["id", "fullname", "shortname"]), "null"),
         (outside_int("id", "category")
          | outside("visible", schemas.TINYINT_MIN, schemas.TINYINT_MAX)
          | longer_than("fullname", schemas.COURSE_FULLNAME_MAX_CHARS)
          | longer_than("shortname", schemas.COURSE_SHORTNAME_MAX_CHARS)
-         | longer_than_bytes("summary", schemas.SUMMARY_MAX_BYTES)
-         | dates_out, "domain"),
+         | longer_than_bytes("summary", schemas.SUMMARY_MAX_BYTES), "domain"),
     ))
 
 

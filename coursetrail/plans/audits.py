@@ -98,7 +98,7 @@ def lingering_deleted_users(spark: SparkSession, wh: Warehouse, source_dir: str)
     after the user's last accepting run in which the row is deleted or missing;
     history_rows counts the enrolment history rows stamped at or after it.
     """
-    exports = export_times(spark, source_dir)
+    exports = export_times(spark, source_dir, tables=("lms_user",))
     if not exports:
         return spark.createDataFrame([], "user_id int, deleted_since timestamp_ntz, history_rows bigint")
     newest = exports[-1]

@@ -15,10 +15,6 @@ from coursetrail.sources.exports import export_times, read_source
 from coursetrail.sources.warehouse import Warehouse
 
 
-def _run_id_col(ts_col: str) -> "F.Column":
-    return F.date_format(F.col(ts_col), "yyyyMMddHHmmss").cast("long")
-
-
 def delete_course_enrolments(wh: Warehouse, course_id: int) -> DataFrame:
     """Delete a course's whole enrolment history and the grade rows that cascade with it.
 
@@ -40,12 +36,15 @@ def delete_course_enrolments(wh: Warehouse, course_id: int) -> DataFrame:
     kept_grades = flagged.where(~cascade).drop("_gone")
     kept_history = history.where(F.col("course_id") != course_id)
     attempt = wh.new_attempt()
-    attempt.write_partitioned("user_course_history", kept_history.withColumn("run_id", _run_id_col("updated_at")), runs)
-    attempt.write_partitioned("course_grade_history", kept_grades.withColumn("run_id", _run_id_col("updated_at")), runs)
+    attempt.write_partitioned("user_course_history", kept_history, runs)
+    attempt.write_partitioned("course_grade_history", kept_grades, runs)
     if runs:
         # The grade stage checks its keys against the current enrolments, so they follow the history.
         current = wh.table("current_enrolments").where(F.col("course_id") != course_id)
         attempt.write("current_enrolments", current, runs[-1][1])
+        grades_left = (wh.table("current_grades").where(F.col("course_id") != course_id)
+                       .join(gone_users, "user_id", "left_anti"))
+        attempt.write("current_grades", grades_left, runs[-1][1])
     attempt.commit()
     return deleted
 
@@ -57,7 +56,7 @@ def purge_deleted_users(spark: SparkSession, wh: Warehouse, source_dir: str) ->
     ``deleted = 1``; users missing from that export are not candidates.
     Returns (user_id, purged) and commits a users table without the purged ones.
     """
-    exports = export_times(spark, source_dir)
+    exports = export_times(spark, source_dir, tables=("lms_user",))
     users = wh.table("users")
     if not exports or not wh.reported_runs():
         return spark.createDataFrame([], "user_id int, purged boolean")

@@ -312,11 +312,18 @@ def run_daily_sync(spark: SparkSession, source_dir: str, warehouse_dir: str,
     """Apply one export (``snapshot_at``) or every pending export, oldest first.
 
     Creates the warehouse if absent. Exports at or before the last reported run
-    are left alone, so running the job again changes nothing.
+    are left alone, so running the job again changes nothing. A ``snapshot_at`` that no
+    source table holds is an error, and nothing is committed.
     """
     wh = Warehouse(spark, warehouse_dir).init()
     source = ExportSource(spark, source_dir)
-    pending = [snapshot_at] if snapshot_at is not None else export_times(spark, source_dir)
+    pending = export_times(spark, source_dir, after=wh.last_run_ts() if snapshot_at is None else None)
+    if snapshot_at is not None:
+        if snapshot_at not in pending:
+            raise ValueError(f"no export in {source_dir} has snapshot_at {snapshot_at}")
+        pending = [snapshot_at]
+    if not pending:
+        return wh
     next_ids = {"enrolments": wh.next_id("enrolments"), "grades": wh.next_id("grades")}
     for ts in pending:
         last = wh.last_run_ts()

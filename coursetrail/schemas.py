@@ -192,8 +192,6 @@ COURSE_FULLNAME_MAX_CHARS = 255
 COURSE_SHORTNAME_MAX_CHARS = 100
 SUMMARY_MAX_BYTES = 65535
 GRADE_MIN, GRADE_MAX = "-999.99", "999.99"
-# DATETIME range, as epoch seconds: 1000-01-01 00:00:00 to 9999-12-31 23:59:59.
-DATETIME_MIN_EPOCH, DATETIME_MAX_EPOCH = -30610224000, 253402300799
 # FROM_UNIXTIME accepts 0 .. 2^31 - 1 and gives NULL outside.
 ACCESS_TIME_MAX_EPOCH = 2147483647
 

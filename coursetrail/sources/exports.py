@@ -55,8 +55,8 @@ class ExportSource:
 
 
 def export_times(spark: SparkSession, source_dir: str,
-                 tables: Iterable[str] = schemas.SOURCE_TABLES) -> list[_dt.datetime]:
-    """Every distinct ``snapshot_at`` in the export folder, oldest first.
+                 tables: Iterable[str] = schemas.SOURCE_TABLES, after: _dt.datetime | None = None) -> list[_dt.datetime]:
+    """Every distinct ``snapshot_at`` in the export folder, or only those after a given one, oldest first.
 
     Only the one column is read from each table, and the result holds one value
     per daily export, so it is small enough to bring to the driver.
@@ -64,6 +64,8 @@ def export_times(spark: SparkSession, source_dir: str,
     stamps = None
     for t in tables:
         s = read_source(spark, source_dir, t).select("snapshot_at").where(F.col("snapshot_at").isNotNull())
+        if after is not None:
+            s = s.where(F.col("snapshot_at") > ntz_literal(after))
         stamps = s if stamps is None else stamps.unionByName(s)
     rows = stamps.distinct().orderBy("snapshot_at").collect()
     return [r.snapshot_at for r in rows]

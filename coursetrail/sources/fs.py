@@ -18,15 +18,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def has_data_files(spark: SparkSession, path: str) -> bool:
-    """True if ``path`` is a folder holding at least one Parquet part file, or a file itself."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True if ``path`` is a folder."""
     fs, jpath = _fs_and_path(spark, path)
-    if not fs.exists(jpath):
-        return False
-    if fs.isFile(jpath):
-        return True
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if status.isFile() and not name.startswith(("_", ".")):
-            return True
-    return False
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())

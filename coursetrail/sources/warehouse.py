@@ -64,8 +64,8 @@ COMMIT_SCHEMA = T.StructType([
 
 
 def run_id_of(run_ts: _dt.datetime) -> int:
-    """Partition id of a run: its stamp as a number, 2026-03-02 03:00:00 -> 20260302030000."""
-    return int(run_ts.strftime("%Y%m%d%H%M%S"))
+    """Partition id of a run: its stamp in microseconds since 1970, so runs within a second stay apart."""
+    return (run_ts - _dt.datetime(1970, 1, 1)) // _dt.timedelta(microseconds=1)
 
 
 @dataclass(frozen=True)
@@ -105,9 +105,6 @@ class Warehouse:
             ).coalesce(1).write.mode("errorifexists").parquet(roles_dir)
         return self
 
-    def exists(self) -> bool:
-        return path_exists(self.spark, self.table_dir("roles"))
-
     # ------------------------------------------------------------ commit log
 
     def commits(self) -> list[Commit]:
@@ -140,10 +137,6 @@ class Warehouse:
         runs = self.reported_runs()
         return runs[-1][1] if runs else None
 
-    def run_ts_at_or_before(self, run_ts: _dt.datetime) -> int | None:
-        ids = [rid for rid, ts in self.reported_runs() if ts <= run_ts]
-        return ids[-1] if ids else None
-
     def versions(self, table: str, as_of_run_id: int | None = None) -> list[tuple[int, str]]:
         """(run_id, path) of the live version of ``table`` for each reported run."""
         reported = {rid for rid, _ in self.reported_runs()}
@@ -238,14 +231,19 @@ class Attempt:
         return path
 
     def write_partitioned(self, table: str, df: DataFrame, runs: list[tuple[int, _dt.datetime]]) -> None:
-        """Write a new version of ``table`` for many runs at once; ``df`` carries ``run_id``.
+        """Write a new version of ``table`` for many runs at once, each row to the run of its ``updated_at``.
 
-        Runs that end up with no rows get an empty version.
+        Runs that end up with no rows get an empty version. A row of no known run is an error:
+        it would be lost with the old version.
         """
         schema = self.warehouse._schema(table)
+        known = self.warehouse.spark.createDataFrame(runs, "run_id long, _run_ts timestamp_ntz")
+        df = df.join(F.broadcast(known), F.col("updated_at") == F.col("_run_ts"), "left")
         base = f"{self.warehouse.table_dir(table)}/attempt={self.attempt_id}"
         (df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], F.col("run_id").cast("long"))
            .write.mode("errorifexists").partitionBy("run_id").parquet(base))
+        if path_exists(self.warehouse.spark, f"{base}/run_id=__HIVE_DEFAULT_PARTITION__"):
+            raise ValueError(f"{table} has rows whose updated_at is no run's; nothing was committed")
         for run_id, run_ts in runs:
             path = f"{base}/run_id={run_id}"
             self.entries.append((table, run_id, run_ts, path if path_exists(self.warehouse.spark, path) else ""))

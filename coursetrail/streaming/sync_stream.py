@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from coursetrail import schemas
 from coursetrail.plans.sync import SyncOptions, run_export
 from coursetrail.sources.exports import ExportSource, table_path
-from coursetrail.sources.fs import path_exists
+from coursetrail.sources.fs import is_folder, path_exists
 from coursetrail.sources.warehouse import Warehouse
 
 ARRIVALS = T.StructType([
@@ -42,7 +42,11 @@ def arrivals_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """(table_name, snapshot_at) of every row arriving in any of the seven source tables."""
     out = None
     for table, schema in schemas.SOURCE_SCHEMAS.items():
-        s = (spark.readStream.schema(schema).parquet(table_path(source_dir, table) + "*")
+        path = table_path(source_dir, table)
+        reader = spark.readStream.schema(schema)
+        if is_folder(spark, path):
+            reader = reader.option("basePath", path)  # it may be partitioned by snapshot_at
+        s = (reader.parquet(path + "*")
              .select(F.lit(table).alias("table_name"), "snapshot_at"))
         out = s if out is None else out.unionByName(s)
     return out

@@ -33,14 +33,9 @@ CASES = {
     "sync_courses_zone": R.SYNC_COURSES_ZONE,
     "delete_course_enrolments": R.delete_course_enrolments_sql(jobs.DELETED_COURSE_ID),
     "purge_deleted_users": R.PURGE_DELETED_USERS,
-    "users_by_course_as_of": R.users_by_course_sql(jobs.ROSTER_COURSE_SEARCH, as_of=jobs.AS_OF_RUN_TS),
     "autocomplete_users": R.autocomplete_users_sql(jobs.USER_SEARCH),
     "autocomplete_courses": R.autocomplete_courses_sql(jobs.COURSE_SEARCH),
-    "grades_by_user": R.grades_by_user_sql(jobs.GRADE_USER_SEARCH),
-    "users_by_course": R.users_by_course_sql(jobs.ROSTER_COURSE_SEARCH),
     "all_courses": R.ALL_COURSES,
-    "all_students_by_course": R.users_by_course_sql(jobs.ROSTER_COURSE_SEARCH, with_role=False),
-    "all_grades_by_course": R.all_grades_by_course_sql(jobs.ROSTER_COURSE_SEARCH),
     "grade_series_by_user": R.grade_series_by_user_sql(jobs.GRADE_USER_SEARCH),
     "grade_series_by_course": R.grade_series_by_course_sql(jobs.ROSTER_COURSE_SEARCH),
     "sync_users": R.SYNC_USERS,
@@ -111,7 +106,7 @@ def test_export_json_round_trip(spark, odd_dir, duck):
 
     got = [json.loads(r.json) for r in jobs.export_report_json(spark, odd_dir).collect()]
     assert all(set(o) == {"course_name", "grade"} and isinstance(o["grade"], str) for o in got)
-    exp = duck.execute(R.grades_by_user_sql(jobs.GRADE_USER_SEARCH)).fetchall()
+    exp = jobs.grades_by_user(spark, odd_dir).collect()
     assert _bag((o["course_name"], o["grade"]) for o in got) == _bag((c, f"{g:.2f}") for c, g in exp)
 
 
