@@ -81,22 +81,24 @@ def remove_passages(docs: DataFrame, size: int = PASSAGE_WORDS) -> DataFrame:
     """
     docs = docs.drop(*("kept", "n_words", "n_removed"))
     found = recurring_stretches(docs, Windows(size, min(ANCHOR_WORDS, size), words=True), window_hashes(size), recurring_windows, keep_first=False)
-    keyed = docs.withColumns({"_key": document_key(), "_text": F.coalesce(F.col("text").cast("string"), F.lit(""))})
-    joined = keyed.join(found.select(F.col("key").alias("_key"), F.col("stretches").alias("_stretches")), "_key", "left").select(*docs.columns, "_text", "_stretches")
+    keyed = docs.withColumn("_key", document_key())
+    joined = keyed.join(found.select(F.col("key").alias("_key"), F.col("stretches").alias("_stretches")), "_key", "left").select(*docs.columns, "_stretches")
     blanks = str.maketrans(dict.fromkeys("\t\n\x0b\x0c\r", " "))
 
+    text_at = docs.columns.index("text")
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in small_batches(batch, SHARD_BYTES):
-                texts = [[w for w in t.translate(blanks).split(" ") if w] for t in part.column(part.num_columns - 2).to_pylist()]
+                texts = [[w for w in (t or "").translate(blanks).split(" ") if w] for t in part.column(text_at).to_pylist()]
                 confirmed = part.column(part.num_columns - 1).to_pylist()
                 passages = {p for words, s in zip(texts, confirmed, strict=True) if s for p in phrases(words, s, size)}
                 gone = mark_occurrences(texts, passages)
                 kept = [" ".join([w for w, g in zip(words, m.tolist(), strict=True) if not g]) if m.any() else " ".join(words)
                         for words, m in zip(texts, gone, strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:-2], pa.array(kept, pa.string()), pa.array([len(w) for w in texts], pa.int64()),
-                     pa.array([int(m.sum()) for m in gone], pa.int64())], [*part.schema.names[:-2], "kept", "n_words", "n_removed"])
+                    [*part.columns[:-1], pa.array(kept, pa.string()), pa.array([len(w) for w in texts], pa.int64()),
+                     pa.array([int(m.sum()) for m in gone], pa.int64())], [*part.schema.names[:-1], "kept", "n_words", "n_removed"])
 
     schema = StructType([*docs.schema.fields, StructField("kept", StringType()), StructField("n_words", LongType()), StructField("n_removed", LongType())])
     return joined.mapInArrow(cut, schema)

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from coursetrail.llm.scratch import written
 from coursetrail.llm.textbytes import Texts, owners, running, slices, stretch_hashes, within
 
-#: Bits of the bitmap of recurring anchors: 16 MB, whatever the corpus.
-BITMAP_BITS = 1 << 27
+#: Bits of the bitmap of recurring anchors: 4 MB, whatever the corpus.
+BITMAP_BITS = 1 << 25
 #: Contexts compared in one task, about.
 CONTEXTS_PER_GROUP = 20_000
 
@@ -164,7 +164,7 @@ def recurring_stretches(docs: DataFrame, windows: Windows, describe: Describe, c
 
     several = contexts.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
     differing = (contexts.join(several, "hash", "left_semi")
-                 .select(F.pmod("hash", F.lit(groups)).alias("group"), "times", "count", "before", "content", "lead.*")
+                 .select(F.pmod("hash", F.lit(groups)).alias("group"), "hash", "times", "count", "before", "content", "lead.*")
                  .groupBy("group").applyInArrow(compare_group, "key long, start int, end int"))
     again = places.drop("content", "before").join(contexts.where("times > 1").select("hash", "context", "lead"), ["hash", "context"])
     if keep_first:

@@ -14,5 +14,5 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     own tasks. The folder belongs to the session's checkpoint folder and is cleared with it.
     """
     folder = scratch_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(folder)

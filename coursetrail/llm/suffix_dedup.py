@@ -1,7 +1,7 @@
 """Removes byte strings that the corpus holds earlier, with enhanced suffix arrays.
 
 The suffixes that begin at recurring anchors are sorted and their common prefixes measured.
-A stack scan turns these lengths into the tree of common-prefix intervals: every interval is
+A scan over these lengths gives the common-prefix intervals of every length: each interval is
 a group of suffixes with the same beginning, listed with all its members. The bytes before
 the anchors are treated alike, from right to left; where they differ, a repeat cannot be
 extended to the left, and the group splits. What is left together is one string with all
@@ -37,22 +37,6 @@ def common_prefixes(rows: np.ndarray, order: np.ndarray) -> np.ndarray:
     return out
 
 
-def prefix_intervals(lcp: np.ndarray, least: int) -> Iterator[tuple[int, int, int, int]]:
-    """(length, length of the parent, first, last + 1) of every group of neighbours with a common prefix.
-
-    ``lcp[i]`` is what suffix i shares with suffix i - 1. Lengths below ``least`` make no group.
-    """
-    stack: list[tuple[int, int]] = []
-    for i, length in enumerate([*lcp.tolist(), 0]):
-        length = length if length >= least else 0
-        begin = i - 1
-        while stack and stack[-1][0] > length:
-            top, begin = stack.pop()
-            yield top, max(stack[-1][0] if stack else 0, length), begin, i
-        if length and (not stack or stack[-1][0] < length):
-            stack.append((length, begin))
-
-
 def interval_labels(lcp: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
     """For every row, the interval of rows that share its first ``length`` bytes."""
     labels = np.empty(len(order), dtype=np.int64)
@@ -67,7 +51,9 @@ def byte_rows(parts: list[bytes], width: int) -> np.ndarray:
 def repeated_windows(contexts: pd.DataFrame, size: int = REPEAT_BYTES) -> list[np.ndarray]:
     """For each context, which of its windows of ``size`` bytes an earlier context holds. Earliest first."""
     before, count = contexts["before"].to_numpy(), contexts["count"].to_numpy()
-    suffixes = byte_rows([c[b:] for c, b in zip(contexts["content"], before, strict=True)], size)
+    _, anchor = np.unique(contexts["hash"], return_inverse=True)
+    rest = size - min(ANCHOR_BYTES, size)  # what follows the anchor, which contexts of one hash have in common
+    suffixes = byte_rows([c[b:] for c, b in zip(contexts["content"], before, strict=True)], rest + 1)
     widest = int(before.max())
     prefixes = byte_rows([c[:b][::-1] for c, b in zip(contexts["content"], before, strict=True)], widest + 1)
     sort = lambda rows: np.argsort(np.ascontiguousarray(rows).view(f"S{rows.shape[1]}").ravel(), kind="stable")
@@ -78,8 +64,9 @@ def repeated_windows(contexts: pd.DataFrame, size: int = REPEAT_BYTES) -> list[n
         members = np.flatnonzero((before >= left) & (before - left < count))
         if len(members) < 2:
             continue
-        group = interval_labels(lcp, order, size - left)[members] * (len(contexts) + 1)
-        group += interval_labels(left_lcp, left_order, left)[members]
+        after = interval_labels(lcp, order, rest - left)[members]
+        ahead = interval_labels(left_lcp, left_order, left)[members]
+        group = np.unique(anchor[members] * (len(contexts) + 1) + after, return_inverse=True)[1] * (len(contexts) + 1) + ahead
         later = np.ones(len(members), dtype=bool)
         later[np.unique(group, return_index=True)[1]] = False
         marked[members[later], before[members[later]] - left] = True
@@ -87,9 +74,11 @@ def repeated_windows(contexts: pd.DataFrame, size: int = REPEAT_BYTES) -> list[n
 
 
 def context_bytes(size: int):
+    """Describes a context by the bytes around its anchor, without the anchor itself."""
     def describe(texts: Texts, a: Anchors, some: np.ndarray) -> list[bytes]:
-        data = texts.data.tobytes()
-        return [data[f : f + n + size - 1] for f, n in zip(a.first[some].tolist(), a.count[some].tolist(), strict=True)]
+        data, anchor = texts.data.tobytes(), min(ANCHOR_BYTES, size)
+        return [data[f:k] + data[k + anchor : f + n + size - 1]
+                for f, n, k in zip(a.first[some].tolist(), a.count[some].tolist(), a.at[some].tolist(), strict=True)]
     return describe
 
 
@@ -105,23 +94,25 @@ def remove_repeats(docs: DataFrame, size: int = REPEAT_BYTES) -> DataFrame:
     docs = docs.drop(*("kept", "n_bytes", "n_removed", "n_spans"))
     found = recurring_stretches(docs, Windows(size, min(ANCHOR_BYTES, size), words=False),
                                 context_bytes(size), lambda c: repeated_windows(c, size), keep_first=True)
-    keyed = docs.withColumns({"_key": document_key(), "_text": F.coalesce(F.col("text").cast("string"), F.lit(""))})
-    joined = keyed.join(found.select(F.col("key").alias("_key"), F.col("stretches").alias("_stretches")), "_key", "left").select(*docs.columns, "_text", "_stretches")
+    keyed = docs.withColumn("_key", document_key())
+    joined = keyed.join(found.select(F.col("key").alias("_key"), F.col("stretches").alias("_stretches")), "_key", "left").select(*docs.columns, "_stretches")
+
+    text_at = docs.columns.index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in small_batches(batch):
                 kept, sizes, removed, spans = [], [], [], []
-                for text, stretches in zip(part.column(part.num_columns - 2).to_pylist(), part.column(part.num_columns - 1).to_pylist(), strict=True):
-                    data = np.frombuffer(text.encode(), dtype=np.uint8)
+                for text, stretches in zip(part.column(text_at).to_pylist(), part.column(part.num_columns - 1).to_pylist(), strict=True):
+                    data = np.frombuffer((text or "").encode(), dtype=np.uint8)
                     gone = covered(stretches, len(data))
                     kept.append(data[~gone].tobytes())
                     sizes.append(len(data))
                     removed.append(int(gone.sum()))
                     spans.append(int((gone[1:] & ~gone[:-1]).sum() + gone[:1].sum()))
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:-2], pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in (sizes, removed, spans))],
-                    [*part.schema.names[:-2], "kept", "n_bytes", "n_removed", "n_spans"])
+                    [*part.columns[:-1], pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in (sizes, removed, spans))],
+                    [*part.schema.names[:-1], "kept", "n_bytes", "n_removed", "n_spans"])
 
     schema = StructType([*docs.schema.fields, StructField("kept", BinaryType()),
                          *(StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans"))])
