@@ -84,10 +84,12 @@ def container_scores(page: str) -> dict[str, int]:
     scores: dict[str, int] = {}
     for path, left_out, link, text in blocks(page):
         n = len(text.strip())
-        if not n or left_out or not path:
+        if not n or left_out:
             continue
+        if not path:  # text outside of any container belongs to the page as a whole
+            scores[""] = scores.get("", 0) + n
         for depth in (len(path), len(path) - 1):
-            if depth:
+            if depth > 0:
                 weight = (2 if depth == len(path) else 1) * (2 if path[depth - 1].split(".")[0] in ("article", "main") else 1)
                 key = "/".join(path[:depth])
                 scores[key] = scores.get(key, 0) + (-n if link else n * weight)
@@ -98,7 +100,7 @@ def text_below(page: str, container: str | None) -> str | None:
     """Text of every container with this path, one line per block; None if the page has none."""
     if container is None:
         return None
-    prefix, found = tuple(container.split("/")), False
+    prefix, found = tuple(container.split("/")) if container else (), False
     lines: list[str] = []
     line: list[str] = []
     for path, left_out, _, text in blocks(page):

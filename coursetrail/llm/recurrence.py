@@ -92,18 +92,22 @@ def recurring_bitmap(docs: DataFrame, windows: Windows) -> tuple[np.ndarray, int
 
 
 def bitmap(hashes: DataFrame) -> tuple[np.ndarray, int]:
-    """``hashes`` (hash) as a bitmap. The driver gets one number per 64 bits of it at most."""
+    """``hashes`` (hash) as a bitmap with two bits for each. The driver gets one number per 64 bits at most."""
+    both = hashes.select(F.explode(F.array("hash", F.shiftrightunsigned("hash", 32))).alias("hash"))
     word = F.shiftrightunsigned("hash", 6).bitwiseAND(F.lit(BITMAP_BITS // 64 - 1)).cast("int")
     bit = F.expr("shiftleft(1L, cast(hash & 63 as int))")
-    rows = hashes.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"), F.count("*").alias("n")).toPandas()
+    rows = both.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"), F.count("*").alias("n")).toPandas()
     bits = np.zeros(BITMAP_BITS // 64, dtype=np.int64)
     bits[rows["word"]] = rows["bits"]
-    return bits, int(rows["n"].sum())
+    return bits, int(rows["n"].sum()) // 2
 
 
 def in_bitmap(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    words = bits.view(np.uint64)[(hashes >> np.uint64(6)) & np.uint64(len(bits) - 1)]
-    return ((words >> (hashes & np.uint64(63))) & np.uint64(1)).astype(bool)
+    """Which hashes have both of their bits set: all that were put in, and few others until it fills up."""
+    words = bits.view(np.uint64)
+    found = [(words[(h >> np.uint64(6)) & np.uint64(len(bits) - 1)] >> (h & np.uint64(63))) & np.uint64(1)
+             for h in (hashes, hashes >> np.uint64(32))]
+    return (found[0] & found[1]).astype(bool)
 
 
 #: Takes the texts, their anchors and the chosen ones among them, and describes each context in bytes.
