@@ -126,17 +126,41 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -60, 60)))
 
 
-def landmark_kernel(words: list[str], landmarks: np.ndarray) -> np.ndarray:
-    """Kernel of each word with each landmark; ``landmarks`` holds one landmark's features per column."""
-    out = np.zeros((len(words), landmarks.shape[1]))
-    for k in range(0, len(words), 512):
-        owner, feature, weight = word_features(words[k : k + 512])
-        order = np.argsort(owner, kind="stable")
-        owner, rows = owner[order], landmarks[feature[order]] * weight[order, None]
-        present, first = np.unique(owner, return_index=True)
-        if len(present):
-            out[k + present] = np.add.reduceat(rows, first, axis=0)
-    return out
+@dataclass
+class Landmarks:
+    """Features of the landmark words, one word per column; only features that some landmark has take a row."""
+
+    used: np.ndarray
+    row_of: np.ndarray
+    table: np.ndarray
+
+    @classmethod
+    def of(cls, words: list[str]) -> Landmarks:
+        owner, feature, weight = word_features(words)
+        used, row = np.unique(feature, return_inverse=True)
+        table = np.zeros((len(used) + 1, len(words)), dtype=np.float32)  # the last row is for all other features
+        np.add.at(table, (row, owner), weight)
+        row_of = np.full(FEATURES, len(used), dtype=np.int32)
+        row_of[used] = np.arange(len(used))
+        return cls(used, row_of, table)
+
+    def kernel(self, words: list[str]) -> np.ndarray:
+        """Kernel of each word with each landmark."""
+        out = np.zeros((len(words), self.table.shape[1]), dtype=np.float32)
+        for k in range(0, len(words), 128):
+            owner, feature, weight = word_features(words[k : k + 128])
+            order = np.argsort(owner, kind="stable")
+            rows = self.table[self.row_of[feature[order]]] * weight[order, None].astype(np.float32)
+            present, first = np.unique(owner[order], return_index=True)
+            if len(present):
+                out[k + present] = np.add.reduceat(rows, first, axis=0)
+        return out
+
+    def folded(self, share: np.ndarray) -> np.ndarray:
+        """Weight of every feature when each landmark counts with its ``share``."""
+        weights = np.zeros(FEATURES)
+        weights[self.used] = self.table[:-1] @ share
+        return weights
 
 
 def squared_hinge(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
@@ -159,7 +183,8 @@ def fit(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     """A model from labelled texts. Without both classes every text scores the share of toxic ones."""
     share = float(toxic.mean()) if len(toxic) else 0.0
     flat = ToxicityModel(np.zeros(FEATURES), -1.0, np.array([0.0, 0.0, np.log((share + 1e-3) / (1 - share + 1e-3))]))
-    bags = [sorted(set(t.lower().translate(_UNSEEN).split())) for t in texts]
+    once: dict[str, str] = {}  # texts share their words' memory
+    bags = [sorted({once.setdefault(w, w) for w in t.lower().translate(_UNSEEN).split()}) for t in texts]
     in_clean = Counter(w for words, t in zip(bags, toxic, strict=True) if not t for w in words)
     in_toxic = Counter(w for words, t in zip(bags, toxic, strict=True) if t for w in words if w not in in_clean)
     if not in_clean or not in_toxic:
@@ -172,29 +197,28 @@ def fit(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     for _ in range(ROUNDS):
         marks = common[: LANDMARKS // 2] + hard[: LANDMARKS // 4]
         marks += clean[: LANDMARKS - len(marks)]
-        features = np.zeros((FEATURES, len(marks)), dtype=np.float32)
-        owner, feature, weight = word_features(marks)
-        np.add.at(features, (feature, owner), weight)
-        among = landmark_kernel(marks, features)
+        landmarks = Landmarks.of(marks)
+        among = landmarks.kernel(marks).astype(float)
         values, vectors = np.linalg.eigh((among + among.T) / 2 + 1e-3 * np.eye(len(marks)))
         whiten = vectors / np.sqrt(np.maximum(values, 1e-6))
         others = list(dict.fromkeys(clean[: TRAINING_WORDS // 4] + hard + [clean[i] for i in picked[: TRAINING_WORDS // 4]]))
-        x = landmark_kernel(common + others, features) @ whiten
+        x = landmarks.kernel(common + others) @ whiten
         y = np.repeat([1.0, -1.0], [len(common), len(others)])
         times = np.array([in_toxic[w] for w in common], dtype=float)
         often = np.sqrt([in_clean[w] for w in others])
         w = squared_hinge(x, y, np.concatenate([times * often.sum() / times.sum(), often]))
-        model = ToxicityModel(features @ (whiten @ w[:-1]), float(w[-1]), flat.scale)
-        scores = model.word_scores(clean)
+        model = ToxicityModel(landmarks.folded(whiten @ w[:-1]), float(w[-1]), flat.scale)
+        scores = np.concatenate([model.word_scores(clean[k : k + 4_000]) for k in range(0, len(clean), 4_000)])
         hard = list(dict.fromkeys([clean[i] for i in np.argsort(-scores)[: TRAINING_WORDS // 6]] + hard))
         # Each toxic text vouches for its highest words; those are the toxic words of the next round.
         every = sorted(in_toxic)
-        of = dict(zip(every, model.word_scores(every).tolist(), strict=True))
+        of = {w: v for k in range(0, len(every), 4_000) for w, v in zip(every[k : k + 4_000], model.word_scores(every[k : k + 4_000]).tolist(), strict=True)}
         found = Counter(w for words, t in zip(bags, toxic, strict=True) if t
                         for w in sorted((w for w in words if w in of), key=lambda w: -of[w])[:3] if of[w] > 0)
         in_toxic.update({w: 0 for w in found})
         common = [w for w, _ in found.most_common(TRAINING_WORDS // 4)] or common
-    top = np.hstack([model.top_scores(texts), np.ones((len(texts), 1))])
+    scores = np.concatenate([model.top_scores(texts[k : k + 100]) for k in range(0, len(texts), 100)])
+    top = np.hstack([scores, np.ones((len(texts), 1))])
     scale = np.array([1.0, 1.0, 0.0])
     balance = np.where(toxic, 0.5 / max(share, 1e-9), 0.5 / max(1 - share, 1e-9))
     for _ in range(30):  # logistic regression by Newton steps
