@@ -48,21 +48,23 @@ def likeness(a: Column, b: Column) -> Column:
 def fingerprints(texts: DataFrame, column: str = "text") -> DataFrame:
     """``texts`` with ``column`` replaced by its ``fingerprint``. Null and empty texts get 0.
 
-    The other columns may repeat: rows are told apart by a number of their own.
+    Equal rows come out once, with their number as ``copies``. Their votes add up, which leaves the
+    majority as it is, so rows need no number of their own, which a repeated task might deal out anew.
     """
     others = [c for c in texts.columns if c != column]
-    return (texts.withColumn("_row", F.monotonically_increasing_id())
-            .select("_row", *others, F.explode_outer(terms(F.col(column))).alias("_term"))
-            .groupBy("_row", *others).agg(F.count("_term").alias("_total"), *votes(F.col("_term")))
-            .select(*others, fingerprint(F.col("_total")).alias("fingerprint")))
+    listed = texts.select(*others, F.xxhash64(column).alias("_text"), terms(F.col(column)).alias("_terms"))
+    return (listed.select(*others, "_text", F.greatest(F.size("_terms"), F.lit(1)).alias("_size"), F.explode_outer("_terms").alias("_term"))
+            .groupBy(*others, "_text", "_size").agg(F.count("*").alias("_rows"), F.count("_term").alias("_total"), *votes(F.col("_term")))
+            .select(*others, fingerprint(F.col("_total")).alias("fingerprint"), F.expr("cast(_rows div _size as int)").alias("copies")))
 
 
 def next_ids(docs: DataFrame) -> DataFrame:
-    """(doc_id, next_id): the next smaller doc_id, and the largest after the smallest. Null counts as smallest.
+    """(doc_id, third, next_id): the next smaller doc_id, and the largest after the smallest. Null counts as smallest.
 
-    Ids are dealt by range, each range is ordered by itself, and only the ranges' own ends are looked at together.
+    ``third`` is the largest that ``docs`` has for the id. Ids are dealt by range, each range is ordered by
+    itself, and only the ranges' own ends are looked at together.
     """
-    ids = written(docs.select("doc_id").distinct().repartitionByRange(F.desc("doc_id"))
+    ids = written(docs.groupBy("doc_id").agg(F.max("third").alias("third")).repartitionByRange(F.desc("doc_id"))
                   .withColumn("part", F.spark_partition_id()), "ids")
     ends = ids.groupBy("part").agg(F.min_by(F.struct("doc_id"), F.struct(F.col("doc_id").isNull(), -F.col("doc_id"))).alias("first"))
     order = Window.orderBy("part")
@@ -70,7 +72,26 @@ def next_ids(docs: DataFrame) -> DataFrame:
     ends = ends.select("part", F.coalesce(F.lead("first").over(order), F.first("first").over(whole)).alias("beyond"))
     within = Window.partitionBy("part").orderBy(F.desc("doc_id"))
     return (ids.withColumn("next", F.lead(F.struct("doc_id")).over(within)).join(F.broadcast(ends), "part")
-            .select("doc_id", F.coalesce("next", "beyond")["doc_id"].alias("next_id")))
+            .select("doc_id", "third", F.coalesce("next", "beyond")["doc_id"].alias("next_id")))
+
+
+def name(doc_id: str) -> Column:
+    """An id to join by, which is not null."""
+    return F.coalesce(F.col(doc_id).cast("string"), F.lit(""))
+
+
+def with_edits(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text) with ``n_chars``, ``next_id`` and ``edited``.
+
+    Only the letters that a document lends to the one before it travel there, not its whole text.
+    """
+    own = docs.withColumns({"id": name("doc_id"), "n_chars": F.length("text").cast("long"), "third": F.floor(F.length("text") / 3).cast("int")})
+    order = written(next_ids(own), "order")
+    rows = (own.join(order.select(name("doc_id").alias("id"), "next_id"), "id")
+            .join(order.select(name("next_id").alias("id"), name("doc_id").alias("before"), F.col("third").alias("lent")), "id"))
+    heads = rows.groupBy(F.col("before").alias("id")).agg(F.min(F.expr("substring(text, 1, lent)")).alias("head"))
+    edited = F.concat(F.expr("substring(text, 1, cast(n_chars as int) - third)"), F.expr("substring(head, 1, third)"))
+    return rows.join(heads, "id").select("doc_id", "text", "n_chars", "next_id", edited.alias("edited"))
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
@@ -81,23 +102,15 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     edited_fingerprint, near_edited and near_next for every row; null texts count as empty. Where
     a doc_id repeats, the smallest of its texts stands for it as the next document.
     """
-    own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    following = own.groupBy(F.col("doc_id").alias("next_id")).agg(F.min("text").alias("next_text"))
-    third = F.floor(F.length("text") / 3).cast("int")
-    edited = F.concat(F.expr("substring(text, 1, n_chars - third)"), F.expr("substring(next_text, 1, third)"))
-    rows = (own.join(next_ids(own).withColumnRenamed("doc_id", "id"), F.col("doc_id").eqNullSafe(F.col("id"))).drop("id")
-            .join(following.withColumnRenamed("next_id", "id"), F.col("next_id").eqNullSafe(F.col("id"))).drop("id")
-            .withColumns({"n_chars": F.length("text").cast("long"), "third": third})
-            .select("doc_id", "next_id", "n_chars", "text", edited.alias("edited")))
-    numbered = rows.withColumns({"edited_sha256": F.sha2("edited", 256), "row": F.monotonically_increasing_id()})
-    pairs = numbered.select("doc_id", "n_chars", "edited_sha256", "row", "next_id",
-                            F.posexplode(F.array("text", "edited")).alias("kind", "text"))
-    keys = ["doc_id", "n_chars", "edited_sha256", "row", "next_id"]
+    rows = with_edits(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")))
+    keys = ["doc_id", "n_chars", "edited_sha256", "next_id", "row"]
+    pairs = (rows.withColumns({"edited_sha256": F.sha2("edited", 256), "row": F.xxhash64("text")})
+             .select(*keys, F.posexplode(F.array("text", "edited")).alias("kind", "text")))
     found = written(fingerprints(pairs).groupBy(*keys).agg(
         F.max(F.when(F.col("kind") == 0, F.col("fingerprint"))).alias("own"),
-        F.max(F.when(F.col("kind") == 1, F.col("fingerprint"))).alias("edited")), "fingerprints")
-    after = found.groupBy(F.col("doc_id").alias("id")).agg(F.min("own").alias("next_own"))
-    return (found.join(after, F.col("next_id").eqNullSafe(F.col("id")))
+        F.max(F.when(F.col("kind") == 1, F.col("fingerprint"))).alias("edited"), F.max("copies").alias("copies")), "fingerprints")
+    after = found.groupBy(name("doc_id").alias("id")).agg(F.min("own").alias("next_own"))
+    return (found.withColumn("id", name("next_id")).join(after, "id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
             .select("doc_id", "n_chars", "edited_sha256", F.lpad(F.lower(F.hex("own")), 16, "0").alias("fingerprint"),
                     F.lpad(F.lower(F.hex("edited")), 16, "0").alias("edited_fingerprint"),
                     likeness(F.col("own"), F.col("edited")).alias("near_edited"),
