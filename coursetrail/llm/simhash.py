@@ -85,13 +85,15 @@ def with_edits(docs: DataFrame) -> DataFrame:
 
     Only the letters that a document lends to the one before it travel there, not its whole text.
     """
-    own = docs.withColumns({"id": name("doc_id"), "n_chars": F.length("text").cast("long"), "third": F.floor(F.length("text") / 3).cast("int")})
-    order = written(next_ids(own), "order")
-    rows = (own.join(order.select(name("doc_id").alias("id"), "next_id"), "id")
-            .join(order.select(name("next_id").alias("id"), name("doc_id").alias("before"), F.col("third").alias("lent")), "id"))
-    heads = rows.groupBy(F.col("before").alias("id")).agg(F.min(F.expr("substring(text, 1, lent)")).alias("head"))
+    third = F.floor(F.length("text") / 3).cast("int")
+    order = written(next_ids(docs.select("doc_id", third.alias("third"))), "order")
+    own = docs.select(name("doc_id").alias("id"), "text")  # the same columns on both sides, so that texts are shuffled once
+    lent = own.join(order.select(name("next_id").alias("id"), name("doc_id").alias("before"), F.col("third").alias("lent")), "id")
+    heads = lent.groupBy(F.col("before").alias("id")).agg(F.min(F.expr("substring(text, 1, lent)")).alias("head"))
     edited = F.concat(F.expr("substring(text, 1, cast(n_chars as int) - third)"), F.expr("substring(head, 1, third)"))
-    return rows.join(heads, "id").select("doc_id", "text", "n_chars", "next_id", edited.alias("edited"))
+    return (own.join(order.select(name("doc_id").alias("id"), "doc_id", "next_id"), "id").join(heads, "id")
+            .withColumns({"n_chars": F.length("text").cast("long"), "third": third})
+            .select("doc_id", "text", "n_chars", "next_id", edited.alias("edited")))
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
