@@ -54,9 +54,20 @@ def shingle_sets(texts: Texts, words: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(text, np.arange(len(texts) + 1))
 
 
-def least_common(size: Column) -> Column:
-    """Hashes of its sketch that a set must share with a partner."""
-    return F.greatest(F.lit(1), F.floor(F.least(size, F.lit(SKETCH)) * COMMON)).cast("int")
+def least_common(size: int, percent: int) -> int:
+    """Hashes of its sketch that a set must share with a partner.
+
+    A set so small that all its partners' sketches are whole too shares ``percent`` of its hashes for certain.
+    """
+    if 100 * size <= percent * SKETCH:
+        return -(-percent * size // 100)
+    return max(1, int(min(size, SKETCH) * COMMON))
+
+
+def least_common_of(size: Column, percent: int) -> Column:
+    """``least_common`` for a column, looked up in a list with one entry per size of a sketch."""
+    known = F.array(*[F.lit(least_common(n, percent)) for n in range(SKETCH + 1)])
+    return F.get(known, F.least(size, F.lit(SKETCH)).cast("int"))
 
 
 def sketches(docs: DataFrame, words: int) -> DataFrame:
@@ -81,7 +92,7 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
             .mapInArrow(run, "doc_id long, size long, sum_a long, sum_b long, sketch array<long>"))
 
 
-def whole_sets(docs: DataFrame, words: int, recurring: np.ndarray) -> DataFrame:
+def whole_sets(docs: DataFrame, words: int, percent: int, recurring: np.ndarray) -> DataFrame:
     """(id, hits, hashes binary): sets whose sketch shares enough recurring hashes to have a partner at all."""
     shared = docs.sparkSession.sparkContext.broadcast(recurring)
 
@@ -92,7 +103,7 @@ def whole_sets(docs: DataFrame, words: int, recurring: np.ndarray) -> DataFrame:
                 ids, sets = [], []
                 for k, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
                     sketch = hashes[a : min(b, a + SKETCH)]
-                    if len(sketch) and in_bitmap(shared.value, sketch).sum() >= max(1, int(len(sketch) * COMMON)):
+                    if len(sketch) and in_bitmap(shared.value, sketch).sum() >= least_common(b - a, percent):
                         ids.append(texts.first_row + k)
                         sets.append(hashes[a:b].tobytes())
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(ids, pa.int64())), pa.array(sets, pa.binary())], ["id", "hashes"])
@@ -131,12 +142,12 @@ def join_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) ->
     hits = classes.select("id", "size", F.explode("sketch").alias("hash"))
     lists = written(hits.groupBy("hash").agg(F.count("*").alias("length")).where("length > 1"), "lists")
     bits, _ = bitmap(lists)
-    sets = written(whole_sets(docs, words, bits).join(classes.select("id"), "id", "left_semi").dropDuplicates(["id"]), "sets")
+    sets = written(whole_sets(docs, words, percent, bits).join(classes.select("id"), "id", "left_semi").dropDuplicates(["id"]), "sets")
 
     # The lists of each set, shortest first, without the longest ones that a partner can't hide in.
     searched = (hits.join(sets.select("id"), "id", "left_semi").join(lists, "hash").groupBy("id")
                 .agg(F.first("size").alias("size"), F.sort_array(F.collect_list(F.struct("length", "hash"))).alias("lists"))
-                .withColumn("merged", F.size("lists") - least_common(F.col("size")) + 1).where("merged > 0"))
+                .withColumn("merged", F.size("lists") - least_common_of(F.col("size"), percent) + 1).where("merged > 0"))
     postings = written(searched.select("id", "size", F.explode(F.slice("lists", F.lit(1), F.col("merged"))).alias("list"))
                        .select("id", "size", "list.hash"), "postings")
 
