@@ -8,7 +8,8 @@ partner shows up in one of the others. Only these short lists are merged; candid
 then probed in the whole sets by binary search, which decides exactly.
 
 Copies of a set are joined as one. Groups of thousands of near copies are joined through one
-member first; pairs are listed only where a list still spans several groups.
+member first; pairs are listed only where a list still spans several groups. If such a list is
+long, its holders are told apart by the hashes that few of them have.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ SKETCH = 96
 #: Share of a sketch that two sets with a similarity of 0.75 have in common but for a chance of about
 #: one in 10**8 per pair at exactly 0.75, and far less above it.
 COMMON = 0.48
+#: Holders up to which all pairs of a list are looked at. Longer lists are searched another way, with the same result.
+LONG_LIST = 64
 
 
 def shingle_sets(texts: Texts, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -163,18 +166,62 @@ def join_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) ->
         links = written(found if links is None else links.unionByName(found), "similar")
         groups = with_components(postings, links)
     placed = written(postings.join(groups, "id"), "placed")
-    open_lists = placed.groupBy("hash").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("hash")
-    left = placed.join(open_lists, "hash", "left_semi")
-    right = left.select("hash", F.col("id").alias("b"), F.col("component").alias("other"), F.col("size").alias("size_b"))
-    across = (left.withColumnRenamed("id", "a").join(right, "hash")
-              .where((F.col("component") < F.col("other")) & (100 * F.least("size", "size_b") >= percent * F.greatest("size", "size_b")))
-              .select("a", "b").distinct())
-    links = written(links.unionByName(similar(across, sets, percent)), "similar")
+    open_lists = placed.groupBy("hash").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low < high")
+    short = across(placed.join(open_lists.where(F.col("n") <= LONG_LIST).select("hash"), "hash", "left_semi"), percent).select("a", "b")
+    links = written(links.unionByName(similar(short, sets, percent)), "similar")
+    crowded = placed.join(open_lists.where(F.col("n") > LONG_LIST).select("hash"), "hash", "left_semi")
+    links = written(links.unionByName(links_in_crowds(crowded, links, sets, percent)), "similar")
     members = classes.join(connected_components(links), "id", "left").select("size", "sum_a", "sum_b", F.coalesce("component", "id").alias("component"))
     return (rows.drop("sketch").join(members, ["size", "sum_a", "sum_b"], "left")
             .select("doc_id", F.col("size").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id")))
 
 
+def across(postings: DataFrame, percent: int) -> DataFrame:
+    """(a, b, common, ...): pairs of different components that share a list of ``postings`` and are alike in size.
+
+    ``common`` counts the lists they share. ``usual_a`` and ``usual_b`` follow if ``postings`` has a column ``usual``.
+    """
+    more = [c for c in ("size", "usual") if c in postings.columns]
+    left = postings.select("hash", F.col("id").alias("a"), F.col("component").alias("of_a"), *(F.col(c).alias(f"{c}_a") for c in more))
+    right = postings.select("hash", F.col("id").alias("b"), F.col("component").alias("of_b"), *(F.col(c).alias(f"{c}_b") for c in more))
+    alike = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
+    return (left.join(right, "hash").where((F.col("of_a") < F.col("of_b")) & alike)
+            .groupBy("a", "b", *(f"{c}_{side}" for c in more for side in "ab")).agg(F.count("*").alias("common")))
+
+
+def links_in_crowds(crowded: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between sets that meet in long lists, where pairing all holders would grow with their square.
+
+    Here whole sets are looked at. A hash that more than ``LONG_LIST`` of them hold is usual. Two sets whose
+    overlap exceeds the usual hashes of either must share an unusual one, whose list is short. The others
+    are usual nearly throughout, and so alike: they are joined through the most usual set of a list
+    first, and only those still apart are paired.
+    """
+    ids = written(crowded.select("id", "size").distinct(), "crowd")
+    hashes = F.expr("transform(sequence(0, size - 1), k -> substring(hashes, cast(8 * k + 1 as int), 8))")
+    whole = written(sets.join(ids, "id").select("id", "size", F.explode(hashes).alias("hash")), "whole")
+    held = written(whole.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1"), "held")
+    usual = whole.join(held.where(F.col("n") > LONG_LIST), "hash", "left_semi").groupBy("id").agg(F.count("*").alias("usual"))
+    ranked = written(ids.join(usual, "id", "left").select("id", "size", F.coalesce("usual", F.lit(0)).alias("usual")), "ranked")
+
+    # A partner of the same size needs so many hashes in common, a smaller one no fewer than ``percent`` of the set.
+    core = crowded.select("hash", "id").join(ranked.where(100 * F.col("usual") >= percent * F.col("size")), "id")
+    heads = core.groupBy("hash").agg(F.max_by("id", F.struct(2 * F.col("usual") - F.col("size"), "id")).alias("head"))
+    stars = core.join(heads, "hash").where("id <> head").select(F.col("id").alias("a"), F.col("head").alias("b")).distinct()
+    found = written(similar(stars, sets, percent), "similar")
+    groups = written(with_components(ranked, links.unionByName(found)).join(ranked, "id"), "ranked")
+
+    needed = percent * (F.col("size_a") + F.col("size_b"))
+    most_usual = (100 + percent) * F.least("usual_a", "usual_b")
+    unusual = whole.drop("size").join(held.where(F.col("n") <= LONG_LIST).select("hash"), "hash").join(groups, "id")
+    apart = across(unusual, percent).where((100 + percent) * F.col("common") + most_usual >= needed)
+    placed = core.select("hash", "id").join(groups, "id")
+    still = placed.groupBy("hash").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("hash")
+    alike = across(placed.join(still, "hash", "left_semi"), percent).where(most_usual >= needed)
+    pairs = apart.select("a", "b").unionByName(alike.select("a", "b")).distinct()
+    return found.unionByName(similar(pairs, sets, percent))
+
+
 def one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one document, that of the smallest doc_id, from each group of near duplicates.
 

@@ -2,28 +2,50 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
+from itertools import combinations
 
 from coursetrail.llm import jaccard_join, phrase_dedup, suffix_dedup
 from coursetrail.llm.components import connected_components
+from tests.llm.conftest import sentence
 
 
 def words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def test_groups_are_those_of_all_pairs(docs, texts):
+def groups_of_all_pairs(texts):
+    """(set size, smallest id of the group) of every text, by comparing each with each."""
     sets = {k: {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if (w := words(t)) else set() for k, t in texts.items()}
     group = {k: k for k in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) > 0:
-                    group[a] = min(group[a], group[b])
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.join_near_duplicates(docs).collect()}
-    assert found == {k: (len(sets[k]), group[k]) for k in sets}
-    assert len(set(group.values())) < len(group)
+    for a, b in combinations(sets, 2):
+        if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) > 0:
+            low, high = sorted((group[a], group[b]))
+            group = {k: low if g == high else g for k, g in group.items()}
+    return {k: (len(sets[k]), group[k]) for k in sets}
+
+
+def test_groups_are_those_of_all_pairs(docs, texts):
+    expected = groups_of_all_pairs(texts)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.join_near_duplicates(docs).collect()} == expected
+    assert len({g for _, g in expected.values()}) < len(expected)
+
+
+def test_groups_within_a_crowd_of_variants(spark):
+    """Variants of one text share most lists, but only some are alike enough; some share rare changes."""
+    rng = random.Random(11)
+    base, texts = sentence(rng, 150).split(), {}
+    for k in range(260):
+        source = texts[rng.randrange(k)].split() if k % 4 == 3 else base
+        changed = set(rng.sample(range(len(source)), rng.randint(1, 7)))
+        texts[k] = " ".join(sentence(rng, 1) if i in changed else w for i, w in enumerate(source))
+    expected = groups_of_all_pairs(texts)
+    sizes = Counter(g for _, g in expected.values())
+    assert max(sizes.values()) > jaccard_join.LONG_LIST and len(sizes) > 20
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.join_near_duplicates(docs).collect()} == expected
 
 
 def test_passages_that_recur_go(docs, texts):
