@@ -96,10 +96,10 @@ def bitmap(hashes: DataFrame) -> tuple[np.ndarray, int]:
     both = hashes.select(F.explode(F.array("hash", F.shiftrightunsigned("hash", 32))).alias("hash"))
     word = F.shiftrightunsigned("hash", 6).bitwiseAND(F.lit(BITMAP_BITS // 64 - 1)).cast("int")
     bit = F.expr("shiftleft(1L, cast(hash & 63 as int))")
-    rows = both.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"), F.count("*").alias("n")).toPandas()
+    rows = both.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"), F.count("*").alias("n")).toArrow()
     bits = np.zeros(BITMAP_BITS // 64, dtype=np.int64)
-    bits[rows["word"]] = rows["bits"]
-    return bits, int(rows["n"].sum()) // 2
+    bits[rows["word"].to_numpy()] = rows["bits"].to_numpy()
+    return bits, int(rows["n"].to_numpy().sum()) // 2
 
 
 def in_bitmap(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
