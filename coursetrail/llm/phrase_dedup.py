@@ -34,10 +34,15 @@ def window_hashes(size: int):
     return describe
 
 
+def listed_hashes(contents: list[bytes], count: np.ndarray) -> np.ndarray:
+    """The hashes of all windows of some contexts, as ``window_hashes`` described them."""
+    return np.frombuffer(b"".join(contents), dtype=np.uint64)
+
+
 def recurring_windows(contexts: pd.DataFrame) -> list[np.ndarray]:
     """For each context, which of its windows start in more than one place."""
-    hashes = np.frombuffer(b"".join(contexts["content"]), dtype=np.uint64)
     count = contexts["count"].to_numpy()
+    hashes = listed_hashes(contexts["content"], count)
     _, which = np.unique(hashes, return_inverse=True)
     places = np.bincount(which, weights=np.repeat(contexts["times"].to_numpy(), count))
     return np.split(places[which] > 1, np.cumsum(count)[:-1])
@@ -80,7 +85,8 @@ def remove_passages(docs: DataFrame, size: int = PASSAGE_WORDS) -> DataFrame:
     but for those that bear a new column's name.
     """
     docs = docs.drop(*("kept", "n_words", "n_removed"))
-    found = recurring_stretches(docs, Windows(size, min(ANCHOR_WORDS, size), words=True), window_hashes(size), recurring_windows, keep_first=False)
+    found = recurring_stretches(docs, Windows(size, min(ANCHOR_WORDS, size), words=True),
+                                window_hashes(size), recurring_windows, listed_hashes, keep_first=False)
     keyed = docs.withColumn("_key", document_key())
     joined = keyed.join(found.select(F.col("key").alias("_key"), F.col("stretches").alias("_stretches")), "_key", "left").select(*docs.columns, "_stretches")
     blanks = str.maketrans(dict.fromkeys("\t\n\x0b\x0c\r", " "))

@@ -4,7 +4,8 @@ Every window is assigned to an anchor inside it: the short stretch with the smal
 Equal windows have equal anchors, so only windows whose anchor recurs need a closer look. What
 surrounds an anchor and holds all of its windows is its context. Most recurring contexts
 recur whole; one row then stands for all their windows, and only contexts that differ
-around the same anchor are compared window by window.
+around the same anchor are compared window by window. Those of an anchor with a crowd of contexts,
+such as a common line in texts of their own, are spread over all tasks by their windows' hashes.
 
 Steps: count anchors (one row per anchor and task), broadcast a bitmap of fixed size of those
 that recur, list the contexts of these, compare differing ones by anchor, and join the
@@ -23,12 +24,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursetrail.llm.scratch import written
-from coursetrail.llm.textbytes import Texts, owners, running, slices, stretch_hashes, within
+from coursetrail.llm.textbytes import Texts, owners, running, slices, small_batches, stretch_hashes, within
 
 #: Bits of the bitmap of recurring anchors: 4 MB, whatever the corpus.
 BITMAP_BITS = 1 << 25
 #: Contexts compared in one task, about.
 CONTEXTS_PER_GROUP = 20_000
+#: Differing contexts of one anchor that a single task compares at most.
+CROWD = 1_000
+_SLICE_BYTES = 256 << 10
 
 
 @dataclass(frozen=True)
@@ -114,15 +118,44 @@ def in_bitmap(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 Describe = Callable[[Texts, Anchors, np.ndarray], list[bytes]]
 #: Takes the contexts of some anchors, earliest first, and says of each window whether it counts.
 Compare = Callable[[pd.DataFrame], list[np.ndarray]]
+#: Takes the contents of some contexts and how many windows each has, and hashes every window but for its anchor's place.
+Tell = Callable[[list[bytes], np.ndarray], np.ndarray]
 
 
-def recurring_stretches(docs: DataFrame, windows: Windows, describe: Describe, compare: Compare, keep_first: bool) -> DataFrame:
+def crowd_windows(contexts: DataFrame, windows: Windows, tell: Tell, keep_first: bool) -> DataFrame:
+    """(key, start, end) of the windows that several of the ``contexts`` hold, compared by hash: no task needs all contexts of an anchor."""
+
+    def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in small_batches(batch, _SLICE_BYTES):
+                count = part.column("count").to_numpy()
+                row = np.repeat(np.arange(len(count)), count)
+                step = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+                hashes = tell(part.column("content").to_pylist(), count) ^ (part.column("before").to_numpy()[row] - step).astype(np.uint64)
+                owner = pa.array(row)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("hash").take(owner), pa.array(hashes.view(np.int64)), part.column("doc_id").take(owner),
+                     pa.array((part.column("first").to_numpy()[row] + step).astype(np.int32)), part.column("key").take(owner)],
+                    ["hash", "window", "doc_id", "start", "key"])
+
+    places = (contexts.select("hash", "content", "before", "count", "lead.*")
+              .mapInArrow(list_windows, "hash long, window long, doc_id long, start int, key long"))
+    place = F.struct("doc_id", "start", "key")
+    recurring = written(places.groupBy("hash", "window").agg(F.count("*").alias("n"), F.min(place).alias("earliest"))
+                        .where("n > 1").drop("n"), "windows")
+    found = places.join(recurring, ["hash", "window"])
+    if keep_first:
+        found = found.where(~place.eqNullSafe(F.col("earliest")))
+    return found.select("key", "start", (F.col("start") + windows.size).alias("end"))
+
+
+def recurring_stretches(docs: DataFrame, windows: Windows, describe: Describe, compare: Compare, tell: Tell, keep_first: bool) -> DataFrame:
     """(key, stretches array<struct<start, end>>): items covered by recurring windows, by document.
 
     With ``keep_first``, the earliest place of a window (by doc_id, then by position) doesn't count.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    bits, found = recurring_bitmap(docs, windows)
+    bits = recurring_bitmap(docs, windows)[0]
     shared = docs.sparkSession.sparkContext.broadcast(bits)
 
     def list_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +187,6 @@ def recurring_stretches(docs: DataFrame, windows: Windows, describe: Describe, c
     contexts = written(places.groupBy("hash", "context").agg(
         F.count("*").alias("times"), F.min(F.struct("doc_id", "first", "key")).alias("lead"),
         F.max("count").alias("count"), F.max("before").alias("before"), F.max("content").alias("content")), "contexts")
-    groups = max(1, -(-found // CONTEXTS_PER_GROUP))
 
     def compare_group(table: pa.Table) -> pa.Table:
         rows = table.to_pandas().sort_values(["doc_id", "first"], na_position="first", kind="stable").reset_index(drop=True)
@@ -166,10 +198,15 @@ def recurring_stretches(docs: DataFrame, windows: Windows, describe: Describe, c
             ends += (first + edges[1::2] + windows.size - 1).tolist()
         return pa.table({"key": pa.array(keys, pa.int64()), "start": pa.array(starts, pa.int32()), "end": pa.array(ends, pa.int32())})
 
-    several = contexts.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    differing = (contexts.join(several, "hash", "left_semi")
+    several = written(contexts.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1"), "several")
+    few, most = several.agg(F.sum(F.when(F.col("n") <= CROWD, F.col("n"))), F.max("n")).first()
+    groups = max(1, -(-(few or 0) // CONTEXTS_PER_GROUP))
+    crowded = F.broadcast(several.where(F.col("n") > CROWD).select("hash"))  # at most one hash for every CROWD contexts
+    differing = (contexts.join(crowded, "hash", "left_anti").join(several.select("hash"), "hash", "left_semi")
                  .select(F.pmod("hash", F.lit(groups)).alias("group"), "hash", "times", "count", "before", "content", "lead.*")
                  .groupBy("group").applyInArrow(compare_group, "key long, start int, end int"))
+    if (most or 0) > CROWD:
+        differing = differing.unionByName(crowd_windows(contexts.join(crowded, "hash", "left_semi"), windows, tell, keep_first))
     again = places.drop("content", "before").join(contexts.where("times > 1").select("hash", "context", "lead"), ["hash", "context"])
     if keep_first:
         again = again.where(~(F.struct("doc_id", "first").eqNullSafe(F.struct("lead.doc_id", "lead.first"))))

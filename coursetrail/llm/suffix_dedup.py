@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from coursetrail.llm.recurrence import Anchors, Windows, covered, document_key, recurring_stretches
-from coursetrail.llm.textbytes import Texts, small_batches
+from coursetrail.llm.textbytes import Texts, small_batches, stretch_hashes
 
 #: Length in bytes from which a repeated string is removed.
 REPEAT_BYTES = 100
@@ -82,6 +82,16 @@ def context_bytes(size: int):
     return describe
 
 
+def window_hashes(size: int):
+    """Hashes the windows of contexts that ``context_bytes`` described, by their bytes around the anchor."""
+    def tell(contents: list[bytes], count: np.ndarray) -> np.ndarray:
+        offsets = np.cumsum([0, *map(len, contents)])
+        sums = Texts(np.frombuffer(b"".join(contents), dtype=np.uint8), offsets, 0).byte_hashes()
+        first = np.arange(count.sum()) + np.repeat(offsets[:-1] - (np.cumsum(count) - count), count)
+        return stretch_hashes(sums, first, first + size - min(ANCHOR_BYTES, size))
+    return tell
+
+
 def remove_repeats(docs: DataFrame, size: int = REPEAT_BYTES) -> DataFrame:
     """``docs`` (doc_id, text, ...) with ``kept`` binary, ``n_bytes``, ``n_removed`` and ``n_spans``.
 
@@ -93,7 +103,7 @@ def remove_repeats(docs: DataFrame, size: int = REPEAT_BYTES) -> DataFrame:
     """
     docs = docs.drop(*("kept", "n_bytes", "n_removed", "n_spans"))
     found = recurring_stretches(docs, Windows(size, min(ANCHOR_BYTES, size), words=False),
-                                context_bytes(size), lambda c: repeated_windows(c, size), keep_first=True)
+                                context_bytes(size), lambda c: repeated_windows(c, size), window_hashes(size), keep_first=True)
     keyed = docs.withColumn("_key", document_key())
     joined = keyed.join(found.select(F.col("key").alias("_key"), F.col("stretches").alias("_stretches")), "_key", "left").select(*docs.columns, "_stretches")
 

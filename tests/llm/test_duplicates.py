@@ -7,7 +7,9 @@ import re
 from collections import Counter
 from itertools import combinations
 
-from coursetrail.llm import jaccard_join, phrase_dedup, suffix_dedup
+import pytest
+
+from coursetrail.llm import jaccard_join, phrase_dedup, recurrence, suffix_dedup
 from coursetrail.llm.components import connected_components
 from tests.llm.conftest import sentence
 
@@ -68,6 +70,40 @@ def test_bytes_that_an_earlier_place_holds_go(docs, texts):
     assert found == expected
 
 
+@pytest.mark.parametrize("by_words", [True, False])
+def test_a_common_line_in_many_texts_is_not_compared_in_one_task(spark, by_words):
+    rng = random.Random(4)
+    line = sentence(rng, 12)
+    ends = [sentence(rng, 30) for _ in range(60)]
+    texts = {k: f"{sentence(rng, 30)} {line} {ends[k % 60] if k % 20 == 0 else sentence(rng, 30)}" for k in range(1_300)}
+    if by_words:
+        size, described = 35, (phrase_dedup.window_hashes(35), phrase_dedup.recurring_windows, phrase_dedup.listed_hashes)
+        windows = recurrence.Windows(size, phrase_dedup.ANCHOR_WORDS, words=True)
+    else:
+        size, described = 100, (suffix_dedup.context_bytes(100), suffix_dedup.repeated_windows, suffix_dedup.window_hashes(100))
+        windows = recurrence.Windows(size, suffix_dedup.ANCHOR_BYTES, words=False)
+    describe, compare, tell = described
+
+    def compare_few(contexts):
+        assert contexts["hash"].value_counts().max() <= 1_000
+        return compare(contexts)
+
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    stretches = recurrence.recurring_stretches(docs, windows, describe, compare_few, tell, keep_first=not by_words)
+    keys = {r.key: r.doc_id for r in docs.select("doc_id", recurrence.document_key().alias("key")).collect()}
+    found = {keys[r.key]: {i for s in r.stretches for i in range(s.start, s.end)} for r in stretches.collect()}
+    items = {k: words(t) if by_words else t.encode() for k, t in texts.items()}
+    places = {}
+    for k, x in items.items():
+        for i in range(len(x) - size + 1):
+            places.setdefault(tuple(x[i:i + size]), []).append((k, i))
+    expected = {}
+    for p in places.values():
+        for k, i in (p if by_words else p[1:]) if len(p) > 1 else []:
+            expected.setdefault(k, set()).update(range(i, i + size))
+    assert expected and found == expected
+
+
 def test_empty_and_repeated_rows(spark, docs):
     for run in (jaccard_join.join_near_duplicates, phrase_dedup.remove_passages, suffix_dedup.remove_repeats):
         assert run(docs.limit(0)).count() == 0
