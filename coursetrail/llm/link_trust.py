@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from coursetrail.llm.scratch import written
 
 DAMPING = 0.85
-ROUNDS = 8
+#: Mass that may still move, summed over all hosts, when the spreading ends.
+TOLERANCE = 1e-6
+#: Steps between two looks at how much has moved.
+STEPS = 8
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -52,7 +55,7 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def host_standing(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """(host, standing): trust less distrust after ``ROUNDS`` steps from ``seeds`` (host, trust, distrust)."""
+    """(host, standing): trust less distrust, spread from ``seeds`` (host, trust, distrust) until it settles."""
     both = links.select(F.lit("trust").alias("kind"), F.col("src").alias("host"), F.col("dst").alias("to")).unionByName(
         links.select(F.lit("distrust").alias("kind"), F.col("dst").alias("host"), F.col("src").alias("to")))
     fan_out = both.groupBy("kind", "host").agg(F.count("*").alias("fan_out"))
@@ -60,14 +63,17 @@ def host_standing(links: DataFrame, seeds: DataFrame) -> DataFrame:
     start = written(reduce(DataFrame.unionByName, [
         seeds.where(F.col(k) > 0).select(F.lit(k).alias("kind"), "host", F.col(k).cast("double").alias("mass"))
         for k in ("trust", "distrust")]), "host-seeds")
-    state = start
-    for step in range(1, ROUNDS + 1):
-        moved = (state.join(edges, ["kind", "host"])
-                 .select("kind", F.col("to").alias("host"), (F.col("mass") * DAMPING / F.col("fan_out")).alias("mass")))
-        state = (start.withColumn("mass", F.col("mass") * (1 - DAMPING)).unionByName(moved)
-                 .groupBy("kind", "host").agg(F.sum("mass").alias("mass")))
-        if step % 4 == 0:
-            state = written(state, "host-mass")
+    state, change = start, 1.0
+    while change > TOLERANCE:
+        before = state
+        for _ in range(STEPS):
+            moved = (state.join(edges, ["kind", "host"])
+                     .select("kind", F.col("to").alias("host"), (F.col("mass") * DAMPING / F.col("fan_out")).alias("mass")))
+            state = (start.withColumn("mass", F.col("mass") * (1 - DAMPING)).unionByName(moved)
+                     .groupBy("kind", "host").agg(F.sum("mass").alias("mass")))
+        state = written(state, "host-mass")
+        moves = state.unionByName(before.withColumn("mass", -F.col("mass"))).groupBy("kind", "host").agg(F.sum("mass").alias("mass"))
+        change = moves.agg(F.sum(F.abs("mass"))).first()[0] or 0.0
     return state.groupBy("host").agg(F.sum(F.when(F.col("kind") == "trust", F.col("mass")).otherwise(-F.col("mass"))).alias("standing"))
 
 

@@ -68,6 +68,12 @@ def test_urls_by_rule_and_by_standing(spark):
                      8: ("lone.net", None, "allow")}
 
 
+def test_distrust_reaches_hosts_many_links_away(spark):
+    rows = [(k, f"http://h{k}.net/", f'<a href="http://h{k + 1}.net/">next</a>') for k in range(12)] + [(12, "http://h12.net/", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.verdict for r in link_trust.judge_urls(pages, {"h12.net/": "block"}).collect()} == {"block"}
+
+
 def test_fingerprints_tell_edits_from_other_texts(docs, texts):
     found = {r.doc_id: r for r in simhash.compare_with_edits(docs).collect()}
     assert set(found) == set(texts) and found[4].fingerprint == found[5].fingerprint
