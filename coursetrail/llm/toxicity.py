@@ -2,8 +2,9 @@
 
 Two words are alike as far as they share subsequences of three letters, each weighted down
 by the letters it skips, so an insult spelt with inserted characters stays close to its
-plain form. The machine is fitted on words: those of clean documents are known to be clean,
-and each toxic document holds some toxic words, which the fit finds by turns. Because
+plain form. The machine is fitted on words: those of clean documents count as clean as often as
+they occur there, and each toxic document holds some toxic words, which the fit finds by turns
+among those that occur far more often in toxic documents. Because
 the kernel has explicit features, the landmarks' weights fold into one table, and a task
 scores every word of a text by a few look-ups per letter.
 """
@@ -30,6 +31,8 @@ LANDMARKS = 300
 #: Clean words that one round of the fit compares with the toxic ones at most.
 TRAINING_WORDS = 12_000
 ROUNDS = 3
+#: How many times as often a toxic word occurs in toxic documents as in clean ones, at least.
+TOXIC_LIFT = 4
 FEATURES = 1 << 17
 DECAY = 0.75
 _GAPS = [(1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4)]
@@ -179,6 +182,16 @@ def squared_hinge(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float
     return w
 
 
+def marks_toxic(in_toxic: int, in_clean: int, share: float) -> bool:
+    """Whether a word is in far more toxic documents than their ``share`` explains, by three standard deviations.
+
+    A word that no clean document holds may be toxic however rare it is.
+    """
+    n = in_toxic + in_clean
+    return not in_clean or (in_toxic * (1 - share) >= TOXIC_LIFT * in_clean * share
+                            and in_toxic > n * share + 3 * (n * share * (1 - share)) ** 0.5)
+
+
 def fit(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     """A model from labelled texts. Without both classes every text scores the share of toxic ones."""
     share = float(toxic.mean()) if len(toxic) else 0.0
@@ -186,7 +199,8 @@ def fit(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     once: dict[str, str] = {}  # texts share their words' memory
     bags = [sorted({once.setdefault(w, w) for w in t.lower().translate(_UNSEEN).split()}) for t in texts]
     in_clean = Counter(w for words, t in zip(bags, toxic, strict=True) if not t for w in words)
-    in_toxic = Counter(w for words, t in zip(bags, toxic, strict=True) if t for w in words if w not in in_clean)
+    in_toxic = Counter(w for words, t in zip(bags, toxic, strict=True) if t for w in words)
+    in_toxic = Counter({w: n for w, n in in_toxic.items() if marks_toxic(n, in_clean[w], share)})
     if not in_clean or not in_toxic:
         return flat
     common = [w for w, n in in_toxic.most_common(TRAINING_WORDS // 4) if n > 1] or sorted(in_toxic)[:TRAINING_WORDS // 4]

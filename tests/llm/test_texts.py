@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -40,13 +41,23 @@ def test_toxic_words_are_found_with_marks_inside():
     plain = ["ba" + rng.choice("klmnrst") + rng.choice(["on", "er", "ing", "ou"]) for _ in range(200)]
     made = lambda bad: " ".join(rng.choices(plain, k=30) + (rng.sample(["zwoking", "gruffix", "vlomp"], 2) if bad else []))
     labels = [k % 4 == 0 for k in range(200)]
-    import numpy as np
     model = toxicity.fit([made(t) for t in labels], np.array(labels))
     scores = model.score([made(True), made(False), made(False) + " z.w.o.king gru-ffix", "", None])
     assert (scores >= 0.7).tolist() == [True, False, True, False, False]
     assert toxicity.fit([], np.array([], dtype=bool)).score(["text"])[0] < 0.7
 
 
+def test_toxic_words_survive_a_wrong_label():
+    rng = random.Random(6)
+    plain = ["ba" + rng.choice("klmnrst") + rng.choice(["on", "er", "ing", "ou"]) for _ in range(200)]
+    insults = ["zwoking", "gruffix", "vlomp"]  # made up for the test
+    labels = [k % 4 == 0 for k in range(200)]
+    made = [" ".join(rng.choices(plain, k=30) + (rng.sample(insults, 2) if bad else [])) for bad in labels]
+    made[1] += " " + " ".join(insults)
+    model = toxicity.fit(made, np.array(labels))
+    assert (model.score([" ".join(plain[:30]) + " gruffix vlomp", " ".join(plain[30:60])]) >= 0.7).tolist() == [True, False]
+
+
 def test_main_text_of_a_page(spark):
     page = ('<html><head><title>t</title><script>var a="<p>no</p>";</script></head><body><header>Site</header><nav><a href="/">Home</a></nav>'
             '<div class="ad">Buy</div><article><h1>A &amp; B</h1><p>First  <b>bold</b>\n line<br><p>Second&nbsp;one</p>'
