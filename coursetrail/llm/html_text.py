@@ -26,11 +26,12 @@ _CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "nav",
 _BLOCKS = _CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre", "hr", "br", "th",
                          "figcaption", "caption", "address", "summary"}
 _LEFT_OUT = {"nav", "footer", "aside", "form", "head", "button", "dialog", "menu"}
-#: Words in a class or id that mark menus, notices, adverts and readers' comments.
+#: Words in a class or id that mark menus, notices, adverts and readers' comments; ``has-sidebar`` only tells of one.
 _MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|sidebar\w*|side|footer\w*|cookies?"
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|sidebar\w*|side|footer\w*|cookies?"
     r"|consent|notices?|popup|modal|newsletter|subscribe|comments?|replies|reply|disqus|related|share|social|widget)"
     r"(?=$|[\s_-])", re.I)
+_READERS = re.compile(r"comment|repl(?:y|ies)|disqus", re.I)
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _SLICE_BYTES = 4 << 20
 
@@ -40,19 +41,21 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, bool, str]]:
 
     An empty text marks the edge of a block.
     """
-    path: tuple[str, ...] = ()
-    out: list[bool] = [False]
+    # Each container has a number; the page itself is 0, and parents come before what they hold.
+    paths: list[tuple[str, ...]] = [()]
+    parents, closed, marks, opened = [0], [False], {}, [0]
+    found: list[tuple[int, bool, str]] = []
     links, at = 0, 0
     for token in _TOKEN.finditer(page):
         if token.start() > at:
-            yield path, out[-1], links > 0, page[at : token.start()]
+            found.append((opened[-1], links > 0, page[at : token.start()]))
         at = token.end()
         tag = token[3]
         if tag is None:
             continue
         tag = tag.lower()
         if tag in _BLOCKS:
-            yield path, out[-1], False, ""
+            found.append((opened[-1], False, ""))
         if tag == "a":
             links = 0 if token[2] else 1
         if tag not in _CONTAINERS and tag not in _LEFT_OUT:
@@ -61,19 +64,63 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, bool, str]]:
             if token[4].endswith("/"):
                 continue
             names = {k.lower(): a or b or c for k, a, b, c in _NAMES.findall(token[4])} if token[4] else {}
-            marked = any(_MARKS.search(v) for v in names.values())
+            marked = [v for v in names.values() if _MARKS.search(v)]
+            if marked and tag not in ("html", "body"):
+                marks[len(paths)] = any(_READERS.search(v) for v in marked)
+            path = paths[opened[-1]]
             # An article's own header holds its title; any other header belongs to the site.
             site_header = tag == "header" and not any(p.split(".")[0] in ("article", "main") for p in path)
-            out.append(out[-1] or tag in _LEFT_OUT or site_header or (marked and tag not in ("html", "body")))
+            closed.append(closed[opened[-1]] or tag in _LEFT_OUT or site_header)
             kind = ".".join([tag, *sorted(names.get("class", "").lower().split())])
-            path = (*path, re.sub(r"\d+", "0", kind))
+            parents.append(opened[-1])
+            opened.append(len(paths))
+            paths.append((*path, re.sub(r"\d+", "0", kind)))
         else:
-            for k in range(len(path) - 1, -1, -1):  # closes what was left open inside
-                if path[k].split(".")[0] == tag:
-                    path, out = path[:k], out[: k + 1]
+            for k in range(len(opened) - 1, 0, -1):  # closes what was left open inside
+                if paths[opened[k]][-1].split(".")[0] == tag:
+                    del opened[k:]
                     break
     if at < len(page):
-        yield path, out[-1], links > 0, page[at:]
+        found.append((opened[-1], links > 0, page[at:]))
+    own = [0] * len(paths)
+    for box, link, text in found:
+        if not link and not closed[box]:
+            own[box] += len(text.strip())
+    out = left_out(paths, parents, closed, marks, own)
+    for box, link, text in found:
+        yield paths[box], out[box], link, text
+
+
+def left_out(paths: list[tuple[str, ...]], parents: list[int], closed: list[bool], marks: dict[int, bool], own: list[int]) -> list[bool]:
+    """Which containers are no part of the main text: closed ones, and marked ones that don't hold it.
+
+    ``marks`` says of each marked container whether it is marked as readers' comments; ``own`` counts the
+    letters of running text directly in each container. A mark doesn't count on what holds the main
+    element, or the article or most of the text where no article stands elsewhere.
+    """
+    marks = {k: v for k, v in marks.items() if not closed[k]}
+    size, articles, mains = list(own), [0] * len(own), [False] * len(own)
+    if marks:
+        for k in range(len(own) - 1, 0, -1):
+            tag = paths[k][-1].split(".")[0]
+            articles[k] += tag in ("article", "main") and k not in marks and size[k] > 0
+            mains[k] |= tag == "main" and size[k] > 0
+            size[parents[k]] += size[k]
+            articles[parents[k]] += articles[k]
+            mains[parents[k]] |= mains[k]
+    while True:
+        out = list(closed)
+        for k in range(1, len(out)):
+            out[k] = out[k] or out[parents[k]] or k in marks
+        if not marks:
+            return out
+        rest = sum(n for n, o in zip(own, out, strict=True) if not o)
+        elsewhere = any(size[k] and not out[k] and paths[k][-1].split(".")[0] in ("article", "main") for k in range(1, len(out)))
+        holds = next((k for k, readers in marks.items() if not out[parents[k]] and (mains[k] or (
+            not elsewhere and ((articles[k] and size[k] > rest) or 2 * size[k] > size[0]) and (not readers or 10 * rest < size[0])))), None)
+        if holds is None:
+            return out
+        del marks[holds]
 
 
 def container_scores(page: str) -> dict[str, int]:

@@ -67,6 +67,14 @@ def test_main_text_of_a_page(spark):
     assert found == {1: "A & B\nFirst bold line\nSecond one", 2: "", 3: "no markup", 4: ""}
 
 
+@pytest.mark.parametrize("name", ["content has-sidebar", "site-content no-sidebar", "post with-comments", "layout sidebar-left", "post comments-open"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_a_wrapper_named_after_its_layout_keeps_the_article(name, tag):
+    page = (f'<body><div class="{name}"><{tag} class="entry"><p>{"The story goes on. " * 9}</p></{tag}><div class="sidebar"><p>Most read</p></div>'
+            f'<div class="comments"><p>{"Reader says. " * 9}</p></div></div></body>')
+    assert html_text.main_text(page, None) == ("The story goes on. " * 9).strip()
+
+
 def test_urls_by_rule_and_by_standing(spark):
     rules = {"com/": "allow", "bad.com/x/": "block", "org/spam/": "block"}
     link = '<a href="http://spam.org/">s</a>'
