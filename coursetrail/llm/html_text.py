@@ -1,9 +1,9 @@
-"""Main text of web pages, from the container that each host's pages agree on.
+"""Main text of web pages, from the containers that each host's pages agree on.
 
-Pages of one host share a template. Every page scores its containers, each host's scores are
-summed by generalised path (tags with their classes, digits folded), and the path that wins
-is where the text of all the host's pages is read. A page without that path is read from its
-own best container.
+Pages of one host share a few templates. Every page votes for the smallest container that holds
+nearly all of its running text and its headline, by generalised path (tags with their classes,
+digits folded). A page whose own choice few others share is read from the path with most votes on
+its host that holds most of the page's text, if there is one.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coursetrail.llm.scratch import written
 from coursetrail.llm.textbytes import small_batches
 
 _TOKEN = re.compile(
@@ -34,28 +35,35 @@ _MARKS = re.compile(
 _READERS = re.compile(r"comment|repl(?:y|ies)|disqus", re.I)
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _SLICE_BYTES = 4 << 20
+#: Share of a page's running text that its best container holds; an article or main element needs half.
+NEARLY_ALL = 0.9
+#: Share of a page's running text that a path chosen by its host must hold.
+MOST = 0.75
+#: Share of a host's votes from which a path counts as one of its templates.
+TEMPLATE = 0.05
 
 
-def blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, bool, str]]:
-    """(path of containers, left out, in a link, text) of each stretch of a page's text, in page order.
+def blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, bool, bool, str]]:
+    """(path of containers, left out, in a link, in a headline, text) of each stretch of a page's text, in page order.
 
     An empty text marks the edge of a block.
     """
     # Each container has a number; the page itself is 0, and parents come before what they hold.
     paths: list[tuple[str, ...]] = [()]
     parents, closed, marks, opened = [0], [False], {}, [0]
-    found: list[tuple[int, bool, str]] = []
-    links, at = 0, 0
+    found: list[tuple[int, bool, bool, str]] = []
+    links, at, headline = 0, 0, False
     for token in _TOKEN.finditer(page):
         if token.start() > at:
-            found.append((opened[-1], links > 0, page[at : token.start()]))
+            found.append((opened[-1], links > 0, headline, page[at : token.start()]))
         at = token.end()
         tag = token[3]
         if tag is None:
             continue
         tag = tag.lower()
         if tag in _BLOCKS:
-            found.append((opened[-1], False, ""))
+            found.append((opened[-1], False, False, ""))
+            headline = tag == "h1" and not token[2]
         if tag == "a":
             links = 0 if token[2] else 1
         if tag not in _CONTAINERS and tag not in _LEFT_OUT:
@@ -81,14 +89,14 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, bool, str]]:
                     del opened[k:]
                     break
     if at < len(page):
-        found.append((opened[-1], links > 0, page[at:]))
+        found.append((opened[-1], links > 0, headline, page[at:]))
     own = [0] * len(paths)
-    for box, link, text in found:
+    for box, link, _, text in found:
         if not link and not closed[box]:
             own[box] += len(text.strip())
     out = left_out(paths, parents, closed, marks, own)
-    for box, link, text in found:
-        yield paths[box], out[box], link, text
+    for box, link, title, text in found:
+        yield paths[box], out[box], link, title, text
 
 
 def left_out(paths: list[tuple[str, ...]], parents: list[int], closed: list[bool], marks: dict[int, bool], own: list[int]) -> list[bool]:
@@ -123,54 +131,66 @@ def left_out(paths: list[tuple[str, ...]], parents: list[int], closed: list[bool
         del marks[holds]
 
 
-def container_scores(page: str) -> dict[str, int]:
-    """Letters of running text that each container holds, itself or in plain paragraphs below it.
+def container_scores(stretches: list) -> tuple[dict[tuple[str, ...], int], tuple[str, ...] | None]:
+    """(letters of running text that each container holds at any depth, container of the headline). Text in links doesn't count."""
+    own: dict[tuple[str, ...], int] = {}
+    title = None
+    for path, out, link, headline, text in stretches:
+        n = 0 if out else len(text.strip())
+        if n and not link:
+            own[path] = own.get(path, 0) + n
+        if n and headline and title is None:
+            title = path
+    scores: dict[tuple[str, ...], int] = {}
+    for path, n in own.items():
+        for depth in range(len(path) + 1):
+            scores[path[:depth]] = scores.get(path[:depth], 0) + n
+    return scores, title
 
-    Text in links counts against its container. An article or main element counts double.
+
+def best_container(scores: dict[tuple[str, ...], int], title: tuple[str, ...] | None) -> tuple[str, ...] | None:
+    """The outermost article or main element with half of the text, or else the smallest container with nearly all.
+
+    It is widened to hold the headline too, but not to the whole page.
     """
-    scores: dict[str, int] = {}
-    for path, left_out, link, text in blocks(page):
-        n = len(text.strip())
-        if not n or left_out:
-            continue
-        if not path:  # text outside of any container belongs to the page as a whole
-            scores[""] = scores.get("", 0) + n
-        for depth in (len(path), len(path) - 1):
-            if depth > 0:
-                weight = (2 if depth == len(path) else 1) * (2 if path[depth - 1].split(".")[0] in ("article", "main") else 1)
-                key = "/".join(path[:depth])
-                scores[key] = scores.get(key, 0) + (-n if link else n * weight)
-    return {k: v for k, v in scores.items() if v > 0}
-
-
-def text_below(page: str, container: str | None) -> str | None:
-    """Text of every container with this path, one line per block; None if the page has none."""
-    if container is None:
+    if not scores:
         return None
-    prefix, found = tuple(container.split("/")) if container else (), False
+    articles = [p for p, n in scores.items() if p and p[-1].split(".")[0] in ("article", "main") and 2 * n >= scores[()]]
+    best = min(articles, key=lambda p: (len(p), -scores[p], p)) if articles else max(
+        (p for p, n in scores.items() if n >= NEARLY_ALL * scores[()]), key=len)
+    if title is not None:
+        shared = next((k for k, (a, b) in enumerate(zip(best, title)) if a != b), min(len(best), len(title)))
+        if shared and best[shared - 1].split(".")[0] not in ("html", "body"):
+            best = best[:shared]
+    return best
+
+
+def text_below(stretches: list, container: tuple[str, ...]) -> str:
+    """Text of every container with this path, one line per block."""
     lines: list[str] = []
     line: list[str] = []
-    for path, left_out, _, text in blocks(page):
-        if path[: len(prefix)] == prefix:
-            found = True
-            if text and not left_out:
-                line.append(text)
+    for path, out, _, _, text in stretches:
+        if text and not out and path[: len(container)] == container:
+            line.append(text)
         if not text and line:
             lines.append("".join(line))
             line = []
     lines.append("".join(line))
     decoded = (" ".join(html.unescape(x).split()) for x in lines)
-    return "\n".join(x for x in decoded if x) if found else None
+    return "\n".join(x for x in decoded if x)
 
 
-def main_text(page: str | None, container: str | None) -> str:
+def main_text(page: str | None, containers: list[str] | None) -> str:
+    """Text of a page, given its host's paths, those with most votes first."""
     if not page:
         return ""
-    text = text_below(page, container)
-    if not text:
-        scores = container_scores(page)
-        text = text_below(page, max(scores, key=lambda k: (scores[k], k))) if scores else None
-    return text or ""
+    stretches = list(blocks(page))
+    scores, title = container_scores(stretches)
+    container = best_container(scores, title)
+    chosen = [tuple(c.split("/")) if c else () for c in containers or []]
+    if container not in chosen:
+        container = next((c for c in chosen if scores.get(c, 0) >= MOST * scores.get((), 1)), container)
+    return "" if container is None else text_below(stretches, container)
 
 
 def host(url: Column) -> Column:
@@ -178,22 +198,28 @@ def host(url: Column) -> Column:
 
 
 def winning_paths(pages: DataFrame) -> DataFrame:
-    """(host, container): the path with the highest summed score on each host, the first of equals by name."""
+    """(host, containers): the paths of each host's templates, by the running text of the pages that vote for them."""
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sums: dict[tuple[str, str], int] = {}
             for site, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                for path, n in container_scores(page or "").items():
-                    sums[site, path] = sums.get((site, path), 0) + n
+                scores, title = container_scores(list(blocks(page or "")))
+                best = best_container(scores, title)
+                if best is not None:
+                    key = site, "/".join(best)
+                    sums[key] = sums.get(key, 0) + scores[best]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k[0] for k in sums], pa.string()), pa.array([k[1] for k in sums], pa.string()),
                  pa.array(list(sums.values()), pa.int64())], ["host", "container", "score"])
 
-    votes = (pages.select(host(F.col("url")).alias("host"), F.col("html").cast("string"))
-             .mapInArrow(score, "host string, container string, score long")
-             .groupBy("host", "container").agg(F.sum("score").alias("score")))
-    return votes.groupBy("host").agg(F.min_by("container", F.struct(-F.col("score"), "container")).alias("container"))
+    votes = written(pages.select(host(F.col("url")).alias("host"), F.col("html").cast("string"))
+                    .mapInArrow(vote, "host string, container string, score long")
+                    .groupBy("host", "container").agg(F.sum("score").alias("score")), "votes")
+    enough = votes.groupBy("host").agg((F.sum("score") * TEMPLATE).alias("enough"))
+    ranked = F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("rank"), "container")))
+    return (votes.join(enough, "host").where("score >= enough").groupBy("host")
+            .agg(ranked.getField("container").alias("containers")))
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -212,5 +238,5 @@ def extract(pages: DataFrame) -> DataFrame:
 
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"),
                         host(F.col("url")).alias("host"))
-    return (rows.join(winning_paths(pages), "host", "left").select("page_id", "url", "html", "container")
+    return (rows.join(winning_paths(pages), "host", "left").select("page_id", "url", "html", "containers")
             .mapInArrow(read, "page_id long, url string, text string"))

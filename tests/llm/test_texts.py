@@ -75,6 +75,17 @@ def test_a_wrapper_named_after_its_layout_keeps_the_article(name, tag):
     assert html_text.main_text(page, None) == ("The story goes on. " * 9).strip()
 
 
+def test_pages_keep_their_headline_and_all_sections(spark):
+    story, more = ("The story goes on. " * 20).strip(), ("Then it turns. " * 20).strip()
+    pages = {1: f'<body><div class="post"><h1>Head</h1><div class="entry"><p>{story}</p></div></div></body>',
+             2: f'<body><article><section class="a"><div><p>{story}</p></div></section><section class="b"><div><p>{more}</p></div></section></article></body>',
+             3: f'<body><div class="post"><div class="entry"><p>Short</p></div></div><div class="report"><p>{more}</p></div></body>'}
+    rows = [(k, f"http://{site}.com/{k}", p) for site in ("a", "b") for k, p in pages.items() if site == "a" or k == 1]
+    found = {(r.url, r.text) for r in html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {("http://a.com/1", f"Head\n{story}"), ("http://b.com/1", f"Head\n{story}"), ("http://a.com/2", f"{story}\n{more}"),
+                     ("http://a.com/3", more)}
+
+
 def test_urls_by_rule_and_by_standing(spark):
     rules = {"com/": "allow", "bad.com/x/": "block", "org/spam/": "block"}
     link = '<a href="http://spam.org/">s</a>'
