@@ -71,7 +71,8 @@ def test_bytes_that_an_earlier_place_holds_go(docs, texts):
 
 
 @pytest.mark.parametrize("by_words", [True, False])
-def test_a_common_line_in_many_texts_is_not_compared_in_one_task(spark, by_words):
+def test_a_common_line_in_many_texts_is_not_compared_in_one_task(spark, by_words, monkeypatch):
+    monkeypatch.setattr(recurrence, "CROWD", 100)
     rng = random.Random(4)
     line = sentence(rng, 12)
     ends = [sentence(rng, 30) for _ in range(60)]
@@ -85,7 +86,7 @@ def test_a_common_line_in_many_texts_is_not_compared_in_one_task(spark, by_words
     describe, compare, tell = described
 
     def compare_few(contexts):
-        assert contexts["hash"].value_counts().max() <= 1_000
+        assert contexts["hash"].value_counts().max() <= 100
         return compare(contexts)
 
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
