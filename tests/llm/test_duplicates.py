@@ -11,7 +11,7 @@ import pytest
 
 from coursetrail.llm import jaccard_join, phrase_dedup, recurrence, suffix_dedup
 from coursetrail.llm.components import connected_components
-from tests.llm.conftest import sentence
+from samples import sentence
 
 
 def words(text):
