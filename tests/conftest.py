@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test-data folder, DuckDB over the source tables."""
+"""Shared fixtures: one local Spark session and the test-data folder."""
 
 from __future__ import annotations
 
@@ -6,10 +6,8 @@ import os
 import tempfile
 from pathlib import Path
 
-import duckdb
 import pytest
 
-from coursetrail import schemas
 from coursetrail.session import build_session
 
 
@@ -33,13 +31,3 @@ def data_root() -> Path:
 @pytest.fixture()
 def scratch(tmp_path) -> str:
     return str(tmp_path)
-
-
-def duck_over(source_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the seven source tables of ``source_dir`` as views."""
-    con = duckdb.connect()
-    for t in schemas.SOURCE_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet/**/*.parquet')"
-                    if os.path.isdir(f"{source_dir}/{t}.parquet")
-                    else f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
-    return con

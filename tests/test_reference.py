@@ -13,7 +13,7 @@ import pytest
 
 from coursetrail import jobs
 from coursetrail.plans import reference_sql as R
-from conftest import duck_over
+from source_views import duck_over
 
 CASES = {
     "extract_enrolments": R.EXTRACT_ENROLMENTS,
