@@ -18,7 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursetrail.plans import audits, changes, maintenance, reports
+from coursetrail.plans import audits, changes, maintenance, periods, reports
 from coursetrail.plans.sync import SyncOptions, enrolment_extract, grade_extract, run_daily_sync
 from coursetrail.session import scratch_folder
 from coursetrail.sources.exports import ExportSource, export_times, read_source
@@ -173,6 +173,11 @@ def grade_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ maintenance
 
+def history_compaction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both histories as unbroken stretches of runs, as the reports read them."""
+    return periods.compact_history(synced_warehouse(spark, source_dir))
+
+
 def delete_course_enrolments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delete the mandatory course's enrolment history; returns the grade rows that cascade."""
     wh = synced_warehouse(spark, source_dir, fresh=True)

@@ -101,17 +101,35 @@ def assign_ids(df: DataFrame, order_cols: Sequence[str], first_id: int, buckets:
     return out, running
 
 
-def merge_current_enrolments(current: DataFrame, batch: DataFrame, run_ts: Column) -> DataFrame:
+def _stretch(run_no: int, same: Column) -> tuple[Column, Column, Column]:
+    """How a run changes a key's latest stretch of runs: (first_no, last_no, ended).
+
+    For a full outer join of stored keys (``_in_old``, ``_old_first``, ``_old_last``)
+    with a run's (``_in_new``). The stretch goes on if the run before held the key too and
+    ``same`` is true. Otherwise a new one begins, and ``ended`` says that a stored one gives way to it.
+    """
+    new = F.col("_in_new").isNotNull()
+    goes_on = new & F.coalesce((F.col("_old_last") == run_no - 1) & same, F.lit(False))
+    first = F.when(new & ~goes_on, F.lit(run_no)).otherwise(F.col("_old_first"))
+    last = F.when(new, F.lit(run_no)).otherwise(F.col("_old_last"))
+    return first, last, new & F.col("_in_old").isNotNull() & ~goes_on
+
+
+def merge_current_enrolments(current: DataFrame, batch: DataFrame, run_ts: Column, run_no: int) -> DataFrame:
     """One row per (user_id, course_id, role_id): insert new keys, merge stored ones.
 
     A stored key in the batch gets ``updated_at = run_ts`` and the greater
     access time, kept two ways: ``last_access`` is NULL if either side is NULL,
     ``last_access_known`` keeps the greater known value. Keys absent from the
-    batch keep their row.
+    batch keep their row. ``run_no`` is the run's number, from 1; with it each row also tells
+    its latest stretch of runs. Three more columns are for this run alone: ``change`` ('added' or 'removed' against the
+    run before, NULL in the first run), ``ended`` (an earlier stretch gives way to a new one), and ``old``, that stretch.
     """
     keys = ["user_id", "course_id", "role_id"]
     cur = current.select(*keys, F.col("last_access").alias("_old_la"), F.col("last_access_known").alias("_old_k"),
-                         F.col("updated_at").alias("_old_ts"), F.lit(True).alias("_in_old"))
+                         F.col("updated_at").alias("_old_ts"), F.col("seen_access").alias("_old_seen"),
+                         F.col("first_no").alias("_old_first"), F.col("last_no").alias("_old_last"),
+                         F.lit(True).alias("_in_old"))
     new = batch.select(*keys, F.col("last_access").alias("_new_la"), F.lit(True).alias("_in_new"))
     j = cur.join(new, keys, "full_outer")
 
@@ -122,21 +140,54 @@ def merge_current_enrolments(current: DataFrame, batch: DataFrame, run_ts: Colum
 
     strict = merged("_old_la", strict_greatest(F.col("_old_la"), F.col("_new_la")))
     known = merged("_old_k", F.greatest(F.col("_old_k"), F.col("_new_la")))
-    ts = F.when(F.col("_in_new").isNotNull(), run_ts).otherwise(F.col("_old_ts"))
-    return j.select(*keys, strict.alias("last_access"), known.alias("last_access_known"), ts.alias("updated_at"))
+    held = F.col("_in_new").isNotNull()
+    held_before = F.coalesce(F.col("_old_last") == run_no - 1, F.lit(False))
+    first, last, ended = _stretch(run_no, F.lit(True))
+    return j.select(
+        *keys, strict.alias("last_access"), known.alias("last_access_known"),
+        F.when(held, run_ts).otherwise(F.col("_old_ts")).alias("updated_at"),
+        F.when(held, F.col("_new_la")).otherwise(F.col("_old_seen")).alias("seen_access"),
+        first.alias("first_no"), last.alias("last_no"),
+        F.when(F.lit(run_no > 1) & held & ~held_before, F.lit("added")).when(~held & held_before, F.lit("removed")).alias("change"),
+        ended.alias("ended"),
+        F.struct(F.col("_old_seen").alias("seen_access"), F.col("_old_first").alias("first_no"), F.col("_old_last").alias("last_no")).alias("old"))
+
 
+def merge_grade_periods(current: DataFrame, batch: DataFrame, run_ts: Column, run_no: int) -> DataFrame:
+    """One row per distinct (user_id, course_id, grade) ever stored, with its latest stretch of runs.
 
-def merge_current_grades(current: DataFrame, batch: DataFrame, run_ts: Column) -> DataFrame:
-    """One row per (user_id, course_id): the batch's largest grade replaces the stored one."""
-    keys = ["user_id", "course_id"]
-    new = batch.groupBy(*keys).agg(F.max("grade").alias("_new_grade")).withColumn("_in_new", F.lit(True))
-    cur = current.select(*keys, F.col("grade").alias("_old_grade"), F.col("updated_at").alias("_old_ts"))
+    ``batch`` holds the run's grades with ``copies``, how often each is stored. Two more columns are for this run alone:
+    ``ended`` and ``old``, as in :func:`merge_current_enrolments`. A change of ``copies`` ends a stretch.
+    """
+    keys = ["user_id", "course_id", "grade"]
+    new = batch.select(*keys, F.col("copies").alias("_new_copies"), F.lit(True).alias("_in_new"))
+    cur = current.select(*keys, F.col("updated_at").alias("_old_ts"), F.col("first_no").alias("_old_first"),
+                         F.col("last_no").alias("_old_last"), F.col("copies").alias("_old_copies"), F.lit(True).alias("_in_old"))
     j = cur.join(new, keys, "full_outer")
+    held = F.col("_in_new").isNotNull()
+    first, last, ended = _stretch(run_no, F.col("_old_copies") == F.col("_new_copies"))
     return j.select(
-        *keys,
-        F.when(F.col("_in_new").isNotNull(), F.col("_new_grade")).otherwise(F.col("_old_grade")).alias("grade"),
-        F.when(F.col("_in_new").isNotNull(), run_ts).otherwise(F.col("_old_ts")).alias("updated_at"),
-    )
+        *keys, F.when(held, run_ts).otherwise(F.col("_old_ts")).alias("updated_at"), first.alias("first_no"), last.alias("last_no"),
+        F.when(held, F.col("_new_copies")).otherwise(F.col("_old_copies")).alias("copies"), ended.alias("ended"),
+        F.struct(F.col("_old_first").alias("first_no"), F.col("_old_last").alias("last_no"), F.col("_old_copies").alias("copies")).alias("old"))
+
+
+def grades_changed(merged: DataFrame, run_no: int) -> DataFrame:
+    """(user_id, course_id, old_grade, new_grade) where a run's largest grade differs from the run before's.
+
+    ``merged`` is what :func:`merge_grade_periods` gives for the run. NULL stands for no grade.
+    """
+    now = F.max(F.when(F.col("last_no") == run_no, F.col("grade")))
+    before = F.max(F.when(F.col("old.last_no") == run_no - 1, F.col("grade")))
+    return (merged.where((F.col("last_no") >= run_no - 1) & F.lit(run_no > 1))
+            .groupBy("user_id", "course_id").agg(before.alias("old_grade"), now.alias("new_grade"))
+            .where(~F.col("old_grade").eqNullSafe(F.col("new_grade"))))
+
+
+def current_grades(periods: DataFrame) -> DataFrame:
+    """One row per (user_id, course_id): the largest grade of the last run that stored one, and that run's stamp."""
+    return (periods.groupBy("user_id", "course_id").agg(F.max(F.struct("updated_at", "grade")).alias("_last"))
+            .select("user_id", "course_id", F.col("_last.grade").alias("grade"), F.col("_last.updated_at").alias("updated_at")))
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
@@ -152,6 +203,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
 def latest_student_pairs(history: DataFrame, student_role: int) -> DataFrame:
     """(user_id, course_id) pairs whose latest history rows, across roles, include a student row.
 
+    The current enrolments do as well as the whole history: they hold each key's latest row.
+
     One hash aggregate per pair: the latest stamp and the latest student stamp;
     the pair is a student now when the two are equal. Map-side partial
     aggregation keeps this cheap even for a course holding much of the history.

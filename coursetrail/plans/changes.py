@@ -1,11 +1,9 @@
-"""Change feeds: what each run inserted, changed, added or removed."""
+"""Change feeds: what each run inserted, changed, added or removed. Every run writes its own part."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from coursetrail.functions import ntz_literal
 from coursetrail.sources.warehouse import Warehouse
 
 
@@ -19,55 +17,14 @@ def course_changes(wh: Warehouse) -> DataFrame:
     return wh.table("course_changes")
 
 
-def _next_run(wh: Warehouse, col: str) -> Column:
-    """The stamp of the run after the one in ``col`` (NULL for the newest); one map entry per run."""
-    stamps = [ts for _, ts in wh.reported_runs()]
-    pairs = [x for a, b in zip(stamps, stamps[1:]) for x in (ntz_literal(a), ntz_literal(b))]
-    if not pairs:
-        return F.lit(None).cast("timestamp_ntz")
-    return F.element_at(F.create_map(*pairs), F.col(col))
-
-
-def _first_run(wh: Warehouse) -> Column:
-    runs = wh.reported_runs()
-    return ntz_literal(runs[0][1]) if runs else F.lit(None).cast("timestamp_ntz")
-
-
 def enrolment_changes(wh: Warehouse) -> DataFrame:
-    """Per run after the first, enrolment triples added or removed since the previous run.
-
-    (run_ts, user_id, course_id, role_id, change). Each run's appended set is
-    aligned with the next run's by shifting its stamp one run forward, then a
-    full outer join on (run, triple) tells the two sides apart.
-    """
-    keys = ["user_id", "course_id", "role_id"]
-    rows = wh.table("user_course_history").select(*keys, "updated_at")
-    now = rows.select(*keys, F.col("updated_at").alias("run_ts"), F.lit(True).alias("_now"))
-    before = (rows.select(*keys, _next_run(wh, "updated_at").alias("run_ts"), F.lit(True).alias("_before"))
-              .where(F.col("run_ts").isNotNull()))
-    j = now.join(before, ["run_ts", *keys], "full_outer")
-    change = (F.when(F.col("_before").isNull(), F.lit("added"))
-              .when(F.col("_now").isNull(), F.lit("removed")))
-    return (j.where(F.col("run_ts") != _first_run(wh))
-            .withColumn("change", change).where(F.col("change").isNotNull())
-            .select("run_ts", *keys, "change"))
+    """Per run after the first, enrolments added or removed since the previous run: (run_ts, user_id, course_id, role_id, change)."""
+    return wh.table("enrolment_changes")
 
 
 def grade_changes(wh: Warehouse) -> DataFrame:
     """Per run after the first, grades that changed, appeared or disappeared since the previous run.
 
-    (run_ts, user_id, course_id, old_grade, new_grade); a run's grade for a key
-    is the largest it accepted.
+    (run_ts, user_id, course_id, old_grade, new_grade); a run's grade for a user and course is the largest it accepted.
     """
-    keys = ["user_id", "course_id"]
-    per_run = (wh.table("course_grade_history")
-               .groupBy(*keys, "updated_at").agg(F.max("grade").alias("grade")))
-    now = per_run.select(*keys, F.col("updated_at").alias("run_ts"), F.col("grade").alias("new_grade"),
-                         F.lit(True).alias("_now"))
-    before = (per_run.select(*keys, _next_run(wh, "updated_at").alias("run_ts"),
-                             F.col("grade").alias("old_grade"), F.lit(True).alias("_before"))
-              .where(F.col("run_ts").isNotNull()))
-    j = now.join(before, ["run_ts", *keys], "full_outer")
-    differs = F.col("_now").isNull() | F.col("_before").isNull() | (F.col("old_grade") != F.col("new_grade"))
-    return (j.where((F.col("run_ts") != _first_run(wh)) & differs)
-            .select("run_ts", *keys, "old_grade", "new_grade"))
+    return wh.table("grade_changes")

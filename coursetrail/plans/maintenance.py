@@ -25,26 +25,23 @@ def delete_course_enrolments(wh: Warehouse, course_id: int) -> DataFrame:
     deleted grade rows (user_id, course_id, grade, updated_at), repeats kept,
     computed before the new versions are committed.
     """
-    runs = wh.reported_runs()
-    history = wh.table("user_course_history")
-    grades = wh.table("course_grade_history")
-    gone_users = (history.where(F.col("course_id") == course_id)
-                  .select("user_id").distinct())
-    cascade = (F.col("course_id") == course_id) | F.col("_gone").isNotNull()
-    flagged = grades.join(gone_users.withColumn("_gone", F.lit(True)), "user_id", "left")
-    deleted = flagged.where(cascade).select("user_id", "course_id", "grade", "updated_at")
-    kept_grades = flagged.where(~cascade).drop("_gone")
-    kept_history = history.where(F.col("course_id") != course_id)
+    gone_users = (wh.table("user_course_history").where(F.col("course_id") == course_id)
+                  .select("user_id").distinct().withColumn("_gone", F.lit(True)))
+
+    def in_course(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("gone", F.col("course_id") == course_id)
+
+    def cascade(rows: DataFrame) -> DataFrame:
+        flagged = rows.join(gone_users, "user_id", "left")
+        return flagged.withColumn("gone", (F.col("course_id") == course_id) | F.col("_gone").isNotNull())
+
+    deleted = cascade(wh.table("course_grade_history")).where("gone").select("user_id", "course_id", "grade", "updated_at")
     attempt = wh.new_attempt()
-    attempt.write_partitioned("user_course_history", kept_history, runs)
-    attempt.write_partitioned("course_grade_history", kept_grades, runs)
-    if runs:
-        # The grade stage checks its keys against the current enrolments, so they follow the history.
-        current = wh.table("current_enrolments").where(F.col("course_id") != course_id)
-        attempt.write("current_enrolments", current, runs[-1][1])
-        grades_left = (wh.table("current_grades").where(F.col("course_id") != course_id)
-                       .join(gone_users, "user_id", "left_anti"))
-        attempt.write("current_grades", grades_left, runs[-1][1])
+    # The compact tables follow the histories, for every run, so that reports as of an earlier run agree.
+    for table in ("user_course_history", "current_enrolments", "past_enrolments"):
+        attempt.remove(table, in_course)
+    for table in ("course_grade_history", "grade_periods", "past_grades"):
+        attempt.remove(table, cascade)
     attempt.commit()
     return deleted
 

@@ -269,6 +269,20 @@ MERGE_GRADES = CTES + """SELECT user_id, course_id, max(grade) AS grade, run_ts
 WHERE run_ts = (SELECT max(run_ts) FROM grade_ok g2 WHERE g2.user_id = g.user_id AND g2.course_id = g.course_id)
 GROUP BY user_id, course_id, run_ts"""
 
+HISTORY_COMPACTION = CTES + """, run_no AS (SELECT run_ts, row_number() OVER (ORDER BY run_ts) AS no FROM runs),
+held AS (SELECT 'enrolment' AS history, user_id, course_id, role_id, NULL::DECIMAL(5,2) AS grade, no, count(*) AS copies,
+                max(last_access) AS last_access FROM user_course_history JOIN run_no ON run_ts = updated_at GROUP BY ALL
+         UNION ALL
+         SELECT 'grade', user_id, course_id, NULL, grade, no, count(*), NULL
+         FROM course_grade_history JOIN run_no ON run_ts = updated_at GROUP BY ALL),
+islands AS (SELECT *, no - row_number() OVER (PARTITION BY history, user_id, course_id, role_id, grade, copies ORDER BY no) AS island FROM held),
+stretches AS (SELECT history, user_id, course_id, role_id, grade, copies, min(no) AS first_no, max(no) AS last_no,
+                     arg_max(struct_pack(v := last_access), no).v AS last_access
+              FROM islands GROUP BY history, user_id, course_id, role_id, grade, copies, island)
+SELECT history, user_id, course_id, role_id, grade, f.run_ts AS first_run, l.run_ts AS last_run, copies, last_access,
+       last_no = max(last_no) OVER (PARTITION BY history, user_id, course_id) AS current
+FROM stretches JOIN run_no f ON f.no = first_no JOIN run_no l ON l.no = last_no"""
+
 NAMESAKE_USERS = CTES + f"""SELECT {fold_sql("firstname || ' ' || lastname")} AS name_key, count(*) AS users,
   list(id ORDER BY id) AS user_ids
 FROM users GROUP BY 1 HAVING count(*) > 1"""

@@ -4,7 +4,8 @@ Every report reads only reported runs; ``as_of_run_id`` reads the warehouse as
 it stood after that run. Search text is matched ignoring case and accents, with
 ``%`` and ``_`` as wildcards and empty text matching everything. Nothing is
 deduplicated: the grade history stores each grade twice per run, and the
-listings return every stored row.
+listings return every stored row. The rows come from the compact tables (see
+:mod:`coursetrail.plans.periods`), so a report's cost doesn't grow with every run.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from coursetrail import schemas
 from coursetrail.functions import full_name, grade_value, json_record, name_matches, ntz_literal
 from coursetrail.operators.history import latest_student_pairs
 from coursetrail.operators.series import ordered_arrays
+from coursetrail.plans import periods
 from coursetrail.sources.warehouse import Warehouse
 
 SUGGESTIONS = 10
@@ -56,29 +58,45 @@ def all_courses(wh: Warehouse, as_of_run_id: int | None = None) -> DataFrame:
     return wh.table("courses", as_of_run_id).select("id", "fullname")
 
 
+def _stored_grades(wh: Warehouse, as_of: int | None) -> DataFrame:
+    """(user_id, course_id, grade, rows): every grade with how many history rows it stands for."""
+    runs = F.col("last_no") - F.col("first_no") + 1
+    return periods.grade_periods(wh, as_of).select("user_id", "course_id", "grade", (runs * F.col("copies")).alias("rows"))
+
+
+def _each_row(grades: DataFrame) -> DataFrame:
+    return periods.repeated(grades, F.col("rows")).drop("rows")
+
+
+def _grades_per_run(wh: Warehouse, as_of: int | None, wanted: DataFrame) -> DataFrame:
+    """(user_id, course_id, grade, updated_at), one row per history row whose user or course is ``wanted``."""
+    found = periods.grade_periods(wh, as_of).join(wanted, wanted.columns, "left_semi")
+    return periods.repeated(periods.per_run(found, periods.run_stamps(wh, as_of)), F.col("copies"))
+
+
 def grades_by_user(wh: Warehouse, user_name: str, as_of_run_id: int | None = None) -> DataFrame:
     """Every stored grade of the users whose full name matches: (course_name, grade)."""
     users = _matching_users(wh, user_name, as_of_run_id).select(F.col("id").alias("user_id"))
     courses = wh.table("courses", as_of_run_id).select(F.col("id").alias("course_id"),
                                                        F.col("fullname").alias("course_name"))
-    return (wh.table("course_grade_history", as_of_run_id)
+    return (_stored_grades(wh, as_of_run_id)
             .join(users, "user_id", "left_semi")
             .join(courses, "course_id")
-            .select("course_name", "grade"))
+            .select("course_name", "grade", "rows").transform(_each_row))
 
 
 def all_grades_by_course(wh: Warehouse, course_name: str, as_of_run_id: int | None = None) -> DataFrame:
     """Every stored grade in the courses whose name matches: (course_name, grade)."""
     courses = _matching_courses(wh, course_name, as_of_run_id).select(
         F.col("id").alias("course_id"), F.col("fullname").alias("course_name"))
-    return (wh.table("course_grade_history", as_of_run_id)
+    return (_stored_grades(wh, as_of_run_id)
             .join(courses, "course_id")
-            .select("course_name", "grade"))
+            .select("course_name", "grade", "rows").transform(_each_row))
 
 
 def _current_students(wh: Warehouse, course_name: str | None, as_of: int | None) -> DataFrame:
     """(user_id, course_id) whose latest enrolment rows, across roles, include a student row."""
-    history = wh.table("user_course_history", as_of)
+    history = wh.table("current_enrolments", as_of)
     if course_name is not None:
         # The course is part of the ranking key, so filtering it first is safe;
         # the role filter must wait until after the ranking.
@@ -125,8 +143,7 @@ def grade_series_by_user(wh: Warehouse, user_name: str, as_of_run_id: int | None
     users = _matching_users(wh, user_name, as_of_run_id).select(F.col("id").alias("user_id"))
     courses = wh.table("courses", as_of_run_id).select(F.col("id").alias("course_id"),
                                                        F.col("fullname").alias("label"))
-    rows = (wh.table("course_grade_history", as_of_run_id)
-            .join(users, "user_id", "left_semi")
+    rows = (_grades_per_run(wh, as_of_run_id, users)
             .join(courses, "course_id")
             .select("user_id", "updated_at", "course_id", "grade", "label",
                     grade_value("grade").alias("value")))
@@ -142,8 +159,7 @@ def grade_series_by_course(wh: Warehouse, course_name: str, as_of_run_id: int |
     courses = _matching_courses(wh, course_name, as_of_run_id).select(F.col("id").alias("course_id"))
     users = wh.table("users", as_of_run_id).select(F.col("id").alias("user_id"),
                                                    full_name("firstname", "lastname").alias("label"))
-    rows = (wh.table("course_grade_history", as_of_run_id)
-            .join(courses, "course_id", "left_semi")
+    rows = (_grades_per_run(wh, as_of_run_id, courses)
             .join(users, "user_id")
             .select("course_id", "updated_at", "user_id", "grade", "label",
                     grade_value("grade").alias("value")))
@@ -163,12 +179,13 @@ def grade_distribution_by_course(wh: Warehouse, course_name: str, as_of_run_id:
     """
     courses = _matching_courses(wh, course_name, as_of_run_id).select(
         F.col("id").alias("course_id"), F.col("fullname").alias("course_name"))
-    return (wh.table("course_grade_history", as_of_run_id)
-            .join(courses.select("course_id"), "course_id", "left_semi")
+    stored = (periods.grade_periods(wh, as_of_run_id).join(courses.select("course_id"), "course_id", "left_semi")
+              .groupBy("course_id", "grade", "first_no", "last_no").agg(F.sum("copies").alias("copies")))
+    return (periods.per_run(stored, periods.run_stamps(wh, as_of_run_id))
             .groupBy("course_id", F.col("updated_at").alias("run_ts"))
-            .agg(F.count(F.lit(1)).alias("grades"), F.min("grade").alias("min_grade"),
+            .agg(F.sum("copies").alias("grades"), F.min("grade").alias("min_grade"),
                  F.max("grade").alias("max_grade"),
-                 F.round(F.sum("grade") / F.count(F.lit(1)), 2).cast("decimal(5,2)").alias("avg_grade"))
+                 F.round(F.sum(F.col("grade") * F.col("copies")) / F.sum("copies"), 2).cast("decimal(5,2)").alias("avg_grade"))
             .join(courses, "course_id")
             .select("course_id", "course_name", "run_ts", "grades", "min_grade", "max_grade", "avg_grade"))
 

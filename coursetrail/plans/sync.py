@@ -21,6 +21,7 @@ run changes nothing.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -106,6 +107,7 @@ class RunContext:
     def __init__(self, spark: SparkSession, wh: Warehouse, source: ExportSource, run_ts: _dt.datetime,
                  options: SyncOptions, next_ids: dict[str, int]):
         self.spark = spark
+        self.run_no = len(wh.reported_runs()) + 1
         self.next_ids = next_ids
         self.wh = wh
         self.source = source
@@ -123,11 +125,19 @@ class RunContext:
         self._persisted.append(df)
         return df
 
+    def empty(self, table: str) -> DataFrame:
+        return self.spark.createDataFrame([], self.wh._schema(table))
+
     def write(self, table: str, df: DataFrame, **kw) -> DataFrame:
         """Write a table version and return it read back, which cuts the lineage for later stages."""
         path = self.attempt.write(table, df, self.run_ts, **kw)
         return self.spark.read.schema(self.wh._schema(table)).parquet(path)
 
+    def write_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write several tables side by side, so that one's planning overlaps with another's tasks; all read back."""
+        with ThreadPoolExecutor(len(tables)) as pool:
+            return dict(zip(tables, pool.map(self.write, tables.keys(), tables.values())))
+
     def release(self) -> None:
         for df in self._persisted:
             df.unpersist()
@@ -157,15 +167,13 @@ def users_stage(ctx: RunContext, users_prev: DataFrame, checked: DataFrame,
     payload = ["firstname", "lastname", "email", "city"]
     if extracted == 0:
         ctx.outcomes.append(StageOutcome("users", "skipped", 0, 0, 0))
-        ctx.write("user_changes", ctx.spark.createDataFrame([], ctx.wh._schema("user_changes")))
-        return ctx.write("users", users_prev)
+        return ctx.write_all({"user_changes": ctx.empty("user_changes"), "users": users_prev})["users"]
     batch = H.dedupe_by_key(
         checked.where(F.col("reason").isNull()).select(F.col("id").cast("int").alias("id"), *payload), ["id"])
     merged = ctx.keep(H.upsert(users_prev, batch, ["id"], payload, ctx.stamp))
-    ctx.write("user_changes", merged.where(F.col("action").isNotNull())
-              .select(ctx.stamp.alias("run_ts"), F.col("id").alias("user_id"), "action"))
+    changes = merged.where(F.col("action").isNotNull()).select(ctx.stamp.alias("run_ts"), F.col("id").alias("user_id"), "action")
     ctx.outcomes.append(StageOutcome("users", "done", extracted, accepted, extracted - accepted))
-    return ctx.write("users", merged.drop("action"))
+    return ctx.write_all({"users": merged.drop("action"), "user_changes": changes})["users"]
 
 
 COURSE_PAYLOAD = ["fullname", "shortname", "category", "visible", "startdate", "enddate", "summary"]
@@ -181,8 +189,7 @@ def courses_stage(ctx: RunContext, courses_prev: DataFrame, checked: DataFrame,
     ctx.rejects.append(_rejects(checked, ctx.run_ts, "courses", None, "id"))
     if extracted == 0:
         ctx.outcomes.append(StageOutcome("courses", "skipped", 0, 0, 0))
-        ctx.write("course_changes", ctx.spark.createDataFrame([], ctx.wh._schema("course_changes")))
-        return ctx.write("courses", courses_prev)
+        return ctx.write_all({"course_changes": ctx.empty("course_changes"), "courses": courses_prev})["courses"]
     tz = ctx.options.tz
     batch = H.dedupe_by_key(checked.where(F.col("reason").isNull()).select(
         F.col("id").cast("int").alias("id"),
@@ -194,10 +201,9 @@ def courses_stage(ctx: RunContext, courses_prev: DataFrame, checked: DataFrame,
         "summary",
     ), ["id"])
     merged = ctx.keep(H.upsert(courses_prev, batch, ["id"], COURSE_PAYLOAD, ctx.stamp, stamp_col="timecreated"))
-    ctx.write("course_changes", merged.where(F.col("action").isNotNull())
-              .select(ctx.stamp.alias("run_ts"), F.col("id").alias("course_id"), "action"))
+    changes = merged.where(F.col("action").isNotNull()).select(ctx.stamp.alias("run_ts"), F.col("id").alias("course_id"), "action")
     ctx.outcomes.append(StageOutcome("courses", "done", extracted, accepted, extracted - accepted))
-    return ctx.write("courses", merged.drop("action"))
+    return ctx.write_all({"courses": merged.drop("action"), "course_changes": changes})["courses"]
 
 
 def enrolment_extract(source: ExportSource, options: SyncOptions, users: DataFrame | None = None,
@@ -226,8 +232,13 @@ def enrolments_stage(ctx: RunContext, users: DataFrame, courses: DataFrame,
         *[c.alias(n) for n, c in ok_cols.items()], "last_access")
     first_id = ctx.next_ids["enrolments"]
     rows, n = H.assign_ids(ok, ENROLMENT_KEY, first_id, buckets, by_bucket)
-    ctx.write("user_course_history", rows.withColumn("updated_at", ctx.stamp))
-    current = ctx.write("current_enrolments", H.merge_current_enrolments(current_prev, ok, ctx.stamp))
+    merged = ctx.keep(H.merge_current_enrolments(current_prev, ok, ctx.stamp, ctx.run_no))
+    current = ctx.write_all({
+        "current_enrolments": merged,
+        "user_course_history": rows.withColumn("updated_at", ctx.stamp),
+        "past_enrolments": merged.where("ended").select(*ENROLMENT_KEY, "old.*"),
+        "enrolment_changes": merged.where("change is not null").withColumn("run_ts", ctx.stamp),
+    })["current_enrolments"]
     ctx.next_ids["enrolments"] = first_id + n
     ctx.outcomes.append(StageOutcome("enrolments", "done", extracted, accepted, extracted - accepted,
                                      last_id=first_id + n - 1))
@@ -240,6 +251,14 @@ def grade_extract(source: ExportSource, enrolments: DataFrame | None = None) ->
                             known_users=enrolments, known_courses=enrolments)
 
 
+def _grade_tables(ctx: RunContext, periods_prev: DataFrame, batch: DataFrame) -> dict[str, DataFrame]:
+    """The compact grade tables and the change feed after a run that stored ``batch``."""
+    merged = ctx.keep(H.merge_grade_periods(periods_prev, batch, ctx.stamp, ctx.run_no))
+    return {"grade_periods": merged,
+            "past_grades": merged.where("ended").select(*GRADE_ORDER, "old.*"),
+            "grade_changes": H.grades_changed(merged, ctx.run_no).withColumn("run_ts", ctx.stamp)}
+
+
 def grades_stage(ctx: RunContext, enrolments: DataFrame, current_prev: DataFrame, halted: bool) -> None:
     """Append this run's accepted grades, ``copies`` times each, rounded.
 
@@ -249,8 +268,8 @@ def grades_stage(ctx: RunContext, enrolments: DataFrame, current_prev: DataFrame
     first_id = ctx.next_ids["grades"]
     if halted:
         ctx.outcomes.append(StageOutcome("grades", "halted", 0, 0, 0, last_id=first_id - 1))
-        ctx.write("course_grade_history", ctx.spark.createDataFrame([], schemas.COURSE_GRADE_HISTORY))
-        ctx.write("current_grades", current_prev)
+        nothing = ctx.empty("grade_periods").select("user_id", "course_id", "grade", "copies")
+        ctx.write_all({"course_grade_history": ctx.empty("course_grade_history"), **_grade_tables(ctx, current_prev, nothing)})
         return
     checked = C.apply_error_policy(C.check_grades(grade_extract(ctx.source, enrolments)),
                                    ctx.options.on_error, ["user_id", "course_id"])
@@ -265,8 +284,8 @@ def grades_stage(ctx: RunContext, enrolments: DataFrame, current_prev: DataFrame
     # Both copies of a grade share its bucket, so the bucket counts scale by the copies.
     rows, n = H.assign_ids(H.repeat_rows(ok, copies), GRADE_ORDER + ["_copy"], first_id, buckets,
                            {b: k * copies for b, k in by_bucket.items()}, bucket_cols=GRADE_ORDER)
-    ctx.write("course_grade_history", rows.drop("_copy").withColumn("updated_at", ctx.stamp))
-    ctx.write("current_grades", H.merge_current_grades(current_prev, ok, ctx.stamp))
+    batch = ok.groupBy(*GRADE_ORDER).agg((F.count(F.lit(1)) * copies).alias("copies"))
+    ctx.write_all({"course_grade_history": rows.drop("_copy").withColumn("updated_at", ctx.stamp), **_grade_tables(ctx, current_prev, batch)})
     ctx.next_ids["grades"] = first_id + n
     ctx.outcomes.append(StageOutcome("grades", "done", extracted, accepted, extracted - accepted,
                                      last_id=first_id + n - 1))
@@ -291,7 +310,7 @@ def run_export(spark: SparkSession, wh: Warehouse, source: ExportSource, run_ts:
         users = users_stage(ctx, wh.snapshot("users"), user_rows, counts["users"])
         courses = courses_stage(ctx, wh.snapshot("courses"), course_rows, counts["courses"])
         enrolments, n_enrol = enrolments_stage(ctx, users, courses, wh.snapshot("current_enrolments"))
-        grades_stage(ctx, enrolments, wh.snapshot("current_grades"), halted=(n_enrol == 0))
+        grades_stage(ctx, enrolments, wh.snapshot("grade_periods"), halted=(n_enrol == 0))
         rejects = None
         for r in ctx.rejects:
             rejects = r if rejects is None else rejects.unionByName(r)

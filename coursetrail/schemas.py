@@ -132,6 +132,8 @@ COURSE_GRADE_HISTORY = T.StructType([
 # (NULL if any accepted value was NULL); last_access_known keeps the greatest
 # known value. Its distinct user and course ids are exactly those of
 # user_course_history, which the grade stage's key checks rely on.
+# first_no and last_no number the runs, from 1, of the key's latest unbroken
+# stretch in the history, and seen_access is its last_access in the last of them.
 CURRENT_ENROLMENTS = T.StructType([
     T.StructField("user_id", T.IntegerType(), False),
     T.StructField("course_id", T.IntegerType(), False),
@@ -139,13 +141,57 @@ CURRENT_ENROLMENTS = T.StructType([
     T.StructField("last_access", T.TimestampNTZType()),
     T.StructField("last_access_known", T.TimestampNTZType()),
     T.StructField("updated_at", T.TimestampNTZType(), False),
+    T.StructField("seen_access", T.TimestampNTZType()),
+    T.StructField("first_no", T.IntegerType(), False),
+    T.StructField("last_no", T.IntegerType(), False),
 ])
 
-CURRENT_GRADES = T.StructType([
+# The latest stretch of each distinct (user_id, course_id, grade) of the grade
+# history; each of its runs holds the grade ``copies`` times.
+GRADE_PERIODS = T.StructType([
     T.StructField("user_id", T.IntegerType(), False),
     T.StructField("course_id", T.IntegerType(), False),
     T.StructField("grade", T.DecimalType(5, 2), False),
     T.StructField("updated_at", T.TimestampNTZType(), False),
+    T.StructField("first_no", T.IntegerType(), False),
+    T.StructField("last_no", T.IntegerType(), False),
+    T.StructField("copies", T.LongType(), False),
+])
+
+# Stretches that ended before the same key came back, one row each, appended by
+# the run that it came back in.
+PAST_ENROLMENTS = T.StructType([
+    T.StructField("user_id", T.IntegerType(), False),
+    T.StructField("course_id", T.IntegerType(), False),
+    T.StructField("role_id", T.IntegerType(), False),
+    T.StructField("seen_access", T.TimestampNTZType()),
+    T.StructField("first_no", T.IntegerType(), False),
+    T.StructField("last_no", T.IntegerType(), False),
+])
+
+PAST_GRADES = T.StructType([
+    T.StructField("user_id", T.IntegerType(), False),
+    T.StructField("course_id", T.IntegerType(), False),
+    T.StructField("grade", T.DecimalType(5, 2), False),
+    T.StructField("first_no", T.IntegerType(), False),
+    T.StructField("last_no", T.IntegerType(), False),
+    T.StructField("copies", T.LongType(), False),
+])
+
+ENROLMENT_CHANGES = T.StructType([
+    T.StructField("run_ts", T.TimestampNTZType(), False),
+    T.StructField("user_id", T.IntegerType(), False),
+    T.StructField("course_id", T.IntegerType(), False),
+    T.StructField("role_id", T.IntegerType(), False),
+    T.StructField("change", T.StringType(), False),
+])
+
+GRADE_CHANGES = T.StructType([
+    T.StructField("run_ts", T.TimestampNTZType(), False),
+    T.StructField("user_id", T.IntegerType(), False),
+    T.StructField("course_id", T.IntegerType(), False),
+    T.StructField("old_grade", T.DecimalType(5, 2)),
+    T.StructField("new_grade", T.DecimalType(5, 2)),
 ])
 
 REJECTS = T.StructType([

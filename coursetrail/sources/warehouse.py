@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coursetrail import schemas
+from coursetrail.operators.history import current_grades
 from coursetrail.sources.fs import path_exists
 
 # Tables a daily run may write, with their schemas.
@@ -36,7 +38,11 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "user_course_history": schemas.USER_COURSE_HISTORY,
     "course_grade_history": schemas.COURSE_GRADE_HISTORY,
     "current_enrolments": schemas.CURRENT_ENROLMENTS,
-    "current_grades": schemas.CURRENT_GRADES,
+    "grade_periods": schemas.GRADE_PERIODS,
+    "past_enrolments": schemas.PAST_ENROLMENTS,
+    "past_grades": schemas.PAST_GRADES,
+    "enrolment_changes": schemas.ENROLMENT_CHANGES,
+    "grade_changes": schemas.GRADE_CHANGES,
     "rejects": schemas.REJECTS,
     "user_changes": T.StructType([
         T.StructField("run_ts", T.TimestampNTZType(), False),
@@ -52,7 +58,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
 }
 
 # Whole-table versions: reading one means reading the version of the newest run.
-SNAPSHOT_TABLES = frozenset({"users", "courses", "current_enrolments", "current_grades"})
+SNAPSHOT_TABLES = frozenset({"users", "courses", "current_enrolments", "grade_periods"})
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType(), False),
@@ -183,7 +189,9 @@ class Warehouse:
         return self._read(table, [p for rid, p in self.versions(table, run_id) if rid == run_id])
 
     def table(self, name: str, as_of_run_id: int | None = None) -> DataFrame:
-        """A warehouse table as readers see it."""
+        """A warehouse table as readers see it. ``current_grades`` follows from the grade periods."""
+        if name == "current_grades":
+            return current_grades(self.snapshot("grade_periods", as_of_run_id))
         if name in SNAPSHOT_TABLES or name == "roles":
             return self.snapshot(name, as_of_run_id)
         return self.appended(name, as_of_run_id)
@@ -230,23 +238,29 @@ class Attempt:
         self.entries.append((table, run_id, run_ts, path))
         return path
 
-    def write_partitioned(self, table: str, df: DataFrame, runs: list[tuple[int, _dt.datetime]]) -> None:
-        """Write a new version of ``table`` for many runs at once, each row to the run of its ``updated_at``.
+    def remove(self, table: str, flagged: Callable[[DataFrame], DataFrame]) -> None:
+        """Write new versions of ``table`` without some rows, for every run that holds such rows; other runs keep theirs.
 
-        Runs that end up with no rows get an empty version. A row of no known run is an error:
-        it would be lost with the old version.
+        ``flagged`` adds the boolean column ``gone``, true for the rows to remove.
         """
-        schema = self.warehouse._schema(table)
-        known = self.warehouse.spark.createDataFrame(runs, "run_id long, _run_ts timestamp_ntz")
-        df = df.join(F.broadcast(known), F.col("updated_at") == F.col("_run_ts"), "left")
-        base = f"{self.warehouse.table_dir(table)}/attempt={self.attempt_id}"
-        (df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], F.col("run_id").cast("long"))
-           .write.mode("errorifexists").partitionBy("run_id").parquet(base))
-        if path_exists(self.warehouse.spark, f"{base}/run_id=__HIVE_DEFAULT_PARTITION__"):
-            raise ValueError(f"{table} has rows whose updated_at is no run's; nothing was committed")
-        for run_id, run_ts in runs:
+        wh = self.warehouse
+        stamps, paths = dict(wh.reported_runs()), {run_id: path for run_id, path in wh.versions(table) if path}
+        if not paths:
+            return
+
+        def rows(run_ids: Iterable[int]) -> DataFrame:
+            run = F.regexp_extract(F.col("_metadata.file_path"), r"run_id=(\d+)", 1).cast("long")
+            return flagged(wh._read(table, [paths[r] for r in run_ids]).withColumn("run_id", run))
+
+        touched = sorted(r.run_id for r in rows(paths).where("gone").select("run_id").distinct().collect())
+        if not touched:
+            return
+        base = f"{wh.table_dir(table)}/attempt={self.attempt_id}"
+        (rows(touched).where("not gone").select(*[f.name for f in wh._schema(table).fields], "run_id")
+         .write.mode("errorifexists").partitionBy("run_id").parquet(base))
+        for run_id in touched:
             path = f"{base}/run_id={run_id}"
-            self.entries.append((table, run_id, run_ts, path if path_exists(self.warehouse.spark, path) else ""))
+            self.entries.append((table, run_id, stamps[run_id], path if path_exists(wh.spark, path) else ""))
 
     def commit(self) -> None:
         self.warehouse.commit(self.entries)

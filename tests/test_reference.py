@@ -25,6 +25,7 @@ CASES = {
     "grade_changes": R.GRADE_CHANGES,
     "key_audit": R.KEY_AUDIT,
     "orphan_audit": R.ORPHAN_AUDIT,
+    "history_compaction": R.HISTORY_COMPACTION,
     "namesake_users": R.NAMESAKE_USERS,
     "lingering_deleted_users": R.LINGERING_DELETED_USERS,
     "merge_enrolments": R.MERGE_ENROLMENTS,
