@@ -258,7 +258,7 @@ def sync_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     from coursetrail.streaming.sync_stream import run_sync_stream
 
     root = scratch_folder(spark, "stream")
-    wh = run_sync_stream(spark, source_dir, f"{root}/warehouse", f"{root}/checkpoint")
+    wh = run_sync_stream(spark, source_dir, f"{root}/warehouse", f"{root}/checkpoint", all_arrived=True)
     return wh.run_report()
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from coursetrail import schemas
 from coursetrail.functions import ntz_literal
-from coursetrail.sources.exports import table_path
+from coursetrail.sources.exports import MANIFEST, MANIFEST_TABLE, table_path
 
 # Column each source table is sliced on for a parallel JDBC read.
 PARTITION_COLUMNS: dict[str, str] = {
@@ -72,8 +72,8 @@ def copy_tables_to_export(spark: SparkSession, read_table: Callable[[str], DataF
 
     Each table is partitioned by ``snapshot_at``, one folder per export, so a
     run of the sync lists and reads only its own export's files however many
-    days the folder holds. Returns (table_name, rows) as counted from what was
-    written.
+    days the folder holds. A manifest with each table's row count, taken from
+    what was written, is written last. Returns its (table_name, rows).
     """
     counts = None
     for table, schema in schemas.SOURCE_SCHEMAS.items():
@@ -88,4 +88,8 @@ def copy_tables_to_export(spark: SparkSession, read_table: Callable[[str], DataF
                    .agg(F.count(F.lit(1)).alias("rows"))
                    .select(F.lit(table).alias("table_name"), "rows"))
         counts = written if counts is None else counts.unionByName(written)
-    return counts
+    manifest = table_path(out_dir, MANIFEST_TABLE)
+    stamped = counts.withColumn("snapshot_at", ntz_literal(snapshot_at))
+    stamped.select(*MANIFEST.names).coalesce(1).write.mode("append").parquet(manifest)
+    return (spark.read.schema(MANIFEST).parquet(manifest)
+            .where(F.col("snapshot_at") == ntz_literal(snapshot_at)).select("table_name", "rows"))

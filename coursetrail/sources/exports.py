@@ -7,6 +7,9 @@ declared source schema, so a drifting file cannot change column types. A table
 partitioned by ``snapshot_at`` (``snapshot_at=<stamp>`` folders, as
 :func:`coursetrail.sources.database.copy_tables_to_export` writes) reads the
 same, and reading one export then prunes to its folder.
+
+A manifest, :data:`MANIFEST_TABLE`, may announce how many rows each table of an export has. It is
+written last. A stream needs it to tell an empty table from one that is still on its way.
 """
 
 from __future__ import annotations
@@ -16,11 +19,20 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from coursetrail import schemas
 from coursetrail.functions import ntz_literal
 
 
+MANIFEST_TABLE = "lms_export"
+MANIFEST = T.StructType([
+    T.StructField("snapshot_at", T.TimestampNTZType()),
+    T.StructField("table_name", T.StringType()),
+    T.StructField("rows", T.LongType()),
+])
+
+
 def table_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
