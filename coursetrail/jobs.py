@@ -18,8 +18,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursetrail.plans import audits, changes, maintenance, periods, reports
-from coursetrail.plans.sync import SyncOptions, enrolment_extract, grade_extract, run_daily_sync
+from coursetrail import schemas
+from coursetrail.plans import audits, changes, maintenance, periods, reconcile, reports
+from coursetrail.plans.sync import SyncOptions, enrolment_extract, grade_extract, run_daily_sync, run_stage
 from coursetrail.session import scratch_folder
 from coursetrail.sources.exports import ExportSource, export_times, read_source
 from coursetrail.sources.warehouse import Warehouse, run_id_of
@@ -189,8 +190,46 @@ def purge_deleted_users(spark: SparkSession, source_dir: str) -> DataFrame:
     return maintenance.purge_deleted_users(spark, wh, source_dir)
 
 
+def purge_courses_and_roles(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = synced_warehouse(spark, source_dir, fresh=True)
+    return maintenance.purge_courses_and_roles(spark, wh, source_dir)
+
+
+def sync_roles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The roles table of a new warehouse, completed with every role that the assignments use."""
+    wh = Warehouse(spark, scratch_folder(spark, "warehouse")).init()
+    return maintenance.sync_roles(wh, read_source(spark, source_dir, "lms_role_assignments"))
+
+
+def sync_one_stage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each stage run alone on the newest export, all four on the warehouse that the runs before it left."""
+    wh = synced_warehouse(spark, source_dir)
+    runs = wh.reported_runs()
+    if not runs:
+        return wh.run_report().drop("run_ts")
+    outcomes = []
+    for stage in schemas.STAGES:
+        before = wh.branch(scratch_folder(spark, "branch"), after=len(runs) - 1)
+        outcomes.append(run_stage(spark, before, ExportSource(spark, source_dir), runs[-1][1], stage))
+    return spark.createDataFrame([(o.stage, o.status, o.extracted, o.accepted, o.rejected) for o in outcomes],
+                                 "stage string, status string, extracted long, accepted long, rejected long")
+
+
+def reconcile_with_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the warehouse and the newest export disagree on."""
+    return reconcile.reconcile_with_source(spark, synced_warehouse(spark, source_dir), source_dir)
+
+
 # ------------------------------------------------------------------ reports
 
+def student_transcripts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.student_transcripts(synced_warehouse(spark, source_dir))
+
+
+def course_daily_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.course_daily_activity(synced_warehouse(spark, source_dir))
+
+
 def autocomplete_users(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.autocomplete_users(synced_warehouse(spark, source_dir), USER_SEARCH)
 

@@ -146,7 +146,8 @@ def apply_error_policy(checked: DataFrame, on_error: str, key_cols: Sequence[str
 
 # Column defaults of the warehouse DDL for columns a batch may omit.
 COURSE_DEFAULTS: dict[str, object] = {"visible": 1}
-ROLE_DEFAULTS: dict[str, object] = {"name": "", "shortname": "", "sortorder": 0, "archetype": ""}
+# A role's description has no declared default and is left empty, as in the seeded roles.
+ROLE_DEFAULTS: dict[str, object] = {"name": "", "shortname": "", "description": "", "sortorder": 0, "archetype": ""}
 
 
 def apply_defaults(df: DataFrame, schema, defaults: dict[str, object]) -> DataFrame:

@@ -7,10 +7,14 @@ longer read.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursetrail import schemas
 from coursetrail.functions import ntz_literal
+from coursetrail.operators.integrity import ROLE_DEFAULTS, apply_defaults
 from coursetrail.sources.exports import export_times, read_source
 from coursetrail.sources.warehouse import Warehouse
 
@@ -72,3 +76,44 @@ def purge_deleted_users(spark: SparkSession, wh: Warehouse, source_dir: str) ->
     attempt.write("users", remaining, wh.reported_runs()[-1][1])
     attempt.commit()
     return decided
+
+
+def sync_roles(wh: Warehouse, lms_role_assignments: DataFrame) -> DataFrame:
+    """Add every role that assignments use and the warehouse lacks; returns the roles table.
+
+    Only the id of such a role is known, so its other columns take their declared defaults. Ids beyond INT are left
+    out. Stored roles never change, so running this again adds nothing.
+    """
+    roles = wh.roles()
+    used = (lms_role_assignments.where(F.col("roleid").between(schemas.INT_MIN, schemas.INT_MAX))
+            .select(F.col("roleid").cast("int").alias("id")).distinct())
+    new = apply_defaults(used.join(roles, "id", "left_anti"), schemas.ROLES, ROLE_DEFAULTS)
+    attempt = wh.new_attempt()
+    attempt.write("roles", roles.unionByName(new), wh.last_run_ts() or _dt.datetime(1970, 1, 1))
+    attempt.commit()
+    return wh.roles()
+
+
+def purge_courses_and_roles(spark: SparkSession, wh: Warehouse, source_dir: str) -> DataFrame:
+    """Remove courses that the newest course export lacks, and roles, unless enrolment history refers to them.
+
+    Returns (table_name, id, purged), one row per candidate: the source exports no roles, so every role is one.
+    Hidden courses are still in the source. History rows always stay.
+    """
+    exports = export_times(spark, source_dir, tables=("lms_course",))
+    in_source = (read_source(spark, source_dir, "lms_course", exports[-1]) if exports else read_source(spark, source_dir, "lms_course"))
+    history = wh.table("current_enrolments")  # holds every id of the history
+    attempt, decided = wh.new_attempt(), None
+    stamp = wh.last_run_ts() or _dt.datetime(1970, 1, 1)
+    for table, column in (("courses", "course_id"), ("roles", "role_id")):
+        rows = wh.table(table)
+        candidates = rows.select("id")
+        if table == "courses":
+            candidates = candidates.join(in_source.select("id").distinct(), "id", "left_anti")
+        referenced = history.select(F.col(column).alias("id")).distinct().withColumn("_used", F.lit(True))
+        found = candidates.join(referenced, "id", "left").select(F.lit(table).alias("table_name"), "id", F.col("_used").isNull().alias("purged"))
+        if table == "roles" or wh.reported_runs():
+            attempt.write(table, rows.join(found.where("purged"), "id", "left_anti"), stamp)
+        decided = found if decided is None else decided.unionByName(found)
+    attempt.commit()
+    return decided

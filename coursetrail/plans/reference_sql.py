@@ -145,8 +145,8 @@ enrol_checked AS (
   FROM enrol_extract e
   LEFT JOIN la ON la.snapshot_at = e.run_ts AND la.userid = e.user_id AND la.courseid = e.course_id),
 user_course_history AS (
-  SELECT CAST(user_id AS INTEGER) AS user_id, CAST(course_id AS INTEGER) AS course_id,
-         CAST(role_id AS INTEGER) AS role_id, last_access, run_ts AS updated_at
+  SELECT TRY_CAST(user_id AS INTEGER) AS user_id, TRY_CAST(course_id AS INTEGER) AS course_id,
+         TRY_CAST(role_id AS INTEGER) AS role_id, last_access, run_ts AS updated_at
   FROM enrol_checked WHERE reason IS NULL),
 hist_user_first AS (SELECT user_id, min(updated_at) AS first_run FROM user_course_history GROUP BY user_id),
 hist_course_first AS (SELECT course_id, min(updated_at) AS first_run FROM user_course_history GROUP BY course_id),
@@ -163,8 +163,8 @@ grade_checked AS (
            THEN 'foreign_key' END AS reason
   FROM grade_extract e),
 grade_ok AS (
-  SELECT run_ts, CAST(user_id AS INTEGER) AS user_id, CAST(course_id AS INTEGER) AS course_id,
-         CAST(grade AS DECIMAL(5,2)) AS grade
+  SELECT run_ts, TRY_CAST(user_id AS INTEGER) AS user_id, TRY_CAST(course_id AS INTEGER) AS course_id,
+         TRY_CAST(grade AS DECIMAL(5,2)) AS grade
   FROM grade_checked WHERE reason IS NULL),
 enrol_runs AS (SELECT run_ts, count(*) AS n FROM enrol_extract GROUP BY run_ts),
 course_grade_history AS (
@@ -424,3 +424,72 @@ kept AS (
     AND (b.run_ts IS NULL OR g.user_id < b.user_id
          OR (g.user_id = b.user_id AND b.course_id IS NOT NULL AND g.course_id < b.course_id)))
 SELECT k.user_id, k.course_id, k.grade, k.run_ts AS updated_at FROM kept k, range(2) AS c(copy)"""
+
+
+STUDENT_TRANSCRIPTS = CTES + f""", current_grade AS (SELECT user_id, course_id, max_by(grade, (run_ts, grade)) AS grade, max(run_ts) AS graded_at
+  FROM grade_ok GROUP BY user_id, course_id),
+student AS (SELECT user_id, course_id, last_access, updated_at FROM user_course_history h WHERE role_id = 5
+  AND updated_at = (SELECT max(updated_at) FROM user_course_history n WHERE n.role_id = 5 AND n.user_id = h.user_id AND n.course_id = h.course_id))
+SELECT s.user_id, s.course_id, u.firstname || ' ' || u.lastname AS student_name, c.fullname AS course_name, g.grade, g.graded_at,
+       s.last_access, s.updated_at = {_NEWEST} AS enrolled
+FROM student s JOIN users u ON u.id = s.user_id JOIN courses c ON c.id = s.course_id
+LEFT JOIN current_grade g ON g.user_id = s.user_id AND g.course_id = s.course_id"""
+
+COURSE_DAILY_ACTIVITY = CTES + """SELECT h.updated_at AS run_ts, course_id, count(*) FILTER (role_id = 5) AS students,
+  count(*) FILTER (role_id = 3) AS teachers,
+  CASE WHEN p.run_ts IS NOT NULL
+       THEN count(*) FILTER (role_id = 5 AND last_access > p.run_ts AND last_access <= h.updated_at) END AS active_students
+FROM user_course_history h LEFT JOIN run_seq p ON p.next_run = h.updated_at GROUP BY h.updated_at, course_id, p.run_ts"""
+
+PURGE_COURSES_AND_ROLES = CTES + """SELECT 'courses' AS table_name, c.id, c.id NOT IN (SELECT course_id FROM user_course_history) AS purged
+FROM courses c WHERE c.id NOT IN (SELECT id FROM lms_course WHERE snapshot_at = (SELECT max(snapshot_at) FROM lms_course))
+UNION ALL SELECT 'roles', id, id NOT IN (SELECT role_id FROM user_course_history) FROM roles"""
+
+SYNC_ROLES = CTES + """SELECT id, name, shortname, description, sortorder, archetype FROM roles
+UNION ALL SELECT DISTINCT CAST(roleid AS INTEGER), '', '', '', 0, '' FROM lms_role_assignments
+WHERE roleid BETWEEN -2147483648 AND 2147483647 AND roleid NOT IN (SELECT id FROM roles)"""
+
+# A stage run alone knows what earlier runs stored, but nothing that only the newest export brings.
+SYNC_ONE_STAGE = CTES + f""", checked AS (
+  SELECT 'users' AS stage, reason IS NULL AS ok FROM user_checked WHERE run_ts = {_NEWEST}
+  UNION ALL SELECT 'courses', reason IS NULL FROM course_checked WHERE run_ts = {_NEWEST}
+  UNION ALL SELECT 'enrolments', coalesce(reason <> 'domain', true)
+      AND user_id IN (SELECT id FROM user_first WHERE first_run < {_NEWEST})
+      AND course_id IN (SELECT id FROM course_first WHERE first_run < {_NEWEST}) FROM enrol_checked WHERE run_ts = {_NEWEST}
+  UNION ALL SELECT 'grades', coalesce(reason NOT IN ('null', 'domain'), true)
+      AND user_id IN (SELECT user_id FROM hist_user_first WHERE first_run < {_NEWEST})
+      AND coalesce(course_id IN (SELECT course_id FROM hist_course_first WHERE first_run < {_NEWEST}), false)
+    FROM grade_checked WHERE run_ts = {_NEWEST})
+SELECT s.stage, CASE WHEN count(ok) = 0 AND s.stage IN ('users', 'courses') THEN 'skipped' ELSE 'done' END AS status,
+       count(ok) AS extracted, count(*) FILTER (ok) AS accepted, count(*) FILTER (NOT ok) AS rejected
+FROM (VALUES ('users'), ('courses'), ('enrolments'), ('grades')) s(stage) LEFT JOIN checked c ON c.stage = s.stage GROUP BY s.stage"""
+
+
+def _difference_sql(entity: str, ids: dict[str, str], source: str, stored: str, values: list[str]) -> str:
+    """Rows of one kind that the two subqueries disagree on; ``ids`` names the key column behind each id, or NULL."""
+    keys = [c for c in ids.values() if c != "NULL"]
+    out = ", ".join(f"CAST({'NULL' if c == 'NULL' else f'coalesce(s.{c}, w.{c})'} AS BIGINT) AS {name}" for name, c in ids.items())
+    differ = " OR ".join(f"s.{v} IS DISTINCT FROM w.{v}" for v in values)
+    return f"""SELECT '{entity}' AS entity, {out},
+  CASE WHEN w.{keys[0]} IS NULL THEN 'missing' WHEN s.{keys[0]} IS NULL THEN 'extra' ELSE 'different' END AS difference
+FROM ({source}) s FULL OUTER JOIN ({stored}) w ON {' AND '.join(f's.{k} = w.{k}' for k in keys)}
+WHERE s.{keys[0]} IS NULL OR w.{keys[0]} IS NULL OR {differ}"""
+
+
+RECONCILE_WITH_SOURCE = CTES + "\nUNION ALL\n".join([
+    _difference_sql("user", {"user_id": "id", "course_id": "NULL", "role_id": "NULL"},
+                    f"SELECT DISTINCT id, firstname, lastname, email, city FROM lms_user WHERE deleted = 0 AND snapshot_at = {_NEWEST}",
+                    "SELECT * FROM users", ["firstname", "lastname", "email", "city"]),
+    _difference_sql("course", {"user_id": "NULL", "course_id": "id", "role_id": "NULL"},
+                    f"""SELECT DISTINCT id, fullname, shortname, category, visible, {_epoch_sql('startdate', 'UTC')} AS startdate,
+                        {_epoch_sql('enddate', 'UTC')} AS enddate, summary FROM lms_course WHERE snapshot_at = {_NEWEST}""",
+                    "SELECT * FROM courses", ["fullname", "shortname", "category", "visible", "startdate", "enddate", "summary"]),
+    _difference_sql("enrolment", {"user_id": "user_id", "course_id": "course_id", "role_id": "role_id"},
+                    f"SELECT user_id, course_id, role_id, last_access FROM enrol_checked WHERE run_ts = {_NEWEST}",
+                    """SELECT * FROM user_course_history h WHERE updated_at = (SELECT max(updated_at) FROM user_course_history n
+                       WHERE n.user_id = h.user_id AND n.course_id = h.course_id)""", ["last_access"]),
+    _difference_sql("grade", {"user_id": "user_id", "course_id": "course_id", "role_id": "NULL"},
+                    f"""SELECT user_id, course_id, max(round(grade, 2)) AS grade FROM grade_extract
+                        WHERE run_ts = {_NEWEST} AND grade IS NOT NULL AND course_id IS NOT NULL GROUP BY user_id, course_id""",
+                    "SELECT user_id, course_id, max_by(grade, (run_ts, grade)) AS grade FROM grade_ok GROUP BY user_id, course_id", ["grade"]),
+])

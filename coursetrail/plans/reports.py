@@ -214,6 +214,45 @@ def stale_enrolments(wh: Warehouse, days: int, as_of_run_id: int | None = None)
                     .cast("long").alias("idle_days")))
 
 
+def student_transcripts(wh: Warehouse) -> DataFrame:
+    """Every course a user was ever a student of, with the current grade and state.
+
+    (user_id, course_id, student_name, course_name, grade, graded_at, last_access, enrolled): ids keep namesakes apart. grade and
+    graded_at are NULL without a grade; last_access is that of the latest run that held the student; enrolled says
+    whether that is the newest run.
+    """
+    newest = len(wh.reported_runs())
+    students = wh.table("current_enrolments").where(F.col("role_id") == schemas.STUDENT_ROLE).select(
+        "user_id", "course_id", F.col("seen_access").alias("last_access"), (F.col("last_no") == newest).alias("enrolled"))
+    users = wh.table("users").select(F.col("id").alias("user_id"), full_name("firstname", "lastname").alias("student_name"))
+    courses = wh.table("courses").select(F.col("id").alias("course_id"), F.col("fullname").alias("course_name"))
+    grades = wh.table("current_grades").withColumnRenamed("updated_at", "graded_at")
+    return (students.join(grades, ["user_id", "course_id"], "left").join(users, "user_id").join(courses, "course_id")
+            .select("user_id", "course_id", "student_name", "course_name", "grade", "graded_at", "last_access", "enrolled"))
+
+
+def _previous_runs(wh: Warehouse) -> DataFrame:
+    """(run_ts, _previous): each run's stamp and that of the run before; one row per run."""
+    stamps = [ts for _, ts in wh.reported_runs()]
+    return wh.spark.createDataFrame(list(zip(stamps, [None, *stamps])), "run_ts timestamp_ntz, _previous timestamp_ntz")
+
+
+def course_daily_activity(wh: Warehouse) -> DataFrame:
+    """Per run and course: its students, its teachers, and the students who visited since the run before.
+
+    (run_ts, course_id, students, teachers, active_students); active_students is NULL in the first run. A visit counts
+    if it is later than the previous run and not later than this one. One aggregate, combined before the shuffle.
+    """
+    students = F.col("role_id") == schemas.STUDENT_ROLE
+    history = (wh.table("user_course_history").select("course_id", "role_id", "last_access", F.col("updated_at").alias("run_ts"))
+               .join(F.broadcast(_previous_runs(wh)), "run_ts"))
+    visited = (F.col("last_access") > F.col("_previous")) & (F.col("last_access") <= F.col("run_ts"))
+    return (history.groupBy("run_ts", "course_id", "_previous")
+            .agg(F.count_if(students).alias("students"), F.count_if(F.col("role_id") == schemas.TEACHER_ROLE).alias("teachers"),
+                 F.count_if(students & visited).alias("_active"))
+            .select("run_ts", "course_id", "students", "teachers", F.when(F.col("_previous").isNotNull(), F.col("_active")).alias("active_students")))
+
+
 def export_json(df: DataFrame, out_dir: str) -> DataFrame:
     """Write a report's rows as JSON Lines to ``out_dir`` and return the written lines as ``json``.
 

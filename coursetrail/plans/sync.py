@@ -23,6 +23,7 @@ from __future__ import annotations
 import datetime as _dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,7 +35,7 @@ from coursetrail.operators import extract as X
 from coursetrail.operators import history as H
 from coursetrail.operators import integrity as C
 from coursetrail.sources.exports import ExportSource, export_times
-from coursetrail.sources.warehouse import Attempt, Warehouse
+from coursetrail.sources.warehouse import TABLE_SCHEMAS, Attempt, Warehouse
 
 
 @dataclass(frozen=True)
@@ -126,18 +127,25 @@ class RunContext:
         return df
 
     def empty(self, table: str) -> DataFrame:
-        return self.spark.createDataFrame([], self.wh._schema(table))
+        return self.spark.createDataFrame([], TABLE_SCHEMAS[table])
 
     def write(self, table: str, df: DataFrame, **kw) -> DataFrame:
         """Write a table version and return it read back, which cuts the lineage for later stages."""
         path = self.attempt.write(table, df, self.run_ts, **kw)
-        return self.spark.read.schema(self.wh._schema(table)).parquet(path)
+        return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
 
     def write_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Write several tables side by side, so that one's planning overlaps with another's tasks; all read back."""
         with ThreadPoolExecutor(len(tables)) as pool:
             return dict(zip(tables, pool.map(self.write, tables.keys(), tables.values())))
 
+    def finish(self) -> None:
+        """Write the rejects, then the run report, and commit everything at once."""
+        self.write("rejects", reduce(DataFrame.unionByName, self.rejects, self.empty("rejects")))
+        report = [(self.run_ts, o.stage, o.status, o.extracted, o.accepted, o.rejected, o.last_id) for o in self.outcomes]
+        self.write("runs", self.spark.createDataFrame(report, schemas.RUN_REPORT), single_file=True)
+        self.attempt.commit()
+
     def release(self) -> None:
         for df in self._persisted:
             df.unpersist()
@@ -311,20 +319,44 @@ def run_export(spark: SparkSession, wh: Warehouse, source: ExportSource, run_ts:
         courses = courses_stage(ctx, wh.snapshot("courses"), course_rows, counts["courses"])
         enrolments, n_enrol = enrolments_stage(ctx, users, courses, wh.snapshot("current_enrolments"))
         grades_stage(ctx, enrolments, wh.snapshot("grade_periods"), halted=(n_enrol == 0))
-        rejects = None
-        for r in ctx.rejects:
-            rejects = r if rejects is None else rejects.unionByName(r)
-        ctx.write("rejects", rejects)
-        report = spark.createDataFrame(
-            [(run_ts, o.stage, o.status, o.extracted, o.accepted, o.rejected, o.last_id) for o in ctx.outcomes],
-            schemas.RUN_REPORT)
-        ctx.write("runs", report, single_file=True)
-        ctx.attempt.commit()
+        ctx.finish()
         next_ids.update(ctx.next_ids)
     finally:
         ctx.release()
 
 
+def run_stage(spark: SparkSession, wh: Warehouse, source: ExportSource, run_ts: _dt.datetime, stage: str,
+              options: SyncOptions = SyncOptions()) -> StageOutcome:
+    """Apply one stage alone to one export, on the warehouse as it stands, and commit it as a run of its own.
+
+    The stage checks against what is stored so far: enrolments against the users and courses, grades against the
+    enrolment history. Only its own tables, the rejects and the run report get a new version, and only the source tables it needs
+    are read. Grades are never halted.
+    """
+    if stage not in schemas.STAGES:
+        raise ValueError(f"stage must be one of {schemas.STAGES}, not {stage!r}")
+    last = wh.last_run_ts()
+    if last is not None and run_ts <= last:
+        raise ValueError(f"the export of {run_ts} is not after the last run, {last}")
+    ctx = RunContext(spark, wh, source.at(run_ts), run_ts, options,
+                     {"enrolments": wh.next_id("enrolments"), "grades": wh.next_id("grades")})
+    try:
+        if stage == "users":
+            rows = checked_users(ctx)
+            users_stage(ctx, wh.snapshot("users"), rows, _counts({"users": rows})["users"])
+        elif stage == "courses":
+            rows = checked_courses(ctx)
+            courses_stage(ctx, wh.snapshot("courses"), rows, _counts({"courses": rows})["courses"])
+        elif stage == "enrolments":
+            enrolments_stage(ctx, wh.snapshot("users"), wh.snapshot("courses"), wh.snapshot("current_enrolments"))
+        else:
+            grades_stage(ctx, wh.snapshot("current_enrolments"), wh.snapshot("grade_periods"), halted=False)
+        ctx.finish()
+        return ctx.outcomes[0]
+    finally:
+        ctx.release()
+
+
 def run_daily_sync(spark: SparkSession, source_dir: str, warehouse_dir: str,
                    options: SyncOptions = SyncOptions(),
                    snapshot_at: _dt.datetime | None = None) -> Warehouse:

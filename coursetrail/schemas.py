@@ -228,6 +228,7 @@ ROLE_SEED: tuple[tuple[int, str], ...] = ((1, "manager"), (3, "teacher"), (5, "s
 # Role ids copied by the enrolment stage: teachers and students.
 ENROLLED_ROLES: tuple[int, ...] = (3, 5)
 STUDENT_ROLE = 5
+TEACHER_ROLE = 3
 COURSE_CONTEXT_LEVEL = 50
 
 # Column limits of the warehouse DDL.

@@ -3,7 +3,7 @@
 Parquet has no MERGE, DELETE or atomic overwrite, so every run writes new files
 and never replaces old ones::
 
-    <root>/roles/                                   seeded once by init_warehouse
+    <root>/roles/                                   the three roles it starts with
     <root>/<table>/attempt=<uuid>/run_id=<run>/     what one attempt of a run wrote
     <root>/_commits/                                one small file per commit
 
@@ -55,6 +55,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("action", T.StringType(), False),
     ]),
     "runs": schemas.RUN_REPORT,
+    "roles": schemas.ROLES,
 }
 
 # Whole-table versions: reading one means reading the version of the newest run.
@@ -104,7 +105,7 @@ class Warehouse:
 
     def init(self) -> "Warehouse":
         """Create the warehouse if absent: the roles lookup is written once, the rest starts empty."""
-        roles_dir = self.table_dir("roles")
+        roles_dir = f"{self.table_dir('roles')}/seed"
         if not path_exists(self.spark, roles_dir):
             self.spark.createDataFrame(
                 [(rid, "", short, "", rid, short) for rid, short in schemas.ROLE_SEED], schemas.ROLES,
@@ -159,24 +160,34 @@ class Warehouse:
     # ------------------------------------------------------------ readers
 
     def _read(self, table: str, paths: list[str]) -> DataFrame:
-        schema = self._schema(table)
+        schema = TABLE_SCHEMAS[table]
         paths = [p for p in paths if p]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _schema(self, table: str) -> T.StructType:
-        if table == "roles":
-            return schemas.ROLES
-        return TABLE_SCHEMAS[table]
+    def roles(self, as_of_run_id: int | None = None) -> DataFrame:
+        """The roles lookup: its newest version (up to ``as_of_run_id``), or the seeded roles if it never changed."""
+        changed = [c.path for c in self.commits() if c.table_name == "roles" and (as_of_run_id is None or c.run_id <= as_of_run_id)]
+        return self.spark.read.schema(schemas.ROLES).parquet(changed[-1] if changed else f"{self.table_dir('roles')}/seed")
+
+    def branch(self, root: str, after: int) -> "Warehouse":
+        """A warehouse at ``root`` that starts as this one stood after its first ``after`` runs, and shares its files.
 
-    def roles(self) -> DataFrame:
-        return self.spark.read.schema(schemas.ROLES).parquet(self.table_dir("roles"))
+        What is written to either one later stays unseen by the other.
+        """
+        runs = {run_id for run_id, _ in self.reported_runs()[:after]}
+        entries = [(table, run_id, run_ts, path) for run_id, run_ts in self.reported_runs() if run_id in runs
+                   for table in TABLE_SCHEMAS if table != "roles" for version, path in self.versions(table, run_id) if version == run_id]
+        branch = Warehouse(self.spark, root).init()
+        if entries:
+            branch.commit(entries)
+        return branch
 
     def snapshot(self, table: str, as_of_run_id: int | None = None) -> DataFrame:
         """The whole-table version left by the newest reported run (up to ``as_of_run_id``)."""
         if table == "roles":
-            return self.roles()
+            return self.roles(as_of_run_id)
         versions = self.versions(table, as_of_run_id)
         return self._read(table, [versions[-1][1]] if versions else [])
 
@@ -229,7 +240,7 @@ class Attempt:
     def write(self, table: str, df: DataFrame, run_ts: _dt.datetime, *, single_file: bool = False) -> str:
         """Write ``df`` as ``table``'s version for the run and return the folder."""
         run_id = run_id_of(run_ts)
-        schema = self.warehouse._schema(table)
+        schema = TABLE_SCHEMAS[table]
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         if single_file:
             out = out.coalesce(1)
@@ -256,7 +267,7 @@ class Attempt:
         if not touched:
             return
         base = f"{wh.table_dir(table)}/attempt={self.attempt_id}"
-        (rows(touched).where("not gone").select(*[f.name for f in wh._schema(table).fields], "run_id")
+        (rows(touched).where("not gone").select(*[f.name for f in TABLE_SCHEMAS[table].fields], "run_id")
          .write.mode("errorifexists").partitionBy("run_id").parquet(base))
         for run_id in touched:
             path = f"{base}/run_id={run_id}"

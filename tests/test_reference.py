@@ -45,6 +45,12 @@ CASES = {
     "sync_rejects": R.SYNC_REJECTS,
     "reject_summary": R.REJECT_SUMMARY,
     "grade_distribution_by_course": R.grade_distribution_by_course_sql(jobs.ROSTER_COURSE_SEARCH),
+    "student_transcripts": R.STUDENT_TRANSCRIPTS,
+    "course_daily_activity": R.COURSE_DAILY_ACTIVITY,
+    "purge_courses_and_roles": R.PURGE_COURSES_AND_ROLES,
+    "sync_roles": R.SYNC_ROLES,
+    "sync_one_stage": R.SYNC_ONE_STAGE,
+    "reconcile_with_source": R.RECONCILE_WITH_SOURCE,
     "stale_enrolments": R.stale_enrolments_sql(jobs.STALE_AFTER_DAYS),
 }
 
