@@ -315,8 +315,10 @@ def run_export(spark: SparkSession, wh: Warehouse, source: ExportSource, run_ts:
         # The two dimension batches are independent, so one job counts both.
         user_rows, course_rows = checked_users(ctx), checked_courses(ctx)
         counts = _counts({"users": user_rows, "courses": course_rows})
-        users = users_stage(ctx, wh.snapshot("users"), user_rows, counts["users"])
-        courses = courses_stage(ctx, wh.snapshot("courses"), course_rows, counts["courses"])
+        with ThreadPoolExecutor(2) as pool:
+            users_done = pool.submit(users_stage, ctx, wh.snapshot("users"), user_rows, counts["users"])
+            courses = courses_stage(ctx, wh.snapshot("courses"), course_rows, counts["courses"])
+            users = users_done.result()
         enrolments, n_enrol = enrolments_stage(ctx, users, courses, wh.snapshot("current_enrolments"))
         grades_stage(ctx, enrolments, wh.snapshot("grade_periods"), halted=(n_enrol == 0))
         ctx.finish()

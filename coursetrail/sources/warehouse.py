@@ -14,11 +14,13 @@ holds its version for that run. A run commits once, after all of its data and
 its run report are written, so a run that stopped half-way is never seen.
 Readers use only runs whose report is committed; for a (table, run) pair the
 latest commit wins, which is how maintenance jobs replace a run's version.
+Tables that are merged by key are bucketed by it (``buckets=<n>`` below ``run_id``).
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -61,6 +63,14 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
 # Whole-table versions: reading one means reading the version of the newest run.
 SNAPSHOT_TABLES = frozenset({"users", "courses", "current_enrolments", "grade_periods"})
 
+# Tables that every run merges by key. Their files are bucketed by it, so that a merge shuffles only the run's own rows.
+MERGE_KEYS: dict[str, tuple[str, ...]] = {
+    "users": ("id",),
+    "courses": ("id",),
+    "current_enrolments": ("user_id", "course_id", "role_id"),
+    "grade_periods": ("user_id", "course_id", "grade"),
+}
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType(), False),
     T.StructField("table_name", T.StringType(), False),
@@ -75,6 +85,11 @@ def run_id_of(run_ts: _dt.datetime) -> int:
     return (run_ts - _dt.datetime(1970, 1, 1)) // _dt.timedelta(microseconds=1)
 
 
+def _entry_name() -> str:
+    """An unused name in the session's own catalog."""
+    return f"spark_catalog.default.coursetrail_{uuid.uuid4().hex}"
+
+
 @dataclass(frozen=True)
 class Commit:
     seq: int
@@ -189,7 +204,20 @@ class Warehouse:
         if table == "roles":
             return self.roles(as_of_run_id)
         versions = self.versions(table, as_of_run_id)
-        return self._read(table, [versions[-1][1]] if versions else [])
+        path = versions[-1][1] if versions else ""
+        buckets = re.search(r"/buckets=(\d+)$", path)
+        return self._read_buckets(table, path, int(buckets[1])) if buckets else self._read(table, [path])
+
+    def _read_buckets(self, table: str, path: str, buckets: int) -> DataFrame:
+        """A bucketed version. Only a catalog entry tells Spark of buckets, so one exists while the read is planned."""
+        name, keys = _entry_name(), ", ".join(MERGE_KEYS[table])
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TABLE_SCHEMAS[table].fields)
+        location = path.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({keys}) INTO {buckets} BUCKETS LOCATION '{location}'")
+        try:
+            return self.spark.table(name)
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")  # an external table's files stay
 
     def appended(self, table: str, as_of_run_id: int | None = None) -> DataFrame:
         """Every row appended to ``table`` by reported runs (up to ``as_of_run_id``)."""
@@ -245,7 +273,14 @@ class Attempt:
         if single_file:
             out = out.coalesce(1)
         path = self.path(table, run_id)
-        out.write.mode("errorifexists").parquet(path)
+        if table in MERGE_KEYS:
+            spark, name = self.warehouse.spark, _entry_name()
+            buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            path = f"{path}/buckets={buckets}"
+            out.write.format("parquet").bucketBy(buckets, *MERGE_KEYS[table]).option("path", path).saveAsTable(name)
+            spark.sql(f"DROP TABLE {name}")
+        else:
+            out.write.mode("errorifexists").parquet(path)
         self.entries.append((table, run_id, run_ts, path))
         return path
 

@@ -85,3 +85,19 @@ def test_copied_exports_are_partitioned_per_day_and_read_back_whole(spark, src_d
     one_day = read_source(spark, out, "lms_user", days[0]).select("id")
     assert "PartitionFilters: [isnotnull(snapshot_at" in plan_of(one_day)
     assert read_source(spark, out, "lms_user").where(F.col("snapshot_at").isNull()).count() == 0
+
+
+def test_merges_shuffle_only_the_runs_own_rows(spark, src_dir):
+    from pyspark.sql import functions as F
+
+    from coursetrail.operators import history as H
+
+    wh = jobs.synced_warehouse(spark, src_dir)
+    stamp, newest = F.lit(None).cast("timestamp_ntz"), wh.reported_runs()[-1][0]
+    enrolments = wh.appended_in("user_course_history", newest)
+    grades = wh.appended_in("course_grade_history", newest).withColumn("copies", F.lit(1))
+    for merged in (H.merge_current_enrolments(wh.snapshot("current_enrolments"), enrolments, stamp, 4),
+                   H.merge_grade_periods(wh.snapshot("grade_periods"), grades, stamp, 4)):
+        plan = plan_of(merged)
+        assert "Bucketed: true" in plan and plan.count("Exchange") == 1, plan
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("coursetrail")]
