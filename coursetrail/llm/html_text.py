@@ -26,7 +26,7 @@ _CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "nav",
                "table", "tr", "tbody", "ul", "ol", "dl", "figure", "blockquote", "details"}
 _BLOCKS = _CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre", "hr", "br", "th",
                          "figcaption", "caption", "address", "summary"}
-_LEFT_OUT = {"nav", "footer", "aside", "form", "head", "button", "dialog", "menu"}
+_LEFT_OUT = {"nav", "footer", "aside", "head", "button", "dialog", "menu"}
 #: Words in a class or id that mark menus, notices, adverts and readers' comments; ``has-sidebar`` only tells of one.
 _MARKS = re.compile(
     r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|sidebar\w*|side|footer\w*|cookies?"
@@ -73,7 +73,7 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, bool, bool, str]]
                 continue
             names = {k.lower(): a or b or c for k, a, b, c in _NAMES.findall(token[4])} if token[4] else {}
             marked = [v for v in names.values() if _MARKS.search(v)]
-            if marked and tag not in ("html", "body"):
+            if (marked or tag == "form") and tag not in ("html", "body"):  # some sites wrap the whole page in a form
                 marks[len(paths)] = any(_READERS.search(v) for v in marked)
             path = paths[opened[-1]]
             # An article's own header holds its title; any other header belongs to the site.
@@ -91,8 +91,9 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, bool, bool, str]]
     if at < len(page):
         found.append((opened[-1], links > 0, headline, page[at:]))
     own = [0] * len(paths)
+    running = any(text.strip() for box, link, _, text in found if not link and not closed[box])
     for box, link, _, text in found:
-        if not link and not closed[box]:
+        if not (link and running) and not closed[box]:
             own[box] += len(text.strip())
     out = left_out(paths, parents, closed, marks, own)
     for box, link, title, text in found:
@@ -132,12 +133,16 @@ def left_out(paths: list[tuple[str, ...]], parents: list[int], closed: list[bool
 
 
 def container_scores(stretches: list) -> tuple[dict[tuple[str, ...], int], tuple[str, ...] | None]:
-    """(letters of running text that each container holds at any depth, container of the headline). Text in links doesn't count."""
+    """(letters of running text that each container holds at any depth, container of the headline).
+
+    Text in links counts only if there is no other.
+    """
     own: dict[tuple[str, ...], int] = {}
     title = None
+    running = any(text.strip() for _, out, link, _, text in stretches if not out and not link)
     for path, out, link, headline, text in stretches:
         n = 0 if out else len(text.strip())
-        if n and not link:
+        if n and not (link and running):
             own[path] = own.get(path, 0) + n
         if n and headline and title is None:
             title = path

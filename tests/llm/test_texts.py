@@ -75,6 +75,16 @@ def test_a_wrapper_named_after_its_layout_keeps_the_article(name, tag):
     assert html_text.main_text(page, None) == ("The story goes on. " * 9).strip()
 
 
+def test_a_page_in_a_form_and_an_article_of_links():
+    story = "The story goes on and on. " * 9
+    form = f'<form id="aspnetForm"><div class="top"><a href="/">Home</a></div><div><p>{story}</p></div><div class="newsletter">Join us</div></form>'
+    assert html_text.main_text(f"<html><body>{form}</body></html>", None) == story.strip()
+    asked = f"<html><body><article><p>{story}</p><form><label>Your address</label></form></article></body></html>"
+    assert html_text.main_text(asked, None) == story.strip()
+    links = '<html><body><nav><a href="/">Home</a></nav><article><p><a href="1">First part</a></p><p><a href="2">Second part</a></p></article></body></html>'
+    assert html_text.main_text(links, None) == "First part\nSecond part"
+
+
 def test_pages_keep_their_headline_and_all_sections(spark):
     story, more = ("The story goes on. " * 20).strip(), ("Then it turns. " * 20).strip()
     pages = {1: f'<body><div class="post"><h1>Head</h1><div class="entry"><p>{story}</p></div></div></body>',
