@@ -33,20 +33,29 @@ def plain(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
-def gram_hashes(codes: np.ndarray) -> np.ndarray:
-    """Hash of the ``GRAM`` code points from each position on."""
+def gram_hashes(codes: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` code points from each position on, put together from stretches of 1, 2, 4 and so on."""
     base = np.uint64(0x9E3779B97F4A7C15)
-    one = codes.astype(np.uint64) + np.uint64(1)
-    two = one[:-1] * base + one[1:]
-    four = two[:-2] * base + two[2:]
-    eight = four[:-4] * base + four[4:]
-    return mix(eight[:-4] * base + four[8:])
+    stretch, width = codes.astype(np.uint64) + np.uint64(1), 1
+    found, length = np.zeros(len(codes), dtype=np.uint64), 0
+    while length < size:
+        if size & width:
+            fits = max(0, len(codes) - length - width + 1)
+            found, length = found[:fits] * base + stretch[length : length + fits], length + width
+        stretch, width = stretch[:-width] * base + stretch[width:], 2 * width
+    return mix(found)
+
+
+def gram_size(letters_of_item: int) -> int:
+    """The longest q-grams, up to ``GRAM``, of which an item that was edited as much as allowed still keeps one."""
+    return min(GRAM, letters_of_item // (int(letters_of_item * EDIT_SHARE) + 1))
 
 
 @dataclass
 class Items:
-    """Some benchmark items and an index of their q-grams."""
+    """Some benchmark items and an index of their q-grams, which have ``size`` letters."""
 
+    size: int
     ids: np.ndarray
     texts: list[str]
     grams: np.ndarray
@@ -57,12 +66,21 @@ class Items:
     least: np.ndarray
 
     @classmethod
-    def of(cls, ids: list[int], raw: list[str]) -> Items:
+    def of(cls, ids: list[int], raw: list[str]) -> list[Items]:
+        """One index for each size of q-grams that the items need. Items below ``GRAM`` letters are left out."""
         texts = [plain(t) for t in raw]
+        groups: dict[int, list[tuple[int, str]]] = {}
+        for item, text in zip(ids, texts, strict=True):
+            if len(text) >= GRAM:
+                groups.setdefault(gram_size(len(text)), []).append((item, text))
+        return [cls._index(size, *map(list, zip(*rows))) for size, rows in sorted(groups.items())]
+
+    @classmethod
+    def _index(cls, size: int, ids: list[int], texts: list[str]) -> Items:
         part = letters(texts)
-        hashes = gram_hashes(part.codes)
+        hashes = gram_hashes(part.codes, size)
         sizes = part.ends - part.starts
-        counts = np.maximum(sizes - GRAM + 1, 0)
+        counts = sizes - size + 1
         item = np.repeat(np.arange(len(texts)), counts)
         offset = np.arange(len(item)) - np.repeat(np.cumsum(counts) - counts, counts)
         grams = hashes[part.starts[item] + offset]
@@ -70,15 +88,15 @@ class Items:
         known = np.zeros(1 << _FILTER_BITS, dtype=bool)
         known[grams >> np.uint64(64 - _FILTER_BITS)] = True
         edits = (sizes * EDIT_SHARE).astype(np.int64)
-        return cls(np.array(ids, dtype=np.int64), texts, grams[order], item[order], offset[order], known, edits,
-                   np.maximum(sizes - GRAM + 1 - GRAM * edits, 1))
+        return cls(size, np.array(ids, dtype=np.int64), texts, grams[order], item[order], offset[order], known, edits,
+                   counts - size * edits)
 
     def regions(self, texts: list[str]) -> Iterator[tuple[int, int, int, int]]:
         """(text, item, first start, last start) of each region with enough q-grams in a band of diagonals."""
         part = letters(texts)
-        if not len(self.grams) or len(part.codes) < GRAM:
+        if len(part.codes) < self.size:
             return
-        hashes = gram_hashes(part.codes)
+        hashes = gram_hashes(part.codes, self.size)
         at = np.flatnonzero(self.filter[hashes >> np.uint64(64 - _FILTER_BITS)])
         low, high = (np.searchsorted(self.grams, hashes[at], side=s) for s in ("left", "right"))
         at, low, count = at[high > low], low[high > low], (high - low)[high > low]
@@ -146,11 +164,13 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in small_batches(batch, _SLICE_BYTES):
-                    hits = shared.value.find([plain(t) for t in part.column(1).to_pylist()])
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column(0).take(pa.array([t for t, _ in hits], pa.int64())), pa.array(shared.value.ids[[i for _, i in hits]] if hits else [], pa.int64()),
-                         pa.array([n for n, _ in hits.values()], pa.int32()), pa.array([s for _, s in hits.values()], pa.int64())],
-                        ["doc_id", "item_id", "edits", "start"])
+                    texts = [plain(t) for t in part.column(1).to_pylist()]
+                    for items in shared.value:
+                        hits = items.find(texts)
+                        yield pa.RecordBatch.from_arrays(
+                            [part.column(0).take(pa.array([t for t, _ in hits], pa.int64())), pa.array(items.ids[[i for _, i in hits]] if hits else [], pa.int64()),
+                             pa.array([n for n, _ in hits.values()], pa.int32()), pa.array([s for _, s in hits.values()], pa.int64())],
+                            ["doc_id", "item_id", "edits", "start"])
 
         part = texts.mapInArrow(run, "doc_id long, item_id long, edits int, start long")
         found = part if found is None else found.unionByName(part)

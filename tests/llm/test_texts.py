@@ -139,3 +139,16 @@ def test_benchmark_items_are_found_with_edits(spark, texts):
     assert sorted((r.doc_id, r.item_id, r.edits) for r in decontaminate.find_items(docs, benchmark).collect()) == [(1, 7, 0), (2, 7, 2)]
     assert decontaminate.find_items(docs, benchmark.limit(0)).count() == 0
     assert sorted(r.doc_id for r in decontaminate.without_benchmark(docs, benchmark).collect()) == [3, 4, 5]
+
+
+def test_edited_items_of_every_length_are_found():
+    rng = random.Random(8)
+    for length in range(decontaminate.GRAM, 130):
+        item = "".join(rng.choice("abcdefghij") for _ in range(length))
+        edits = int(length * decontaminate.EDIT_SHARE)
+        copy = list(item)
+        for place in sorted(rng.sample(range(length), edits), reverse=True):
+            copy[place : place + 1] = rng.choice(["", "z", copy[place] + "y"])
+        text = "".join(rng.choice("klmnop ") for _ in range(200)) + "".join(copy) + "".join(rng.choice("klmnop ") for _ in range(200))
+        found = {k: n for index in decontaminate.Items.of([7], [item]) for k, (n, _) in index.find([decontaminate.plain(text), "something else"]).items()}
+        assert list(found) == [(0, 0)] and found[0, 0] <= edits, length
