@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursetrail.llm.numbering import running_total
+from coursetrail.llm.scratch import written
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLANKS = " \t\n\x0b\x0c\r"
@@ -155,7 +156,9 @@ def mix(docs: DataFrame, weight: Callable[[int], float], block_words: int = BLOC
     has no words and no spans. Repeated rows count as documents of their own. An empty corpus gives an empty mix.
     The same documents always give the same mix. One row for each source comes to the driver.
     """
-    sized = running_total(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "size", "source", "doc_id", "size")
+    # Written first: dealing out rows by range reads them twice.
+    sizes = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    sized = running_total(sizes, "size", "source", "doc_id", "size")
     found = sized.groupBy("source").agg(F.sum("size").alias("size"), F.min("start").alias("first")).collect()
     found.sort(key=lambda r: (r.source is None, r.source or ""))
     targets = target_sizes([r.size for r in found], [weight(i) for i in range(len(found))])
