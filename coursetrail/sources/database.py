@@ -1,9 +1,9 @@
 """Copying the live LMS database into a dated export.
 
 :func:`jdbc_table_reader` reads each source table over JDBC in parallel slices
-of its id range; :func:`copy_tables_to_export` stamps the rows with the export
+of about equal size; :func:`copy_tables_to_export` stamps the rows with the export
 time and appends them to ``<out_dir>/<table>.parquet/``, the layout the sync
-reads. Each table is read once, so the export is as consistent as the
+reads. Each table's rows are read once, so the export is as consistent as the
 database's own reads allow; the sync's integrity checks catch rows that point
 at rows another table did not yet have.
 """
@@ -43,26 +43,32 @@ DATABASE_TABLES: dict[str, str] = {
 }
 
 
+def slice_conditions(ids: DataFrame, column: str, slices: int) -> list[str]:
+    """SQL conditions that cut a table into up to ``slices`` parts with about equally many rows each.
+
+    ``ids`` holds the column alone. The bounds are approximate quantiles, so ids that bunch up don't make one
+    large part. Every row, those without an id too, is in exactly one part. An id with many rows can't be cut.
+    """
+    shares = [k / slices for k in range(1, slices)]
+    bounds = sorted(set(ids.approxQuantile(column, shares, 1 / (10 * slices)))) if shares else []
+    cuts = [int(b) for b in bounds]
+    if not cuts:
+        return ["1 = 1"]
+    inner = [f"{column} > {a} AND {column} <= {b}" for a, b in zip(cuts, cuts[1:])]
+    return [f"{column} <= {cuts[0]} OR {column} IS NULL", *inner, f"{column} > {cuts[-1]}"]
+
+
 def jdbc_table_reader(spark: SparkSession, url: str, properties: dict[str, str],
                       num_partitions: int = 64) -> Callable[[str], DataFrame]:
-    """A reader of source tables over JDBC, each split into ``num_partitions`` id-range slices.
+    """A reader of source tables over JDBC, each in ``num_partitions`` slices of about equally many rows.
 
-    The id bounds come from one ``min``/``max`` query per table; rows outside
-    them still land in the first or last slice.
+    The slices' bounds come from one read of the id column alone (see :func:`slice_conditions`).
     """
     def read(table: str) -> DataFrame:
-        db_table = DATABASE_TABLES[table]
-        col = PARTITION_COLUMNS[table]
-        bounds = spark.read.jdbc(
-            url, f"(SELECT MIN({col}) AS lo, MAX({col}) AS hi FROM {db_table}) b", properties=properties
-        ).collect()[0]
+        db_table, column = DATABASE_TABLES[table], PARTITION_COLUMNS[table]
+        ids = spark.read.jdbc(url, f"(SELECT {column} FROM {db_table}) ids", properties=properties)
         columns = [f.name for f in schemas.SOURCE_SCHEMAS[table].fields if f.name != "snapshot_at"]
-        if bounds.lo is None:
-            df = spark.read.jdbc(url, db_table, properties=properties)
-        else:
-            df = spark.read.jdbc(url, db_table, column=col, lowerBound=int(bounds.lo), upperBound=int(bounds.hi) + 1,
-                                 numPartitions=num_partitions, properties=properties)
-        return df.select(*columns)
+        return spark.read.jdbc(url, db_table, predicates=slice_conditions(ids, column, num_partitions), properties=properties).select(*columns)
     return read
 
 

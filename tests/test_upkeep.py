@@ -14,6 +14,7 @@ from coursetrail.plans import maintenance, reports
 from coursetrail.plans.periods import compact_history
 from coursetrail.plans.reconcile import reconcile_with_source
 from coursetrail.plans.sync import run_daily_sync, run_stage
+from coursetrail.sources.database import slice_conditions
 from coursetrail.sources.exports import ExportSource, read_source
 from coursetrail.sources.warehouse import Warehouse
 
@@ -122,3 +123,11 @@ def test_transcripts_and_activity(four_runs):
     assert rows[3, 10][-1] is False and rows[5, 20][2:] == (None, None, None, True) and len(rows) == 5
     activity = {(r.run_ts, r.course_id): tuple(r)[2:] for r in reports.course_daily_activity(wh).collect()}
     assert activity == {(RUN1, 10): (3, 1, None), (RUN1, 20): (2, 0, None), (RUN2, 10): (1, 1, 0), (RUN2, 20): (2, 0, 0)}
+
+
+def test_database_slices_are_even_and_hold_every_row_once(spark):
+    # Most ids lie close together, a few far beyond, and some are missing.
+    ids = spark.range(2000).selectExpr("CASE WHEN id < 1900 THEN id WHEN id < 1990 THEN id * 1000000 END AS userid")
+    sizes = [ids.where(condition).count() for condition in slice_conditions(ids, "userid", 8)]
+    assert len(sizes) == 8 and sum(sizes) == 2000 and max(sizes) < 320
+    assert slice_conditions(ids.limit(0), "userid", 8) == ["1 = 1"] and slice_conditions(ids, "userid", 1) == ["1 = 1"]
