@@ -143,7 +143,13 @@ class Warehouse:
         return self._log_cache
 
     def commit(self, entries: list[tuple[str, int, _dt.datetime, str]]) -> None:
-        """Make the given (table, run_id, run_ts, path) versions visible, all at once."""
+        """Make the given (table, run_id, run_ts, path) versions visible, all at once.
+
+        Refused if another writer has committed since this object read the log: the versions would undo its work.
+        """
+        known, self._log_cache = len(self.commits()), None
+        if len(self.commits()) != known:
+            raise RuntimeError(f"another job has written to {self.root} in the meantime; nothing was committed, run this one again")
         seq = max((c.seq for c in self.commits()), default=0) + 1
         rows = [(seq, t, rid, ts, p) for t, rid, ts, p in entries]
         (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)

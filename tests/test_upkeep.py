@@ -131,3 +131,15 @@ def test_database_slices_are_even_and_hold_every_row_once(spark):
     sizes = [ids.where(condition).count() for condition in slice_conditions(ids, "userid", 8)]
     assert len(sizes) == 8 and sum(sizes) == 2000 and max(sizes) < 320
     assert slice_conditions(ids.limit(0), "userid", 8) == ["1 = 1"] and slice_conditions(ids, "userid", 1) == ["1 = 1"]
+
+
+def test_a_job_that_another_overtook_commits_nothing(four_runs, spark, tmp_path):
+    root = four_runs[0].branch(str(tmp_path / "wh"), after=1).root
+    slow, fast = Warehouse(spark, root), Warehouse(spark, root)
+    users = slow.table("users")
+    attempt = slow.new_attempt()
+    attempt.write("users", users.where("id = 1"), RUN1)
+    maintenance.sync_roles(fast, read_source(spark, four_runs[1], "lms_role_assignments"))
+    with pytest.raises(RuntimeError, match="another job"):
+        attempt.commit()
+    assert Warehouse(spark, root).table("users").count() == 4
