@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursetrail import schemas
-from coursetrail.plans import audits, changes, maintenance, periods, reconcile, reports
+from coursetrail.plans import audits, changes, maintenance, periods, reconcile, reports, suggestions
 from coursetrail.plans.sync import SyncOptions, enrolment_extract, grade_extract, run_daily_sync, run_stage
 from coursetrail.session import scratch_folder
+from coursetrail.sources import archive
 from coursetrail.sources.exports import ExportSource, export_times, read_source
 from coursetrail.sources.warehouse import Warehouse, run_id_of
 
@@ -238,6 +239,11 @@ def autocomplete_courses(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.autocomplete_courses(synced_warehouse(spark, source_dir), COURSE_SEARCH)
 
 
+def suggestion_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The prepared suggestions for every two or three typed characters."""
+    return suggestions.write_suggestions(synced_warehouse(spark, source_dir), scratch_folder(spark, "suggestions"))
+
+
 def grades_by_user(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.grades_by_user(synced_warehouse(spark, source_dir), GRADE_USER_SEARCH)
 
@@ -316,3 +322,8 @@ def snapshot_from_database(spark: SparkSession, source_dir: str) -> DataFrame:
     out_dir = scratch_folder(spark, "export")
     stamp = newest + _dt.timedelta(days=1)
     return copy_tables_to_export(spark, current_table, out_dir, stamp)
+
+
+def archive_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every export archived as its changes against the one before; returns how many rows changed."""
+    return archive.archive_exports(spark, source_dir, scratch_folder(spark, "archive"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from coursetrail.functions.text import FOLD_FROM, FOLD_TO, contains_pattern
+from coursetrail.schemas import SOURCE_SCHEMAS
 
 
 def _q(text: str) -> str:
@@ -493,3 +494,28 @@ RECONCILE_WITH_SOURCE = CTES + "\nUNION ALL\n".join([
                         WHERE run_ts = {_NEWEST} AND grade IS NOT NULL AND course_id IS NOT NULL GROUP BY user_id, course_id""",
                     "SELECT user_id, course_id, max_by(grade, (run_ts, grade)) AS grade FROM grade_ok GROUP BY user_id, course_id", ["grade"]),
 ])
+
+SUGGESTION_TABLE = CTES + f""", names AS (
+  SELECT 'user' AS kind, id, firstname || ' ' || lastname AS name FROM users UNION ALL SELECT 'course', id, fullname FROM courses),
+folded AS (SELECT *, {fold_sql('name')} AS folded FROM names),
+texts AS (SELECT DISTINCT kind, id, name, substring(folded, CAST(start AS INTEGER), size) AS text
+          FROM (SELECT *, unnest(range(1, length(folded))) AS start FROM folded) f, (VALUES (2), (3)) AS s(size)
+          WHERE start + size - 1 <= length(folded))
+SELECT kind, text, count(*) AS matches, list(id ORDER BY id)[:10] AS ids, list(name ORDER BY id)[:10] AS names
+FROM texts WHERE NOT regexp_matches(text, '[%_\\\\]') GROUP BY kind, text"""
+
+
+def _archived_sql(table: str, columns: list[str]) -> str:
+    """Rows of ``table`` that each export added, removed or left alone, from its copies before and now."""
+    cols = ", ".join(columns)
+    return f"""SELECT '{table}' AS table_name, r.run_ts AS snapshot_at, coalesce(sum(greatest(b - a, 0)), 0) AS added,
+  coalesce(sum(greatest(a - b, 0)), 0) AS removed, coalesce(sum(least(a, b)), 0) AS unchanged
+FROM runs r LEFT JOIN (
+  SELECT {cols}, run_ts, count(*) FILTER (NOT new) AS a, count(*) FILTER (new) AS b FROM (
+    SELECT {cols}, snapshot_at AS run_ts, true AS new FROM {table}
+    UNION ALL SELECT {cols}, next_run, false FROM {table} JOIN run_seq ON run_ts = snapshot_at) x
+  GROUP BY ALL) c ON c.run_ts = r.run_ts GROUP BY r.run_ts"""
+
+
+ARCHIVE_EXPORTS = CTES + "\nUNION ALL\n".join(
+    _archived_sql(t, [f.name for f in schema if f.name != "snapshot_at"]) for t, schema in SOURCE_SCHEMAS.items())

@@ -51,6 +51,8 @@ CASES = {
     "sync_roles": R.SYNC_ROLES,
     "sync_one_stage": R.SYNC_ONE_STAGE,
     "reconcile_with_source": R.RECONCILE_WITH_SOURCE,
+    "suggestion_table": R.SUGGESTION_TABLE,
+    "archive_exports": R.ARCHIVE_EXPORTS,
     "stale_enrolments": R.stale_enrolments_sql(jobs.STALE_AFTER_DAYS),
 }
 
