@@ -14,12 +14,13 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursetrail import schemas
-from coursetrail.plans import audits, changes, maintenance, periods, reconcile, reports, suggestions
+from coursetrail.plans import audits, changes, maintenance, masking, periods, reconcile, reports, suggestions
 from coursetrail.plans.sync import SyncOptions, enrolment_extract, grade_extract, run_daily_sync, run_stage
 from coursetrail.session import scratch_folder
 from coursetrail.sources import archive
@@ -327,3 +328,8 @@ def snapshot_from_database(spark: SparkSession, source_dir: str) -> DataFrame:
 def archive_exports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every export archived as its changes against the one before; returns how many rows changed."""
     return archive.archive_exports(spark, source_dir, scratch_folder(spark, "archive"))
+
+
+def masked_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All exports copied with users made unrecognisable, under a new key that is then forgotten; returns the copy's users."""
+    return masking.masked_exports(spark, source_dir, scratch_folder(spark, "masked"), secrets.token_hex(32))
