@@ -105,7 +105,7 @@ def _rejects(checked: DataFrame, run_ts: _dt.datetime, stage: str, user_col: str
 class RunContext:
     """What one run reads and writes."""
 
-    def __init__(self, spark: SparkSession, wh: Warehouse, source: ExportSource, run_ts: _dt.datetime,
+    def __init__(self, spark: SparkSession, wh: Warehouse, source: ExportSource | None, run_ts: _dt.datetime,
                  options: SyncOptions, next_ids: dict[str, int]):
         self.spark = spark
         self.run_no = len(wh.reported_runs()) + 1
@@ -227,6 +227,22 @@ ENROLMENT_KEY = ["user_id", "course_id", "role_id"]
 GRADE_ORDER = ["user_id", "course_id", "grade"]
 
 
+def store_enrolments(ctx: RunContext, rows: DataFrame, current_prev: DataFrame, batch: DataFrame,
+                     by_bucket: dict[int, int] | None = None) -> DataFrame:
+    """Append a run's ``rows`` to the enrolment history and merge ``batch``, its one row per key; returns the current enrolments."""
+    first_id = ctx.next_ids["enrolments"]
+    numbered, n = H.assign_ids(rows, ENROLMENT_KEY, first_id, H.id_buckets(ctx.spark), by_bucket)
+    merged = ctx.keep(H.merge_current_enrolments(current_prev, batch, ctx.stamp, ctx.run_no))
+    current = ctx.write_all({
+        "current_enrolments": merged,
+        "user_course_history": numbered.withColumn("updated_at", ctx.stamp),
+        "past_enrolments": merged.where("ended").select(*ENROLMENT_KEY, "old.*"),
+        "enrolment_changes": merged.where("change is not null").withColumn("run_ts", ctx.stamp),
+    })["current_enrolments"]
+    ctx.next_ids["enrolments"] = first_id + n
+    return current
+
+
 def enrolments_stage(ctx: RunContext, users: DataFrame, courses: DataFrame,
                      current_prev: DataFrame) -> tuple[DataFrame, int]:
     """Append this run's accepted enrolments; returns the current-enrolments table and the extract size."""
@@ -238,18 +254,9 @@ def enrolments_stage(ctx: RunContext, users: DataFrame, courses: DataFrame,
     ctx.rejects.append(_rejects(checked, ctx.run_ts, "enrolments", "user_id", "course_id"))
     ok = checked.where(F.col("reason").isNull()).select(
         *[c.alias(n) for n, c in ok_cols.items()], "last_access")
-    first_id = ctx.next_ids["enrolments"]
-    rows, n = H.assign_ids(ok, ENROLMENT_KEY, first_id, buckets, by_bucket)
-    merged = ctx.keep(H.merge_current_enrolments(current_prev, ok, ctx.stamp, ctx.run_no))
-    current = ctx.write_all({
-        "current_enrolments": merged,
-        "user_course_history": rows.withColumn("updated_at", ctx.stamp),
-        "past_enrolments": merged.where("ended").select(*ENROLMENT_KEY, "old.*"),
-        "enrolment_changes": merged.where("change is not null").withColumn("run_ts", ctx.stamp),
-    })["current_enrolments"]
-    ctx.next_ids["enrolments"] = first_id + n
+    current = store_enrolments(ctx, ok, current_prev, ok, by_bucket)
     ctx.outcomes.append(StageOutcome("enrolments", "done", extracted, accepted, extracted - accepted,
-                                     last_id=first_id + n - 1))
+                                     last_id=ctx.next_ids["enrolments"] - 1))
     return current, extracted
 
 
@@ -267,15 +274,28 @@ def _grade_tables(ctx: RunContext, periods_prev: DataFrame, batch: DataFrame) ->
             "grade_changes": H.grades_changed(merged, ctx.run_no).withColumn("run_ts", ctx.stamp)}
 
 
+def store_grades(ctx: RunContext, grades: DataFrame, periods_prev: DataFrame, copies: int,
+                 by_bucket: dict[int, int] | None = None) -> None:
+    """Append a run's ``grades`` to the history, ``copies`` times each, and extend the compact tables."""
+    first_id = ctx.next_ids["grades"]
+    if by_bucket is not None:
+        # All copies of a grade share its bucket, so the bucket counts scale by the copies.
+        by_bucket = {b: k * copies for b, k in by_bucket.items()}
+    rows, n = H.assign_ids(H.repeat_rows(grades, copies), GRADE_ORDER + ["_copy"], first_id, H.id_buckets(ctx.spark),
+                           by_bucket, bucket_cols=GRADE_ORDER)
+    batch = grades.groupBy(*GRADE_ORDER).agg((F.count(F.lit(1)) * copies).alias("copies"))
+    ctx.write_all({"course_grade_history": rows.drop("_copy").withColumn("updated_at", ctx.stamp), **_grade_tables(ctx, periods_prev, batch)})
+    ctx.next_ids["grades"] = first_id + n
+
+
 def grades_stage(ctx: RunContext, enrolments: DataFrame, current_prev: DataFrame, halted: bool) -> None:
     """Append this run's accepted grades, ``copies`` times each, rounded.
 
     The key checks look up users and courses in the current-enrolments table,
     whose ids are those of the whole enrolment history, this run included.
     """
-    first_id = ctx.next_ids["grades"]
     if halted:
-        ctx.outcomes.append(StageOutcome("grades", "halted", 0, 0, 0, last_id=first_id - 1))
+        ctx.outcomes.append(StageOutcome("grades", "halted", 0, 0, 0, last_id=ctx.next_ids["grades"] - 1))
         nothing = ctx.empty("grade_periods").select("user_id", "course_id", "grade", "copies")
         ctx.write_all({"course_grade_history": ctx.empty("course_grade_history"), **_grade_tables(ctx, current_prev, nothing)})
         return
@@ -288,15 +308,9 @@ def grades_stage(ctx: RunContext, enrolments: DataFrame, current_prev: DataFrame
     extracted, accepted, by_bucket = _counts_by_bucket(checked, ok_cols, GRADE_ORDER, buckets)
     ctx.rejects.append(_rejects(checked, ctx.run_ts, "grades", "user_id", "course_id"))
     ok = checked.where(F.col("reason").isNull()).select(*[c.alias(n) for n, c in ok_cols.items()])
-    copies = ctx.options.copies
-    # Both copies of a grade share its bucket, so the bucket counts scale by the copies.
-    rows, n = H.assign_ids(H.repeat_rows(ok, copies), GRADE_ORDER + ["_copy"], first_id, buckets,
-                           {b: k * copies for b, k in by_bucket.items()}, bucket_cols=GRADE_ORDER)
-    batch = ok.groupBy(*GRADE_ORDER).agg((F.count(F.lit(1)) * copies).alias("copies"))
-    ctx.write_all({"course_grade_history": rows.drop("_copy").withColumn("updated_at", ctx.stamp), **_grade_tables(ctx, current_prev, batch)})
-    ctx.next_ids["grades"] = first_id + n
+    store_grades(ctx, ok, current_prev, ctx.options.copies, by_bucket)
     ctx.outcomes.append(StageOutcome("grades", "done", extracted, accepted, extracted - accepted,
-                                     last_id=first_id + n - 1))
+                                     last_id=ctx.next_ids["grades"] - 1))
 
 
 # --------------------------------------------------------------------- runs
