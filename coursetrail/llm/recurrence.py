@@ -4,11 +4,15 @@ Every window is assigned to an anchor inside it: the short stretch with the smal
 Equal windows have equal anchors, so only windows whose anchor recurs need a closer look. What
 surrounds an anchor and holds all of its windows is its context. Most recurring contexts
 recur whole; one row then stands for all their windows, and only contexts that differ
-around the same anchor are compared window by window. Those of an anchor with a crowd of contexts,
-such as a common line in texts of their own, are spread over all tasks by their windows' hashes.
+around the same anchor are compared window by window.
+
+A short anchor, such as a common line, can stand in a great many texts that share nothing else. Contexts
+can therefore be cut into pieces before they are compared. The windows of a piece have far more than the
+anchor in common, its core, and a piece whose core nobody else has is dropped. What still is
+too much for one task is spread over all tasks by the hashes of its windows.
 
 Steps: count anchors (one row per anchor and task), broadcast a bitmap of fixed size of those
-that recur, list the contexts of these, compare differing ones by anchor, and join the
+that recur, list the contexts of these, cut and compare the differing ones, and join the
 stretches found back to the documents. A full bitmap lets more anchors through but loses none.
 """
 
@@ -30,7 +34,7 @@ from coursetrail.llm.textbytes import Texts, owners, running, slices, small_batc
 BITMAP_BITS = 1 << 25
 #: Contexts compared in one task, about.
 CONTEXTS_PER_GROUP = 20_000
-#: Differing contexts of one anchor that a single task compares at most.
+#: Differing contexts of one anchor that a single task compares at most, if they are not cut into pieces.
 CROWD = 1_000
 _SLICE_BYTES = 256 << 10
 
@@ -114,6 +118,9 @@ def in_bitmap(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (found[0] & found[1]).astype(bool)
 
 
+#: A context to compare: its anchor, in how many places it stands, its windows, the items before the anchor, its content, and its earliest place.
+CONTEXT_COLUMNS = ["hash", "times", "count", "before", "content", "doc_id", "first", "key"]
+
 #: Takes the texts, their anchors and the chosen ones among them, and describes each context in bytes.
 Describe = Callable[[Texts, Anchors, np.ndarray], list[bytes]]
 #: Takes the contexts of some anchors, earliest first, and says of each window whether it counts.
@@ -122,6 +129,58 @@ Compare = Callable[[pd.DataFrame], list[np.ndarray]]
 Tell = Callable[[list[bytes], np.ndarray], np.ndarray]
 
 
+@dataclass
+class Pieces:
+    """Pieces of some contexts: the context each comes from, its first window there, its windows, and its bytes."""
+
+    row: np.ndarray
+    skipped: np.ndarray
+    count: np.ndarray
+    before: np.ndarray
+    core: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+
+
+#: Takes the contents of some contexts, their anchors' hashes and places, and how many windows each has, and cuts them.
+Cut = Callable[[list[bytes], np.ndarray, np.ndarray, np.ndarray], Pieces]
+
+
+def pieces_in_common(contexts: DataFrame, cut: Cut) -> DataFrame:
+    """The pieces of ``contexts`` whose core several of them have, as contexts with the core's hash for the anchor's.
+
+    Cores are counted first, as anchors are, so that only pieces with a partner are written out.
+    """
+    fields = ["content", "hash", "before", "count"]
+
+    def pieces(batch: pa.RecordBatch) -> Pieces:
+        content, anchor, before, count = (batch.column(f) for f in fields)
+        return cut(content.to_pylist(), anchor.to_numpy().view(np.uint64), before.to_numpy(), count.to_numpy())
+
+    def count_cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, times = np.unique(pieces(batch).core, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(times)], ["hash", "n"])
+
+    cores = contexts.select(*fields).mapInArrow(count_cores, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1")
+    shared = contexts.sparkSession.sparkContext.broadcast(bitmap(cores)[0])
+
+    def list_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            p = pieces(batch)
+            some = np.flatnonzero(in_bitmap(shared.value, p.core))
+            row = pa.array(p.row[some])
+            contents = batch.column("content").to_pylist()
+            content = [contents[r][a:z] for r, a, z in zip(p.row[some].tolist(), p.start[some].tolist(), p.end[some].tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(p.core[some].view(np.int64)), batch.column("times").take(row), pa.array(p.count[some].astype(np.int32)),
+                 pa.array(p.before[some].astype(np.int32)), pa.array(content, pa.binary()), batch.column("doc_id").take(row),
+                 pa.array((batch.column("first").to_numpy()[p.row[some]] + p.skipped[some]).astype(np.int32)), batch.column("key").take(row)],
+                CONTEXT_COLUMNS)
+
+    return contexts.mapInArrow(list_pieces, contexts.schema)
+
+
 def crowd_windows(contexts: DataFrame, windows: Windows, tell: Tell, keep_first: bool) -> DataFrame:
     """(key, start, end) of the windows that several of the ``contexts`` hold, compared by hash: no task needs all contexts of an anchor."""
 
@@ -138,7 +197,7 @@ def crowd_windows(contexts: DataFrame, windows: Windows, tell: Tell, keep_first:
                      pa.array((part.column("first").to_numpy()[row] + step).astype(np.int32)), part.column("key").take(owner)],
                     ["hash", "window", "doc_id", "start", "key"])
 
-    places = (contexts.select("hash", "content", "before", "count", "lead.*")
+    places = (contexts.drop("times")
               .mapInArrow(list_windows, "hash long, window long, doc_id long, start int, key long"))
     place = F.struct("doc_id", "start", "key")
     recurring = written(places.groupBy("hash", "window").agg(F.count("*").alias("n"), F.min(place).alias("earliest"))
@@ -149,11 +208,14 @@ def crowd_windows(contexts: DataFrame, windows: Windows, tell: Tell, keep_first:
     return found.select("key", "start", (F.col("start") + windows.size).alias("end"))
 
 
-def recurring_stretches(docs: DataFrame, windows: Windows, describe: Describe, compare: Compare, tell: Tell, keep_first: bool) -> DataFrame:
+def recurring_stretches(docs: DataFrame, windows: Windows, describe: Describe, compare: Compare, tell: Tell, keep_first: bool,
+                        cut: Cut | None = None, crowd: int | None = None) -> DataFrame:
     """(key, stretches array<struct<start, end>>): items covered by recurring windows, by document.
 
     With ``keep_first``, the earliest place of a window (by doc_id, then by position) doesn't count.
+    With ``cut``, differing contexts are compared in pieces. ``crowd`` bounds what one task compares for one anchor or core.
     """
+    crowd = crowd or CROWD
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     bits = recurring_bitmap(docs, windows)[0]
     shared = docs.sparkSession.sparkContext.broadcast(bits)
@@ -186,7 +248,16 @@ def recurring_stretches(docs: DataFrame, windows: Windows, describe: Describe, c
         list_contexts, "hash long, context long, doc_id long, key long, first int, count int, before int, content binary"), "places")
     contexts = written(places.groupBy("hash", "context").agg(
         F.count("*").alias("times"), F.min(F.struct("doc_id", "first", "key")).alias("lead"),
-        F.max("count").alias("count"), F.max("before").alias("before"), F.max("content").alias("content")), "contexts")
+        F.max("count").alias("count"), F.max("before").alias("before")), "contexts")
+    several = written(contexts.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1"), "several")
+    # Only contexts that differ around one anchor need their contents.
+    contents = (places.where("content is not null").select("hash", "context", "content")
+                .join(several.select("hash"), "hash", "left_semi").groupBy("hash", "context").agg(F.max("content").alias("content")))
+    compared = written(contexts.join(contents, ["hash", "context"])
+                       .select("hash", "times", "count", "before", "content", "lead.*").select(*CONTEXT_COLUMNS), "compared")
+    if cut is not None:
+        compared = written(pieces_in_common(compared, cut), "pieces")
+        several = written(compared.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1"), "several")
 
     def compare_group(table: pa.Table) -> pa.Table:
         rows = table.to_pandas().sort_values(["doc_id", "first"], na_position="first", kind="stable").reset_index(drop=True)
@@ -198,15 +269,14 @@ def recurring_stretches(docs: DataFrame, windows: Windows, describe: Describe, c
             ends += (first + edges[1::2] + windows.size - 1).tolist()
         return pa.table({"key": pa.array(keys, pa.int64()), "start": pa.array(starts, pa.int32()), "end": pa.array(ends, pa.int32())})
 
-    several = written(contexts.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1"), "several")
-    few, most = several.agg(F.sum(F.when(F.col("n") <= CROWD, F.col("n"))), F.max("n")).first()
+    few, most = several.agg(F.sum(F.when(F.col("n") <= crowd, F.col("n"))), F.max("n")).first()
     groups = max(1, -(-(few or 0) // CONTEXTS_PER_GROUP))
-    crowded = F.broadcast(several.where(F.col("n") > CROWD).select("hash"))  # at most one hash for every CROWD contexts
-    differing = (contexts.join(crowded, "hash", "left_anti").join(several.select("hash"), "hash", "left_semi")
-                 .select(F.pmod("hash", F.lit(groups)).alias("group"), "hash", "times", "count", "before", "content", "lead.*")
+    differing = (compared.join(several.where(F.col("n") <= crowd).select("hash"), "hash", "left_semi")
+                 .withColumn("group", F.pmod("hash", F.lit(groups)))
                  .groupBy("group").applyInArrow(compare_group, "key long, start int, end int"))
-    if (most or 0) > CROWD:
-        differing = differing.unionByName(crowd_windows(contexts.join(crowded, "hash", "left_semi"), windows, tell, keep_first))
+    if (most or 0) > crowd:
+        crowded = compared.join(several.where(F.col("n") > crowd).select("hash"), "hash", "left_semi")
+        differing = differing.unionByName(crowd_windows(crowded, windows, tell, keep_first))
     again = places.drop("content", "before").join(contexts.where("times > 1").select("hash", "context", "lead"), ["hash", "context"])
     if keep_first:
         again = again.where(~(F.struct("doc_id", "first").eqNullSafe(F.struct("lead.doc_id", "lead.first"))))

@@ -1,6 +1,7 @@
 """Removes byte strings that the corpus holds earlier, with enhanced suffix arrays.
 
 The suffixes that begin at recurring anchors are sorted and their common prefixes measured.
+Each task sorts those that have a long string in common.
 A scan over these lengths gives the common-prefix intervals of every length: each interval is
 a group of suffixes with the same beginning, listed with all its members. The bytes before
 the anchors are treated alike, from right to left; where they differ, a repeat cannot be
@@ -20,12 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from coursetrail.llm.recurrence import Anchors, Windows, covered, document_key, recurring_stretches
-from coursetrail.llm.textbytes import Texts, small_batches, stretch_hashes
+from coursetrail.llm.recurrence import Anchors, Pieces, Windows, covered, document_key, recurring_stretches
+from coursetrail.llm.textbytes import Texts, mix, small_batches, stretch_hashes
 
 #: Length in bytes from which a repeated string is removed.
 REPEAT_BYTES = 100
 ANCHOR_BYTES = 28
+#: Into how many pieces a context is cut at most. With four, the strings of a piece have 81 of their 100 bytes in common.
+PIECES = 4
+#: Pieces with one core whose suffixes a single task sorts at most: a few MB.
+SORTED_AT_ONCE = 20_000
 
 
 def common_prefixes(rows: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -82,6 +87,25 @@ def context_bytes(size: int):
     return describe
 
 
+def pieces_of_contexts(size: int):
+    """Cuts contexts that ``context_bytes`` described by how many bytes a string has before the anchor."""
+    rest = size - min(ANCHOR_BYTES, size)
+    edges = np.linspace(0, rest + 1, PIECES + 1).astype(np.int64)
+
+    def cut(contents: list[bytes], anchor: np.ndarray, before: np.ndarray, count: np.ndarray) -> Pieces:
+        offsets = np.cumsum([0, *map(len, contents)])
+        sums = Texts(np.frombuffer(b"".join(contents), dtype=np.uint8), offsets, 0).byte_hashes()
+        found = []
+        for k, (low, high) in enumerate(zip(edges[:-1], edges[1:] - 1, strict=True)):
+            most, least = np.minimum(before, high), np.maximum(before - count + 1, low)
+            row = np.flatnonzero(most >= least)
+            at, most, least = before[row].astype(np.int64), most[row], least[row]
+            core = stretch_hashes(sums, offsets[row] + at - low, offsets[row] + at + rest - high)
+            found.append((row, at - most, most - least + 1, most, mix(core ^ mix(anchor[row] + np.uint64(k))), at - most, at + rest - least))
+        return Pieces(*(np.concatenate(column) for column in zip(*found, strict=True)))
+    return cut
+
+
 def window_hashes(size: int):
     """Hashes the windows of contexts that ``context_bytes`` described, by their bytes around the anchor."""
     def tell(contents: list[bytes], count: np.ndarray) -> np.ndarray:
@@ -103,7 +127,8 @@ def remove_repeats(docs: DataFrame, size: int = REPEAT_BYTES) -> DataFrame:
     """
     docs = docs.drop(*("kept", "n_bytes", "n_removed", "n_spans"))
     found = recurring_stretches(docs, Windows(size, min(ANCHOR_BYTES, size), words=False),
-                                context_bytes(size), lambda c: repeated_windows(c, size), window_hashes(size), keep_first=True)
+                                context_bytes(size), lambda c: repeated_windows(c, size), window_hashes(size), keep_first=True,
+                                cut=pieces_of_contexts(size), crowd=SORTED_AT_ONCE)
     keyed = docs.withColumn("_key", document_key())
     joined = keyed.join(found.select(F.col("key").alias("_key"), F.col("stretches").alias("_stretches")), "_key", "left").select(*docs.columns, "_stretches")
 

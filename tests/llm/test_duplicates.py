@@ -70,9 +70,8 @@ def test_bytes_that_an_earlier_place_holds_go(docs, texts):
     assert found == expected
 
 
-@pytest.mark.parametrize("by_words", [True, False])
-def test_a_common_line_in_many_texts_is_not_compared_in_one_task(spark, by_words, monkeypatch):
-    monkeypatch.setattr(recurrence, "CROWD", 100)
+@pytest.mark.parametrize(("by_words", "in_pieces"), [(True, False), (False, False), (False, True)])
+def test_a_common_line_in_many_texts_is_not_compared_in_one_task(spark, by_words, in_pieces):
     rng = random.Random(4)
     line = sentence(rng, 12)
     ends = [sentence(rng, 30) for _ in range(60)]
@@ -84,13 +83,15 @@ def test_a_common_line_in_many_texts_is_not_compared_in_one_task(spark, by_words
         size, described = 100, (suffix_dedup.context_bytes(100), suffix_dedup.repeated_windows, suffix_dedup.window_hashes(100))
         windows = recurrence.Windows(size, suffix_dedup.ANCHOR_BYTES, words=False)
     describe, compare, tell = described
+    crowd = 10 if in_pieces else 100
+    cut = suffix_dedup.pieces_of_contexts(size) if in_pieces else None
 
     def compare_few(contexts):
-        assert contexts["hash"].value_counts().max() <= 100
+        assert contexts["hash"].value_counts().max() <= crowd
         return compare(contexts)
 
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    stretches = recurrence.recurring_stretches(docs, windows, describe, compare_few, tell, keep_first=not by_words)
+    stretches = recurrence.recurring_stretches(docs, windows, describe, compare_few, tell, keep_first=not by_words, cut=cut, crowd=crowd)
     keys = {r.key: r.doc_id for r in docs.select("doc_id", recurrence.document_key().alias("key")).collect()}
     found = {keys[r.key]: {i for s in r.stretches for i in range(s.start, s.end)} for r in stretches.collect()}
     items = {k: words(t) if by_words else t.encode() for k, t in texts.items()}
