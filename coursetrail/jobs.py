@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursetrail import schemas
-from coursetrail.plans import audits, changes, maintenance, masking, periods, reconcile, reports, suggestions
+from coursetrail.plans import audits, changes, maintenance, masking, periods, reconcile, reports, suggestions, timetable
 from coursetrail.plans.sync import SyncOptions, enrolment_extract, grade_extract, run_daily_sync, run_stage
 from coursetrail.session import scratch_folder
 from coursetrail.sources import archive
@@ -232,6 +232,11 @@ def course_daily_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.course_daily_activity(synced_warehouse(spark, source_dir))
 
 
+def exam_timetable(spark: SparkSession, source_dir: str) -> DataFrame:
+    """An exam slot for every course, without two exams at once for any student."""
+    return timetable.exam_timetable(synced_warehouse(spark, source_dir))
+
+
 def autocomplete_users(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.autocomplete_users(synced_warehouse(spark, source_dir), USER_SEARCH)
 
