@@ -50,19 +50,16 @@ def _with_flag(ids: DataFrame, known: DataFrame | None, key: str, flag: str) ->
 
 
 def resolve_assignments(lms_role_assignments: DataFrame, lms_context: DataFrame, lms_course: DataFrame,
-                        lms_user: DataFrame, context_level: int | None = None,
-                        roles: Sequence[int] = schemas.ENROLLED_ROLES,
-                        known_users: DataFrame | None = None,
+                        context_level: int | None = None, roles: Sequence[int] = schemas.ENROLLED_ROLES,
                         known_courses: DataFrame | None = None) -> DataFrame:
-    """(snapshot_at, user_id, course_id, role_id, user_known, course_known) of each assignment that reaches a course.
+    """(snapshot_at, user_id, course_id, role_id, course_known) of each assignment that reaches a course.
 
     An assignment reaches a course through the context whose id is its
     contextid and whose instanceid is the course id, at any context level
-    unless ``context_level`` is given. The user must have a row in the same
-    export, deleted or not. ``user_known`` / ``course_known`` tell whether the
-    id is in ``known_users`` / ``known_courses`` (warehouse tables); the flags
-    are attached to the user and context sides, which are dimension-sized,
-    before they meet the large assignment table. Rows are not yet distinct.
+    unless ``context_level`` is given. ``course_known`` tells whether the id is
+    in ``known_courses`` (a warehouse table); the flag is attached to the
+    context side, which is dimension-sized, before it meets the large
+    assignment table. Rows are not yet distinct.
     """
     ctx = lms_context
     if context_level is not None:
@@ -71,24 +68,10 @@ def resolve_assignments(lms_role_assignments: DataFrame, lms_context: DataFrame,
                          known_courses, "course_id", "course_known")
     ctx_course = (ctx.select("snapshot_at", F.col("id").alias("contextid"), F.col("instanceid").alias("course_id"))
                   .join(courses, ["snapshot_at", "course_id"]))
-    users = _with_flag(lms_user.select("snapshot_at", F.col("id").alias("user_id")).distinct(),
-                       known_users, "user_id", "user_known")
-    ra = (filter_roles(lms_role_assignments, roles)
-          .select("snapshot_at", F.col("userid").alias("user_id"), "contextid", F.col("roleid").alias("role_id")))
-    return (ra.join(users, ["snapshot_at", "user_id"])
+    return (filter_roles(lms_role_assignments, roles)
+            .select("snapshot_at", F.col("userid").alias("user_id"), "contextid", F.col("roleid").alias("role_id"))
             .join(ctx_course, ["snapshot_at", "contextid"])
-            .select("snapshot_at", "user_id", "course_id", "role_id", "user_known", "course_known"))
-
-
-def last_course_access(lms_user_lastaccess: DataFrame, tz: str = "UTC") -> DataFrame:
-    """(snapshot_at, user_id, course_id, last_access) from the pair's largest ``timeaccess``.
-
-    The maximum is taken first; it becomes NULL if negative or above 2^31 - 1.
-    """
-    return (lms_user_lastaccess
-            .groupBy("snapshot_at", F.col("userid").alias("user_id"), F.col("courseid").alias("course_id"))
-            .agg(F.max("timeaccess").alias("_max_access"))
-            .select("snapshot_at", "user_id", "course_id", access_time("_max_access", tz).alias("last_access")))
+            .select("snapshot_at", "user_id", "course_id", "role_id", "course_known"))
 
 
 def extract_enrolments(lms_role_assignments: DataFrame, lms_context: DataFrame, lms_course: DataFrame,
@@ -98,19 +81,33 @@ def extract_enrolments(lms_role_assignments: DataFrame, lms_context: DataFrame,
                        known_courses: DataFrame | None = None) -> DataFrame:
     """One row per distinct (snapshot_at, user_id, course_id, role_id) with its last course access.
 
-    With ``known_users`` / ``known_courses`` the rows also carry
-    ``user_known`` / ``course_known``. The distinct rows are hash-partitioned
-    on (snapshot_at, user_id, course_id), which the join to the last-access
-    table reuses, so the assignments are shuffled once for it.
+    The access is the pair's largest ``timeaccess``, and NULL if that is
+    negative or above 2^31 - 1. The user must have a row in the same export,
+    deleted or not. With ``known_users`` / ``known_courses`` the rows also carry
+    ``user_known`` / ``course_known``.
+
+    Assignments and visits meet in one aggregate by user and course, of a few
+    numbers a pair. All rows are dealt out by user first, which the aggregate
+    and the join to the users both reuse.
     """
-    triples = (resolve_assignments(lms_role_assignments, lms_context, lms_course, lms_user, context_level,
-                                   known_users=known_users, known_courses=known_courses)
-               .repartition("snapshot_at", "user_id", "course_id")
-               .distinct())
+    assigned = resolve_assignments(lms_role_assignments, lms_context, lms_course, context_level, known_courses=known_courses)
+    visits = lms_user_lastaccess.select("snapshot_at", F.col("userid").alias("user_id"), F.col("courseid").alias("course_id"), "timeaccess")
+    roles = [F.max(F.when(F.col("role_id") == role, F.col("role_id"))) for role in schemas.ENROLLED_ROLES]
+    pairs = (assigned.unionByName(visits, allowMissingColumns=True)
+             .repartition("snapshot_at", "user_id")
+             .groupBy("snapshot_at", "user_id", "course_id")
+             .agg(F.array_compact(F.array(*roles)).alias("_roles"), F.max("timeaccess").alias("_max_access"),
+                  F.max("course_known").alias("course_known"))
+             .where(F.size("_roles") > 0))
+    users = _with_flag(lms_user.select("snapshot_at", F.col("id").alias("user_id")).distinct(),
+                       known_users, "user_id", "user_known")
     cols = ["snapshot_at", "user_id", "course_id", "role_id", "last_access"]
     if known_users is not None or known_courses is not None:
         cols += ["user_known", "course_known"]
-    return (triples.join(last_course_access(lms_user_lastaccess, tz), ["snapshot_at", "user_id", "course_id"], "left")
+    # A hash table of the partition's users spares sorting its many pairs.
+    return (pairs.join(users.hint("shuffle_hash"), ["snapshot_at", "user_id"])
+            .withColumn("role_id", F.explode("_roles"))
+            .withColumn("last_access", access_time("_max_access", tz))
             .select(*cols))
 
 

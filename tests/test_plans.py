@@ -37,6 +37,17 @@ def test_extracts_have_no_python_or_cartesian(spark, src_dir):
         assert not any(op in plan for op in FORBIDDEN), plan
 
 
+def test_enrolment_pairs_are_never_sorted(spark, src_dir):
+    """Sorting all pairs of users and courses takes a task several times the memory of their aggregate."""
+    src = ExportSource(spark, src_dir)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        above_pairs = plan_of(enrolment_extract(src, SyncOptions())).split("Union")[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "ShuffledHashJoin" in above_pairs and "Sort" not in above_pairs, above_pairs
+
+
 def test_reports_have_no_python_or_cartesian(spark, src_dir):
     wh = jobs.synced_warehouse(spark, src_dir)
     for df in (reports.users_by_course(wh, "a"), reports.grades_by_user(wh, "a"),
