@@ -75,6 +75,24 @@ def text_masks(users: DataFrame, key: str) -> DataFrame:
     return rows
 
 
+def masked_rows(name: str, rows: DataFrame, numbers: DataFrame, masks: DataFrame) -> DataFrame:
+    """The rows of the source table ``name`` with new user ids (:func:`user_numbers`) and texts (:func:`text_masks`).
+
+    Hash tables of the new values spare sorting the exports' rows. The join by user comes last, as its rows are dealt
+    out evenly, while a common name gathers many.
+    """
+    columns = rows.columns
+    for text in MASKED_TEXTS if name == "lms_user" else ():
+        rows = (rows.join(masks.hint("shuffle_hash"), F.col(text) == F.col("value"), "left")
+                .withColumn(text, F.coalesce("mask", text)).select(*columns))
+    if name in USER_COLUMNS:
+        user = F.col(USER_COLUMNS[name])
+        named = (F.col("contextlevel") == USER_CONTEXT) if name == "lms_context" else F.lit(True)
+        rows = (rows.join(numbers.hint("shuffle_hash"), named & (user == F.col("value")), "left")
+                .withColumn(USER_COLUMNS[name], F.coalesce("number", user)).select(*columns))
+    return rows
+
+
 def masked_exports(spark: SparkSession, source_dir: str, out_dir: str, key: str) -> DataFrame:
     """Write all exports of ``source_dir`` to the new folder ``out_dir`` with users made unrecognisable; returns the users.
 
@@ -85,16 +103,7 @@ def masked_exports(spark: SparkSession, source_dir: str, out_dir: str, key: str)
     numbers = user_numbers(tables, key).persist(StorageLevel.MEMORY_AND_DISK)
     masks = text_masks(tables["lms_user"], key).persist(StorageLevel.MEMORY_AND_DISK)
     for name, rows in tables.items():
-        columns = rows.columns
-        if name in USER_COLUMNS:
-            user = F.col(USER_COLUMNS[name])
-            named = (F.col("contextlevel") == USER_CONTEXT) if name == "lms_context" else F.lit(True)
-            rows = (rows.join(numbers, named & (user == F.col("value")), "left")
-                    .withColumn(USER_COLUMNS[name], F.coalesce("number", user)).select(*columns))
-        for text in MASKED_TEXTS if name == "lms_user" else ():
-            rows = (rows.join(masks, F.col(text) == F.col("value"), "left")
-                    .withColumn(text, F.coalesce("mask", text)).select(*columns))
-        rows.write.mode("errorifexists").partitionBy("snapshot_at").parquet(table_path(out_dir, name))
+        masked_rows(name, rows, numbers, masks).write.mode("errorifexists").partitionBy("snapshot_at").parquet(table_path(out_dir, name))
     numbers.unpersist()
     masks.unpersist()
     return read_source(spark, out_dir, "lms_user")

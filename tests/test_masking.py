@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from coursetrail import schemas
 from coursetrail.operators import extract, integrity
-from coursetrail.plans.masking import MASKED_TEXTS, USER_COLUMNS, masked_exports
+from coursetrail.plans.masking import MASKED_TEXTS, USER_COLUMNS, masked_exports, masked_rows
 from coursetrail.sources.exports import read_source
 
 
@@ -37,3 +37,16 @@ def test_a_masked_copy_behaves_like_the_original(spark, data_root, scratch):
     assert outcomes(masked) == outcomes(users)
     for table in ("lms_course", "lms_grade_items"):
         assert read_source(spark, copy, table).exceptAll(read_source(spark, source, table)).count() == 0
+
+
+def test_masking_sorts_no_rows_and_ends_dealt_out_by_user(spark, data_root):
+    users = read_source(spark, str(data_root / "odd"), "lms_user")
+    numbers, masks = (spark.createDataFrame([], f"value {kind}") for kind in ("long, number long", "string, mask string"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = masked_rows("lms_user", users, numbers, masks)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert "Sort" not in plan and len(joins) == 1 + len(MASKED_TEXTS)
+    assert "ShuffledHashJoin [id#" in joins[0]
