@@ -75,18 +75,16 @@ def id_bucket(order_cols: Sequence[str], buckets: int) -> Column:
 
 
 def assign_ids(df: DataFrame, order_cols: Sequence[str], first_id: int, buckets: int,
-               bucket_counts: dict[int, int] | None = None,
-               bucket_cols: Sequence[str] | None = None) -> tuple[DataFrame, int]:
+               bucket_counts: dict[int, int] | None = None) -> tuple[DataFrame, int]:
     """Dense surrogate ids ``first_id .. first_id + n - 1``, computed without a global sort.
 
-    Rows are hashed into ``buckets`` buckets on ``bucket_cols`` (by default
-    ``order_cols``); the rows per bucket (at most ``buckets`` numbers, counted
-    here unless the caller already has them for the same bucket columns) give
+    Rows are hashed into ``buckets`` buckets on ``order_cols``; the rows per
+    bucket (at most ``buckets`` numbers, counted here unless the caller already has them) give
     each bucket's offset by a prefix sum, and a row number within the bucket,
     ordered by ``order_cols``, completes the id. Returns the rows with ``id``
     and the row count.
     """
-    tagged = df.withColumn("_bucket", id_bucket(bucket_cols or order_cols, buckets))
+    tagged = df.withColumn("_bucket", id_bucket(order_cols, buckets))
     if bucket_counts is None:
         bucket_counts = dict(tagged.groupBy("_bucket").count().collect())
     offsets, running = [], 0
@@ -101,6 +99,17 @@ def assign_ids(df: DataFrame, order_cols: Sequence[str], first_id: int, buckets:
     return out, running
 
 
+def assign_ids_to_copies(df: DataFrame, copies: int, order_cols: Sequence[str], first_id: int, buckets: int,
+                         bucket_counts: dict[int, int] | None = None) -> tuple[DataFrame, int]:
+    """Each row ``copies`` times under dense ids from ``first_id`` on; and how many rows that makes.
+
+    Copies are made after the numbering, with neighbouring ids, so that only single rows are dealt out and sorted.
+    """
+    numbered, n = assign_ids(df, order_cols, 0, buckets, bucket_counts)
+    rows = repeat_rows(numbered, copies).withColumn("id", F.col("id") * copies + F.col("_copy") + (first_id - 1))
+    return rows.drop("_copy"), n * copies
+
+
 def _stretch(run_no: int, same: Column) -> tuple[Column, Column, Column]:
     """How a run changes a key's latest stretch of runs: (first_no, last_no, ended).
 

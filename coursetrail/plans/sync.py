@@ -278,13 +278,9 @@ def store_grades(ctx: RunContext, grades: DataFrame, periods_prev: DataFrame, co
                  by_bucket: dict[int, int] | None = None) -> None:
     """Append a run's ``grades`` to the history, ``copies`` times each, and extend the compact tables."""
     first_id = ctx.next_ids["grades"]
-    if by_bucket is not None:
-        # All copies of a grade share its bucket, so the bucket counts scale by the copies.
-        by_bucket = {b: k * copies for b, k in by_bucket.items()}
-    rows, n = H.assign_ids(H.repeat_rows(grades, copies), GRADE_ORDER + ["_copy"], first_id, H.id_buckets(ctx.spark),
-                           by_bucket, bucket_cols=GRADE_ORDER)
+    rows, n = H.assign_ids_to_copies(grades, copies, GRADE_ORDER, first_id, H.id_buckets(ctx.spark), by_bucket)
     batch = grades.groupBy(*GRADE_ORDER).agg((F.count(F.lit(1)) * copies).alias("copies"))
-    ctx.write_all({"course_grade_history": rows.drop("_copy").withColumn("updated_at", ctx.stamp), **_grade_tables(ctx, periods_prev, batch)})
+    ctx.write_all({"course_grade_history": rows.withColumn("updated_at", ctx.stamp), **_grade_tables(ctx, periods_prev, batch)})
     ctx.next_ids["grades"] = first_id + n
 
 

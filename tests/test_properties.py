@@ -96,6 +96,16 @@ def test_assign_ids_dense_unique_on_skewed_keys(spark, buckets):
     assert sorted(ids) == list(range(101, 101 + len(data)))
 
 
+def test_copies_get_dense_ids_after_single_rows_are_numbered(spark):
+    df = spark.createDataFrame([(i % 7, i % 5) for i in range(100)], "user_id int, course_id int")
+    out, n = H.assign_ids_to_copies(df, 3, ["user_id", "course_id"], 11, 4)
+    rows = out.collect()
+    assert n == 300 and sorted(r.id for r in rows) == list(range(11, 311))
+    assert sorted((r.user_id, r.course_id) for r in rows) == sorted(3 * [(i % 7, i % 5) for i in range(100)])
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Window")  # the plan's last step stands first
+
+
 def test_apply_defaults_fills_only_absent_columns(spark):
     df = spark.createDataFrame([(1, "A", "a", None)], "id int, fullname string, shortname string, summary string")
     out = apply_defaults(df, schemas.COURSES, COURSE_DEFAULTS).collect()[0]
