@@ -92,13 +92,13 @@ def extract_enrolments(lms_role_assignments: DataFrame, lms_context: DataFrame,
     """
     assigned = resolve_assignments(lms_role_assignments, lms_context, lms_course, context_level, known_courses=known_courses)
     visits = lms_user_lastaccess.select("snapshot_at", F.col("userid").alias("user_id"), F.col("courseid").alias("course_id"), "timeaccess")
-    roles = [F.max(F.when(F.col("role_id") == role, F.col("role_id"))) for role in schemas.ENROLLED_ROLES]
+    roles = [f"_role{role}" for role in schemas.ENROLLED_ROLES]
     pairs = (assigned.unionByName(visits, allowMissingColumns=True)
              .repartition("snapshot_at", "user_id")
              .groupBy("snapshot_at", "user_id", "course_id")
-             .agg(F.array_compact(F.array(*roles)).alias("_roles"), F.max("timeaccess").alias("_max_access"),
-                  F.max("course_known").alias("course_known"))
-             .where(F.size("_roles") > 0))
+             .agg(*[F.max(F.when(F.col("role_id") == role, F.col("role_id"))).alias(c) for role, c in zip(schemas.ENROLLED_ROLES, roles, strict=True)],
+                  F.max("timeaccess").alias("_max_access"), F.max("course_known").alias("course_known"))
+             .where(F.coalesce(*roles).isNotNull()))
     users = _with_flag(lms_user.select("snapshot_at", F.col("id").alias("user_id")).distinct(),
                        known_users, "user_id", "user_known")
     cols = ["snapshot_at", "user_id", "course_id", "role_id", "last_access"]
@@ -106,7 +106,7 @@ def extract_enrolments(lms_role_assignments: DataFrame, lms_context: DataFrame,
         cols += ["user_known", "course_known"]
     # A hash table of the partition's users spares sorting its many pairs.
     return (pairs.join(users.hint("shuffle_hash"), ["snapshot_at", "user_id"])
-            .withColumn("role_id", F.explode("_roles"))
+            .withColumn("role_id", F.explode(F.array(*roles))).where(F.col("role_id").isNotNull())
             .withColumn("last_access", access_time("_max_access", tz))
             .select(*cols))
 

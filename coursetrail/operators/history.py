@@ -110,18 +110,40 @@ def assign_ids_to_copies(df: DataFrame, copies: int, order_cols: Sequence[str],
     return rows.drop("_copy"), n * copies
 
 
-def _stretch(run_no: int, same: Column) -> tuple[Column, Column, Column]:
-    """How a run changes a key's latest stretch of runs: (first_no, last_no, ended).
+def number_persisted(df: DataFrame, first_id: int, partition_counts: dict[int, int], copies: int = 1) -> tuple[DataFrame, int]:
+    """Each row ``copies`` times under dense ids from ``first_id`` on, without a shuffle or a sort; and how many rows that makes.
 
-    For a full outer join of stored keys (``_in_old``, ``_old_first``, ``_old_last``)
+    ``df`` must only filter and project a persisted batch, whose partitions hold the same rows each time they are read.
+    ``partition_counts`` tells how many rows of ``df`` each of them has, by ``spark_partition_id``.
+    """
+    offsets, running = [], 0
+    for p in range(max(partition_counts, default=0) + 1):
+        offsets.append(running)
+        running += partition_counts.get(p, 0)
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.spark_partition_id() + 1)
+    # The lower 33 bits count the rows of a partition.
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    rows = repeat_rows(df.withColumn("id", offset + place), copies)
+    return rows.withColumn("id", F.col("id") * copies + F.col("_copy") + (first_id - 1)).drop("_copy"), running * copies
+
+
+def _stretch(run_no: int, same: Column) -> tuple[Column, Column]:
+    """How a run changes a key's latest stretch of runs: (first_no, last_no).
+
+    For a full outer join of stored keys (``_old_first``, ``_old_last``)
     with a run's (``_in_new``). The stretch goes on if the run before held the key too and
-    ``same`` is true. Otherwise a new one begins, and ``ended`` says that a stored one gives way to it.
+    ``same`` is true. Otherwise a new one begins.
     """
     new = F.col("_in_new").isNotNull()
     goes_on = new & F.coalesce((F.col("_old_last") == run_no - 1) & same, F.lit(False))
     first = F.when(new & ~goes_on, F.lit(run_no)).otherwise(F.col("_old_first"))
     last = F.when(new, F.lit(run_no)).otherwise(F.col("_old_last"))
-    return first, last, new & F.col("_in_old").isNotNull() & ~goes_on
+    return first, last
+
+
+def ended_stretches(before: DataFrame, after: DataFrame, keys: Sequence[str], run_no: int) -> DataFrame:
+    """The rows of ``before``, a table of latest stretches, that gave way to a stretch begun by the run that left ``after``."""
+    return before.join(after.where(F.col("first_no") == run_no).select(*keys), list(keys), "left_semi")
 
 
 def merge_current_enrolments(current: DataFrame, batch: DataFrame, run_ts: Column, run_no: int) -> DataFrame:
@@ -131,8 +153,7 @@ def merge_current_enrolments(current: DataFrame, batch: DataFrame, run_ts: Colum
     access time, kept two ways: ``last_access`` is NULL if either side is NULL,
     ``last_access_known`` keeps the greater known value. Keys absent from the
     batch keep their row. ``run_no`` is the run's number, from 1; with it each row also tells
-    its latest stretch of runs. Three more columns are for this run alone: ``change`` ('added' or 'removed' against the
-    run before, NULL in the first run), ``ended`` (an earlier stretch gives way to a new one), and ``old``, that stretch.
+    its latest stretch of runs.
     """
     keys = ["user_id", "course_id", "role_id"]
     cur = current.select(*keys, F.col("last_access").alias("_old_la"), F.col("last_access_known").alias("_old_k"),
@@ -150,45 +171,52 @@ def merge_current_enrolments(current: DataFrame, batch: DataFrame, run_ts: Colum
     strict = merged("_old_la", strict_greatest(F.col("_old_la"), F.col("_new_la")))
     known = merged("_old_k", F.greatest(F.col("_old_k"), F.col("_new_la")))
     held = F.col("_in_new").isNotNull()
-    held_before = F.coalesce(F.col("_old_last") == run_no - 1, F.lit(False))
-    first, last, ended = _stretch(run_no, F.lit(True))
+    first, last = _stretch(run_no, F.lit(True))
     return j.select(
         *keys, strict.alias("last_access"), known.alias("last_access_known"),
         F.when(held, run_ts).otherwise(F.col("_old_ts")).alias("updated_at"),
         F.when(held, F.col("_new_la")).otherwise(F.col("_old_seen")).alias("seen_access"),
-        first.alias("first_no"), last.alias("last_no"),
-        F.when(F.lit(run_no > 1) & held & ~held_before, F.lit("added")).when(~held & held_before, F.lit("removed")).alias("change"),
-        ended.alias("ended"),
-        F.struct(F.col("_old_seen").alias("seen_access"), F.col("_old_first").alias("first_no"), F.col("_old_last").alias("last_no")).alias("old"))
+        first.alias("first_no"), last.alias("last_no"))
+
+
+def enrolments_changed(current: DataFrame, run_no: int) -> DataFrame:
+    """(user_id, course_id, role_id, change) of each enrolment 'added' or 'removed' against the run before; none in the first run.
+
+    ``current`` is what :func:`merge_current_enrolments` gives for the run.
+    """
+    change = F.when(F.col("first_no") == run_no, F.lit("added")).when(F.col("last_no") == run_no - 1, F.lit("removed"))
+    return (current.where(F.lit(run_no > 1) & ((F.col("first_no") == run_no) | (F.col("last_no") == run_no - 1)))
+            .select("user_id", "course_id", "role_id", change.alias("change")))
 
 
 def merge_grade_periods(current: DataFrame, batch: DataFrame, run_ts: Column, run_no: int) -> DataFrame:
     """One row per distinct (user_id, course_id, grade) ever stored, with its latest stretch of runs.
 
-    ``batch`` holds the run's grades with ``copies``, how often each is stored. Two more columns are for this run alone:
-    ``ended`` and ``old``, as in :func:`merge_current_enrolments`. A change of ``copies`` ends a stretch.
+    ``batch`` holds the run's grades with ``copies``, how often each is stored. A change of ``copies`` ends a stretch.
     """
     keys = ["user_id", "course_id", "grade"]
     new = batch.select(*keys, F.col("copies").alias("_new_copies"), F.lit(True).alias("_in_new"))
     cur = current.select(*keys, F.col("updated_at").alias("_old_ts"), F.col("first_no").alias("_old_first"),
-                         F.col("last_no").alias("_old_last"), F.col("copies").alias("_old_copies"), F.lit(True).alias("_in_old"))
+                         F.col("last_no").alias("_old_last"), F.col("copies").alias("_old_copies"))
     j = cur.join(new, keys, "full_outer")
     held = F.col("_in_new").isNotNull()
-    first, last, ended = _stretch(run_no, F.col("_old_copies") == F.col("_new_copies"))
+    first, last = _stretch(run_no, F.col("_old_copies") == F.col("_new_copies"))
     return j.select(
         *keys, F.when(held, run_ts).otherwise(F.col("_old_ts")).alias("updated_at"), first.alias("first_no"), last.alias("last_no"),
-        F.when(held, F.col("_new_copies")).otherwise(F.col("_old_copies")).alias("copies"), ended.alias("ended"),
-        F.struct(F.col("_old_first").alias("first_no"), F.col("_old_last").alias("last_no"), F.col("_old_copies").alias("copies")).alias("old"))
+        F.when(held, F.col("_new_copies")).otherwise(F.col("_old_copies")).alias("copies"))
 
 
-def grades_changed(merged: DataFrame, run_no: int) -> DataFrame:
+def grades_changed(periods: DataFrame, ended: DataFrame, run_no: int) -> DataFrame:
     """(user_id, course_id, old_grade, new_grade) where a run's largest grade differs from the run before's.
 
-    ``merged`` is what :func:`merge_grade_periods` gives for the run. NULL stands for no grade.
+    ``periods`` is what :func:`merge_grade_periods` gives for the run, and ``ended`` the stretches that gave way in it.
+    NULL stands for no grade.
     """
     now = F.max(F.when(F.col("last_no") == run_no, F.col("grade")))
-    before = F.max(F.when(F.col("old.last_no") == run_no - 1, F.col("grade")))
-    return (merged.where((F.col("last_no") >= run_no - 1) & F.lit(run_no > 1))
+    before = F.max(F.when(F.col("first_no") < run_no, F.col("grade")))
+    columns = ["user_id", "course_id", "grade", "first_no", "last_no"]
+    return (periods.select(*columns).unionByName(ended.select(*columns))
+            .where((F.col("last_no") >= run_no - 1) & F.lit(run_no > 1))
             .groupBy("user_id", "course_id").agg(before.alias("old_grade"), now.alias("new_grade"))
             .where(~F.col("old_grade").eqNullSafe(F.col("new_grade"))))
 

@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursetrail import schemas
@@ -76,19 +76,11 @@ def _counts(batches: dict[str, DataFrame]) -> dict[str, tuple[int, int]]:
     return {r.name: (int(r.n), int(r.ok)) for r in union.collect()}
 
 
-def _counts_by_bucket(checked: DataFrame, accepted: dict[str, Column], order_cols: list[str],
-                      buckets: int) -> tuple[int, int, dict[int, int]]:
-    """(extracted, accepted, accepted rows per id bucket) in one aggregate over the checked batch.
-
-    ``accepted`` holds the accepted rows' id-ordering columns, computed on every
-    row but only evaluated where the row passed (so casts cannot overflow).
-    """
-    bucket = F.when(F.col("reason").isNull(),
-                    F.pmod(F.xxhash64(*[accepted[c] for c in order_cols]), F.lit(buckets)).cast("int"))
-    rows = checked.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("n")).collect()
-    by_bucket = {r.b: int(r.n) for r in rows if r.b is not None}
-    extracted = sum(int(r.n) for r in rows)
-    return extracted, sum(by_bucket.values()), by_bucket
+def _counts_by_partition(checked: DataFrame) -> tuple[int, int, dict[int, int]]:
+    """(extracted, accepted, accepted rows per partition) in one aggregate over the persisted checked batch."""
+    rows = (checked.select("reason", F.spark_partition_id().alias("p")).groupBy("p")
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("reason").isNull()).alias("ok")).collect())
+    return sum(r.n for r in rows), sum(r.ok for r in rows), {r.p: r.ok for r in rows}
 
 
 def _rejects(checked: DataFrame, run_ts: _dt.datetime, stage: str, user_col: str | None,
@@ -228,17 +220,23 @@ GRADE_ORDER = ["user_id", "course_id", "grade"]
 
 
 def store_enrolments(ctx: RunContext, rows: DataFrame, current_prev: DataFrame, batch: DataFrame,
-                     by_bucket: dict[int, int] | None = None) -> DataFrame:
-    """Append a run's ``rows`` to the enrolment history and merge ``batch``, its one row per key; returns the current enrolments."""
+                     by_partition: dict[int, int] | None = None) -> DataFrame:
+    """Append a run's ``rows`` to the enrolment history and merge ``batch``, its one row per key; returns the current enrolments.
+
+    ``by_partition`` counts the rows per partition if they come from a persisted batch.
+    """
     first_id = ctx.next_ids["enrolments"]
-    numbered, n = H.assign_ids(rows, ENROLMENT_KEY, first_id, H.id_buckets(ctx.spark), by_bucket)
-    merged = ctx.keep(H.merge_current_enrolments(current_prev, batch, ctx.stamp, ctx.run_no))
+    numbered, n = (H.assign_ids(rows, ENROLMENT_KEY, first_id, H.id_buckets(ctx.spark)) if by_partition is None
+                   else H.number_persisted(rows, first_id, by_partition))
     current = ctx.write_all({
-        "current_enrolments": merged,
+        "current_enrolments": H.merge_current_enrolments(current_prev, batch, ctx.stamp, ctx.run_no),
         "user_course_history": numbered.withColumn("updated_at", ctx.stamp),
-        "past_enrolments": merged.where("ended").select(*ENROLMENT_KEY, "old.*"),
-        "enrolment_changes": merged.where("change is not null").withColumn("run_ts", ctx.stamp),
     })["current_enrolments"]
+    # What the run changed can be told from the table it left.
+    ctx.write_all({
+        "past_enrolments": H.ended_stretches(current_prev, current, ENROLMENT_KEY, ctx.run_no),
+        "enrolment_changes": H.enrolments_changed(current, ctx.run_no).withColumn("run_ts", ctx.stamp),
+    })
     ctx.next_ids["enrolments"] = first_id + n
     return current
 
@@ -249,12 +247,11 @@ def enrolments_stage(ctx: RunContext, users: DataFrame, courses: DataFrame,
     checked = ctx.keep(C.check_enrolments(enrolment_extract(ctx.source, ctx.options, users, courses)))
     ok_cols = {"user_id": F.col("user_id").cast("int"), "course_id": F.col("course_id").cast("int"),
                "role_id": F.col("role_id").cast("int")}
-    buckets = H.id_buckets(ctx.spark)
-    extracted, accepted, by_bucket = _counts_by_bucket(checked, ok_cols, ENROLMENT_KEY, buckets)
+    extracted, accepted, by_partition = _counts_by_partition(checked)
     ctx.rejects.append(_rejects(checked, ctx.run_ts, "enrolments", "user_id", "course_id"))
     ok = checked.where(F.col("reason").isNull()).select(
         *[c.alias(n) for n, c in ok_cols.items()], "last_access")
-    current = store_enrolments(ctx, ok, current_prev, ok, by_bucket)
+    current = store_enrolments(ctx, ok, current_prev, ok, by_partition)
     ctx.outcomes.append(StageOutcome("enrolments", "done", extracted, accepted, extracted - accepted,
                                      last_id=ctx.next_ids["enrolments"] - 1))
     return current, extracted
@@ -266,21 +263,27 @@ def grade_extract(source: ExportSource, enrolments: DataFrame | None = None) ->
                             known_users=enrolments, known_courses=enrolments)
 
 
-def _grade_tables(ctx: RunContext, periods_prev: DataFrame, batch: DataFrame) -> dict[str, DataFrame]:
-    """The compact grade tables and the change feed after a run that stored ``batch``."""
-    merged = ctx.keep(H.merge_grade_periods(periods_prev, batch, ctx.stamp, ctx.run_no))
-    return {"grade_periods": merged,
-            "past_grades": merged.where("ended").select(*GRADE_ORDER, "old.*"),
-            "grade_changes": H.grades_changed(merged, ctx.run_no).withColumn("run_ts", ctx.stamp)}
+def _write_grades(ctx: RunContext, history: DataFrame, periods_prev: DataFrame, batch: DataFrame) -> None:
+    """Write a run's ``history`` rows, and the compact grade tables and the change feed after a run that stored ``batch``."""
+    periods = ctx.write_all({
+        "course_grade_history": history,
+        "grade_periods": H.merge_grade_periods(periods_prev, batch, ctx.stamp, ctx.run_no),
+    })["grade_periods"]
+    ended = ctx.write("past_grades", H.ended_stretches(periods_prev, periods, GRADE_ORDER, ctx.run_no))
+    ctx.write("grade_changes", H.grades_changed(periods, ended, ctx.run_no).withColumn("run_ts", ctx.stamp))
 
 
 def store_grades(ctx: RunContext, grades: DataFrame, periods_prev: DataFrame, copies: int,
-                 by_bucket: dict[int, int] | None = None) -> None:
-    """Append a run's ``grades`` to the history, ``copies`` times each, and extend the compact tables."""
+                 by_partition: dict[int, int] | None = None) -> None:
+    """Append a run's ``grades`` to the history, ``copies`` times each, and extend the compact tables.
+
+    ``by_partition`` is as in :func:`store_enrolments`.
+    """
     first_id = ctx.next_ids["grades"]
-    rows, n = H.assign_ids_to_copies(grades, copies, GRADE_ORDER, first_id, H.id_buckets(ctx.spark), by_bucket)
+    rows, n = (H.assign_ids_to_copies(grades, copies, GRADE_ORDER, first_id, H.id_buckets(ctx.spark)) if by_partition is None
+               else H.number_persisted(grades, first_id, by_partition, copies))
     batch = grades.groupBy(*GRADE_ORDER).agg((F.count(F.lit(1)) * copies).alias("copies"))
-    ctx.write_all({"course_grade_history": rows.withColumn("updated_at", ctx.stamp), **_grade_tables(ctx, periods_prev, batch)})
+    _write_grades(ctx, rows.withColumn("updated_at", ctx.stamp), periods_prev, batch)
     ctx.next_ids["grades"] = first_id + n
 
 
@@ -293,18 +296,17 @@ def grades_stage(ctx: RunContext, enrolments: DataFrame, current_prev: DataFrame
     if halted:
         ctx.outcomes.append(StageOutcome("grades", "halted", 0, 0, 0, last_id=ctx.next_ids["grades"] - 1))
         nothing = ctx.empty("grade_periods").select("user_id", "course_id", "grade", "copies")
-        ctx.write_all({"course_grade_history": ctx.empty("course_grade_history"), **_grade_tables(ctx, current_prev, nothing)})
+        _write_grades(ctx, ctx.empty("course_grade_history"), current_prev, nothing)
         return
     checked = C.apply_error_policy(C.check_grades(grade_extract(ctx.source, enrolments)),
                                    ctx.options.on_error, ["user_id", "course_id"])
     checked = ctx.keep(checked)
     ok_cols = {"user_id": F.col("user_id").cast("int"), "course_id": F.col("course_id").cast("int"),
                "grade": to_grade("grade")}
-    buckets = H.id_buckets(ctx.spark)
-    extracted, accepted, by_bucket = _counts_by_bucket(checked, ok_cols, GRADE_ORDER, buckets)
+    extracted, accepted, by_partition = _counts_by_partition(checked)
     ctx.rejects.append(_rejects(checked, ctx.run_ts, "grades", "user_id", "course_id"))
     ok = checked.where(F.col("reason").isNull()).select(*[c.alias(n) for n, c in ok_cols.items()])
-    store_grades(ctx, ok, current_prev, ctx.options.copies, by_bucket)
+    store_grades(ctx, ok, current_prev, ctx.options.copies, by_partition)
     ctx.outcomes.append(StageOutcome("grades", "done", extracted, accepted, extracted - accepted,
                                      last_id=ctx.next_ids["grades"] - 1))
 

@@ -84,6 +84,21 @@ def test_latest_student_pairs_equal_ranked_rows(spark):
     assert fast == brute
 
 
+def test_persisted_rows_are_numbered_where_they_lie(spark):
+    kept = spark.range(1000).repartition(7, "id").withColumnRenamed("id", "n").persist()
+    try:
+        rows = kept.where("n % 3 > 0")
+        counts = {r.p: r["count"] for r in rows.groupBy(F.spark_partition_id().alias("p")).count().collect()}
+        out, n = H.number_persisted(rows, 101, counts, copies=2)
+        assert n == 2 * rows.count()
+        assert sorted(r.id for r in out.collect()) == list(range(101, 101 + n))
+        assert {r["count"] for r in out.groupBy("n").count().collect()} == {2}
+        plan = out._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation")[0]
+        assert not any(step in plan for step in ("Window", "Sort", "Repartition")), plan
+    finally:
+        kept.unpersist()
+
+
 @pytest.mark.parametrize("buckets", [1, 3, 16])
 def test_assign_ids_dense_unique_on_skewed_keys(spark, buckets):
     rnd = random.Random(buckets)
