@@ -208,6 +208,21 @@ def crowd_windows(contexts: DataFrame, windows: Windows, tell: Tell, keep_first:
     return found.select("key", "start", (F.col("start") + windows.size).alias("end"))
 
 
+def differing_contents(places: DataFrame, several: DataFrame) -> DataFrame:
+    """(hash, context, content) of the contexts around the anchors in ``several`` (hash), and of few others.
+
+    Most contents belong to contexts that recur whole, which nobody compares. A bitmap tells them before anything is shuffled.
+    """
+    shared = places.sparkSession.sparkContext.broadcast(bitmap(several.select("hash"))[0])
+
+    @F.pandas_udf("boolean")
+    def may_differ(hashes: pd.Series) -> pd.Series:
+        return pd.Series(in_bitmap(shared.value, hashes.to_numpy().view(np.uint64)))
+
+    return (places.where("content is not null").select("hash", "context", "content").where(may_differ("hash"))
+            .groupBy("hash", "context").agg(F.max("content").alias("content")))
+
+
 def recurring_stretches(docs: DataFrame, windows: Windows, describe: Describe, compare: Compare, tell: Tell, keep_first: bool,
                         cut: Cut | None = None, crowd: int | None = None) -> DataFrame:
     """(key, stretches array<struct<start, end>>): items covered by recurring windows, by document.
@@ -250,10 +265,7 @@ def recurring_stretches(docs: DataFrame, windows: Windows, describe: Describe, c
         F.count("*").alias("times"), F.min(F.struct("doc_id", "first", "key")).alias("lead"),
         F.max("count").alias("count"), F.max("before").alias("before")), "contexts")
     several = written(contexts.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1"), "several")
-    # Only contexts that differ around one anchor need their contents.
-    contents = (places.where("content is not null").select("hash", "context", "content")
-                .join(several.select("hash"), "hash", "left_semi").groupBy("hash", "context").agg(F.max("content").alias("content")))
-    compared = written(contexts.join(contents, ["hash", "context"])
+    compared = written(contexts.join(differing_contents(places, several), ["hash", "context"])
                        .select("hash", "times", "count", "before", "content", "lead.*").select(*CONTEXT_COLUMNS), "compared")
     if cut is not None:
         compared = written(pieces_in_common(compared, cut), "pieces")

@@ -8,6 +8,7 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from coursetrail.llm import jaccard_join, phrase_dedup, recurrence, suffix_dedup
 from coursetrail.llm.components import connected_components
@@ -106,6 +107,20 @@ def test_a_common_line_in_many_texts_is_not_compared_in_one_task(spark, by_words
     assert expected and found == expected
 
 
+def test_contents_nobody_compares_are_not_shuffled(spark):
+    places = spark.range(2000).select("id", (F.col("id") * 7919).alias("hash"), F.col("id").alias("context"), F.lit(b"text").alias("content"))
+    several = places.where("id < 5").select("hash")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the anchors were too many to broadcast
+    try:
+        contents = recurrence.differing_contents(places, several)
+        plan = contents._jdf.queryExecution().executedPlan().toString()
+        assert {r.context for r in contents.collect()} >= set(range(5)) and contents.count() < 100
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "Join" not in plan and plan.count("Exchange") == 1
+
+
 def test_empty_and_repeated_rows(spark, docs):
     for run in (jaccard_join.join_near_duplicates, phrase_dedup.remove_passages, suffix_dedup.remove_repeats):
         assert run(docs.limit(0)).count() == 0
