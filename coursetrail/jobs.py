@@ -4,7 +4,7 @@
 Jobs that need the warehouse run the daily sync over every export in the
 folder into a warehouse under the session's checkpoint folder. Within one
 process that warehouse is kept per (folder, options): a later job applies only the
-exports that have arrived since. Jobs that change the warehouse get a warehouse of their own.
+exports that have arrived since. Jobs that change the warehouse work on a branch of it, which shares its files.
 
 The search texts and the course id below are the defaults of these jobs; the
 functions in :mod:`coursetrail.plans` take them as parameters.
@@ -51,6 +51,12 @@ def synced_warehouse(spark: SparkSession, source_dir: str, options: SyncOptions
     return wh
 
 
+def branch_to_change(spark: SparkSession, source_dir: str) -> Warehouse:
+    """A branch of the synced warehouse: what a job removes there stays in place for all other jobs."""
+    wh = synced_warehouse(spark, source_dir)
+    return wh.branch(scratch_folder(spark, "branch"), after=len(wh.reported_runs()))
+
+
 # ------------------------------------------------------------------ the sync and its tables
 
 def daily_sync(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -183,7 +189,7 @@ def history_compaction(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def delete_course_enrolments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delete the mandatory course's enrolment history; returns the grade rows that cascade."""
-    wh = synced_warehouse(spark, source_dir, fresh=True)
+    wh = branch_to_change(spark, source_dir)
     return maintenance.delete_course_enrolments(wh, DELETED_COURSE_ID)
 
 
