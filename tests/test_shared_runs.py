@@ -21,6 +21,7 @@ def test_deletions_need_no_sync_of_their_own_and_leave_the_warehouse_alone(spark
     monkeypatch.setattr(jobs, "DELETED_COURSE_ID", 10)
     monkeypatch.setattr(sync, "run_export", lambda *_: pytest.fail("an export was applied again"))
     assert jobs.delete_course_enrolments(spark, folder).count() > 0
+    assert {(r.table_name, r.id) for r in jobs.purge_courses_and_roles(spark, folder).where("purged").collect()} >= {("roles", 1)}
     jobs.purge_deleted_users(spark, folder).collect()
     after = jobs.synced_warehouse(spark, folder)
     assert {t: after.table(t).count() for t in before} == before
