@@ -41,11 +41,15 @@ _built: dict[tuple, str] = {}
 
 def synced_warehouse(spark: SparkSession, source_dir: str, options: SyncOptions = SyncOptions(),
                      fresh: bool = False) -> Warehouse:
-    """The warehouse the daily sync leaves after every export of ``source_dir``."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir) if "://" not in source_dir else source_dir,
-           options)
+    """The warehouse the daily sync leaves after every export of ``source_dir``.
+
+    With other ``options``, only stages that they change run if the usual warehouse is there already.
+    """
+    folder = (spark.sparkContext.applicationId, os.path.abspath(source_dir) if "://" not in source_dir else source_dir)
+    key, usual = (*folder, options), SyncOptions()
     path = scratch_folder(spark, "warehouse") if fresh or key not in _built else _built[key]
-    wh = run_daily_sync(spark, source_dir, path, options)
+    done = (synced_warehouse(spark, source_dir), usual) if options != usual and (*folder, usual) in _built else None
+    wh = run_daily_sync(spark, source_dir, path, options, done=done)
     if not fresh:
         _built[key] = path
     return wh

@@ -35,7 +35,7 @@ from coursetrail.operators import extract as X
 from coursetrail.operators import history as H
 from coursetrail.operators import integrity as C
 from coursetrail.sources.exports import ExportSource, export_times
-from coursetrail.sources.warehouse import TABLE_SCHEMAS, Attempt, Warehouse
+from coursetrail.sources.warehouse import TABLE_SCHEMAS, Attempt, Warehouse, run_id_of
 
 
 @dataclass(frozen=True)
@@ -56,6 +56,22 @@ class SyncOptions:
     tz: str = "UTC"
 
 
+#: The options that change what a stage stores. One that a stage doesn't name here leaves its tables as they are.
+STAGE_OPTIONS: dict[str, tuple[str, ...]] = {
+    "users": (),
+    "courses": ("tz",),
+    "enrolments": ("context_level",),
+    "grades": ("context_level", "copies", "on_error"),
+}
+
+STAGE_TABLES: dict[str, tuple[str, ...]] = {
+    "users": ("users", "user_changes"),
+    "courses": ("courses", "course_changes"),
+    "enrolments": ("user_course_history", "current_enrolments", "past_enrolments", "enrolment_changes"),
+    "grades": ("course_grade_history", "grade_periods", "past_grades", "grade_changes"),
+}
+
+
 @dataclass
 class StageOutcome:
     stage: str
@@ -131,6 +147,16 @@ class RunContext:
         with ThreadPoolExecutor(len(tables)) as pool:
             return dict(zip(tables, pool.map(self.write, tables.keys(), tables.values())))
 
+    def take_over(self, stage: str, done: Warehouse) -> None:
+        """Make a stage's outcome in the same run of ``done`` this run's own; the tables' files are shared."""
+        run_id = run_id_of(self.run_ts)
+        self.attempt.share(done, STAGE_TABLES[stage], run_id)
+        self.rejects.append(done.appended_in("rejects", run_id).where(F.col("stage") == stage))
+        r = done.appended_in("runs", run_id).where(F.col("stage") == stage).first()
+        self.outcomes.append(StageOutcome(stage, r.status, r.extracted, r.accepted, r.rejected, r.last_id))
+        if stage in self.next_ids:
+            self.next_ids[stage] = r.last_id + 1
+
     def finish(self) -> None:
         """Write the rejects, then the run report, and commit everything at once."""
         self.write("rejects", reduce(DataFrame.unionByName, self.rejects, self.empty("rejects")))
@@ -339,6 +365,35 @@ def run_export(spark: SparkSession, wh: Warehouse, source: ExportSource, run_ts:
         ctx.release()
 
 
+def run_changed_stages(spark: SparkSession, wh: Warehouse, source: ExportSource, run_ts: _dt.datetime, options: SyncOptions,
+                       next_ids: dict[str, int], done: Warehouse, done_options: SyncOptions) -> None:
+    """Apply one export as :func:`run_export` does, given a warehouse ``done`` that has applied it under other options.
+
+    Only stages that the difference in options touches run; the outcome of the others is taken over.
+    """
+    changed = {stage for stage, names in STAGE_OPTIONS.items() if any(getattr(options, n) != getattr(done_options, n) for n in names)}
+    ctx = RunContext(spark, wh, source.at(run_ts), run_ts, options, dict(next_ids))
+    run_id = run_id_of(run_ts)
+    try:
+        for stage in schemas.STAGES:
+            if stage not in changed:
+                ctx.take_over(stage, done)
+        if "courses" in changed:
+            rows = checked_courses(ctx)
+            courses_stage(ctx, wh.snapshot("courses"), rows, _counts({"courses": rows})["courses"])
+        enrolments = done.snapshot("current_enrolments", run_id)
+        if "enrolments" in changed:
+            # No option changes which users and courses are stored.
+            enrolments, _ = enrolments_stage(ctx, done.snapshot("users", run_id), done.snapshot("courses", run_id), wh.snapshot("current_enrolments"))
+        if "grades" in changed:
+            none_extracted = any(o.stage == "enrolments" and o.extracted == 0 for o in ctx.outcomes)
+            grades_stage(ctx, enrolments, wh.snapshot("grade_periods"), halted=none_extracted)
+        ctx.finish()
+        next_ids.update(ctx.next_ids)
+    finally:
+        ctx.release()
+
+
 def run_stage(spark: SparkSession, wh: Warehouse, source: ExportSource, run_ts: _dt.datetime, stage: str,
               options: SyncOptions = SyncOptions()) -> StageOutcome:
     """Apply one stage alone to one export, on the warehouse as it stands, and commit it as a run of its own.
@@ -373,12 +428,16 @@ def run_stage(spark: SparkSession, wh: Warehouse, source: ExportSource, run_ts:
 
 def run_daily_sync(spark: SparkSession, source_dir: str, warehouse_dir: str,
                    options: SyncOptions = SyncOptions(),
-                   snapshot_at: _dt.datetime | None = None) -> Warehouse:
+                   snapshot_at: _dt.datetime | None = None,
+                   done: tuple[Warehouse, SyncOptions] | None = None) -> Warehouse:
     """Apply one export (``snapshot_at``) or every pending export, oldest first.
 
     Creates the warehouse if absent. Exports at or before the last reported run
     are left alone, so running the job again changes nothing. A ``snapshot_at`` that no
     source table holds is an error, and nothing is committed.
+
+    ``done`` is a warehouse synced from the same exports, with its options. What it has of a run isn't computed again
+    if ``options`` makes no difference to it.
     """
     wh = Warehouse(spark, warehouse_dir).init()
     source = ExportSource(spark, source_dir)
@@ -390,9 +449,14 @@ def run_daily_sync(spark: SparkSession, source_dir: str, warehouse_dir: str,
     if not pending:
         return wh
     next_ids = {"enrolments": wh.next_id("enrolments"), "grades": wh.next_id("grades")}
+    # Each run builds on the one before, so both warehouses must have the same runs up to it.
+    shared = [ts for _, ts in done[0].reported_runs()] if done else []
     for ts in pending:
         last = wh.last_run_ts()
         if last is not None and ts <= last:
             continue
-        run_export(spark, wh, source, ts, options, next_ids)
+        if done and [*(t for _, t in wh.reported_runs()), ts] == shared[:len(wh.reported_runs()) + 1]:
+            run_changed_stages(spark, wh, source, ts, options, next_ids, *done)
+        else:
+            run_export(spark, wh, source, ts, options, next_ids)
     return wh

@@ -290,6 +290,11 @@ class Attempt:
         self.entries.append((table, run_id, run_ts, path))
         return path
 
+    def share(self, other: Warehouse, tables: Iterable[str], run_id: int) -> None:
+        """Let ``tables`` have the same version for the run as in ``other``. Its files are named, not copied."""
+        stamp = dict(other.reported_runs())[run_id]
+        self.entries += [(table, run_id, stamp, path) for table in tables for version, path in other.versions(table, run_id) if version == run_id]
+
     def remove(self, table: str, flagged: Callable[[DataFrame], DataFrame]) -> None:
         """Write new versions of ``table`` without some rows, for every run that holds such rows; other runs keep theirs.
 

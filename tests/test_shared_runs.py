@@ -1,4 +1,4 @@
-"""Jobs that change the warehouse build on the runs that the daily sync has already done."""
+"""Jobs that change the warehouse, or want other options, build on the runs that the daily sync has already done."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from golden import golden_exports
 
 from coursetrail import jobs
 from coursetrail.plans import sync
+from coursetrail.sources.warehouse import TABLE_SCHEMAS
 
 
 @pytest.fixture(scope="module")
@@ -25,3 +26,25 @@ def test_deletions_need_no_sync_of_their_own_and_leave_the_warehouse_alone(spark
     jobs.purge_deleted_users(spark, folder).collect()
     after = jobs.synced_warehouse(spark, folder)
     assert {t: after.table(t).count() for t in before} == before
+
+
+@pytest.mark.parametrize("options, again", [
+    (sync.SyncOptions(context_level=50), {"enrolments", "grades"}),
+])
+def test_other_options_rerun_only_the_stages_they_change(spark, synced, tmp_path, monkeypatch, options, again):
+    usual, folder = synced
+    whole = sync.run_daily_sync(spark, folder, str(tmp_path / "whole"), options)
+    ran = set()
+    for stage in ("users", "courses", "enrolments", "grades"):
+        def noted(*args, _stage=stage, _run=getattr(sync, f"{stage}_stage"), **kw):
+            ran.add(_stage)
+            return _run(*args, **kw)
+        monkeypatch.setattr(sync, f"{stage}_stage", noted)
+    wh = jobs.synced_warehouse(spark, folder, options)
+    assert ran == again and wh.root != usual.root
+
+    def rows(of, table):
+        return sorted(map(repr, of.table(table).drop("id" if "history" in table else "last_id").collect()))
+
+    for table in (*TABLE_SCHEMAS, "current_grades"):
+        assert rows(wh, table) == rows(whole, table), table
