@@ -31,6 +31,7 @@ def test_deletions_need_no_sync_of_their_own_and_leave_the_warehouse_alone(spark
 @pytest.mark.parametrize("options, again", [
     (sync.SyncOptions(tz="America/Sao_Paulo"), {"courses"}),
     (sync.SyncOptions(context_level=50), {"enrolments", "grades"}),
+    (sync.SyncOptions(copies=1), {"grades"}),
     (sync.SyncOptions(on_error="abort"), {"grades"}),
 ])
 def test_other_options_rerun_only_the_stages_they_change(spark, synced, tmp_path, monkeypatch, options, again):
