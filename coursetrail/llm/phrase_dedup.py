@@ -55,6 +55,14 @@ def phrases(words: list[str], stretches: list[dict], size: int) -> Iterator[str]
         yield from (" ".join(words[k : k + size]) for k in (*range(s["start"], last, size), last))
 
 
+def split_words(text: str | None) -> list[str]:
+    """The words of a text. Replacing is much faster than ``str.translate``, which looks up each character beyond ASCII."""
+    text = text or ""
+    for blank in "\t\n\x0b\x0c\r":
+        text = text.replace(blank, " ")
+    return list(filter(None, text.split(" ")))
+
+
 def mark_occurrences(texts: list[list[str]], passages: set[str]) -> list[np.ndarray]:
     """For each text, which of its words an occurrence of a passage covers."""
     automaton = ahocorasick.Automaton()
@@ -89,22 +97,23 @@ def remove_passages(docs: DataFrame, size: int = PASSAGE_WORDS) -> DataFrame:
                                 window_hashes(size), recurring_windows, listed_hashes, keep_first=False)
     keyed = docs.withColumn("_key", document_key())
     joined = keyed.join(found.select(F.col("key").alias("_key"), F.col("stretches").alias("_stretches")), "_key", "left").select(*docs.columns, "_stretches")
-    blanks = str.maketrans(dict.fromkeys("\t\n\x0b\x0c\r", " "))
 
     text_at = docs.columns.index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in small_batches(batch, SHARD_BYTES):
-                texts = [[w for w in (t or "").translate(blanks).split(" ") if w] for t in part.column(text_at).to_pylist()]
+                texts = [split_words(t) for t in part.column(text_at).to_pylist()]
                 confirmed = part.column(part.num_columns - 1).to_pylist()
                 passages = {p for words, s in zip(texts, confirmed, strict=True) if s for p in phrases(words, s, size)}
-                gone = mark_occurrences(texts, passages)
-                kept = [" ".join([w for w, g in zip(words, m.tolist(), strict=True) if not g]) if m.any() else " ".join(words)
-                        for words, m in zip(texts, gone, strict=True)]
+                # Any text that holds a passage has it confirmed, so the automaton can pass over the others.
+                held = [i for i, s in enumerate(confirmed) if s]
+                gone = dict(zip(held, mark_occurrences([texts[i] for i in held], passages), strict=True))
+                kept = [" ".join([w for w, g in zip(words, gone[i].tolist(), strict=True) if not g] if i in gone else words)
+                        for i, words in enumerate(texts)]
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:-1], pa.array(kept, pa.string()), pa.array([len(w) for w in texts], pa.int64()),
-                     pa.array([int(m.sum()) for m in gone], pa.int64())], [*part.schema.names[:-1], "kept", "n_words", "n_removed"])
+                     pa.array([int(gone[i].sum()) if i in gone else 0 for i in range(len(texts))], pa.int64())], [*part.schema.names[:-1], "kept", "n_words", "n_removed"])
 
     schema = StructType([*docs.schema.fields, StructField("kept", StringType()), StructField("n_words", LongType()), StructField("n_removed", LongType())])
     return joined.mapInArrow(cut, schema)

@@ -51,6 +51,11 @@ def test_groups_within_a_crowd_of_variants(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.join_near_duplicates(docs).collect()} == expected
 
 
+def test_only_ascii_blanks_part_words():
+    assert phrase_dedup.split_words("  um\tdois\n\x0btr\u00eas\u00a0e \x0c\rmeio\x1c\u2003 ") == ["um", "dois", "tr\u00eas\u00a0e", "meio\x1c\u2003"]
+    assert phrase_dedup.split_words(None) == phrase_dedup.split_words(" \n") == []
+
+
 def test_passages_that_recur_go(docs, texts):
     size = 35
     seen = Counter(tuple(w[i:i + size]) for t in texts.values() for w in [words(t)] for i in range(len(w) - size + 1))
